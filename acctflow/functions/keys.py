@@ -36,4 +36,4 @@ def is_default_tenant(key: Column | str, pattern: str = DEFAULT_TENANT_PATTERN)
 
 def normal_key(key: Column | str) -> Column:
     """Quotes removed, outer white space stripped, lower-cased: for spotting near misses only."""
-    return F.lower(F.trim(strip_quotes(key)))
+    return F.lower(F.regexp_replace(strip_quotes(key), r"^\s+|\s+$", ""))

@@ -71,7 +71,7 @@ def link_accounts(accounts: DataFrame, companies: DataFrame, contacts: DataFrame
 def new_links(links: DataFrame, stored: DataFrame) -> DataFrame:
     """Links not already stored as the same (account_id, object_type, object_id)."""
     keys = ["account_id", "object_type", "object_id"]
-    return links.join(stored.select(*keys).distinct(), keys, "left_anti")
+    return links.join(stored.select(*keys).distinct(), keys, "left_anti").select(*links.columns)
 
 
 def relink_candidates(accounts: DataFrame, stored: DataFrame, companies: DataFrame, contacts: DataFrame) -> DataFrame:
@@ -85,7 +85,8 @@ def relink_candidates(accounts: DataFrame, stored: DataFrame, companies: DataFra
                              F.col("n_objects").alias("n_matches"), "object_id"))
     candidates = parts[0].unionByName(parts[1])
     present = stored.select("account_id", "object_type").distinct()
-    return candidates.join(present, ["account_id", "object_type"], "left_anti")
+    return (candidates.join(present, ["account_id", "object_type"], "left_anti")
+            .select("account_id", KEY, "object_type", "n_matches", "object_id"))
 
 
 def links_of_candidates(candidates: DataFrame) -> DataFrame:

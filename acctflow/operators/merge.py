@@ -71,7 +71,7 @@ def patch_accounts(conformed: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def untouched_accounts(accounts: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Accounts whose tenant is absent from the snapshot, unchanged."""
-    return accounts.join(snapshot.select(KEY), KEY, "left_anti")
+    return accounts.join(snapshot.select(KEY), KEY, "left_anti").select(*accounts.columns)
 
 
 def merge_accounts(accounts: DataFrame, conformed: DataFrame) -> DataFrame:

@@ -1,0 +1,8 @@
+WITH {{conformed:date_id = DATE '2024-03-09'}}, {{patched:accepted}}, {{created:accepted}},
+rounds AS (SELECT CASE WHEN EXISTS (SELECT 1 FROM created) THEN 2 ELSE 1 END AS iterations),
+merged AS (
+  SELECT * FROM patched
+  UNION ALL SELECT * FROM created
+  UNION ALL SELECT * FROM accounts WHERE tenant_id NOT IN (SELECT tenant_id FROM accepted)
+)
+SELECT merged.*, CAST(rounds.iterations AS INTEGER) AS iterations FROM merged, rounds

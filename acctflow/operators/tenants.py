@@ -38,14 +38,19 @@ def tenant_email_domains(pql: DataFrame, public_domains: DataFrame) -> DataFrame
     """Every distinct non-NULL tenant key with its e-mail domain and whether the list names it.
 
     ``is_public`` follows SQL ``IN``: true on an exact match, else NULL when the
-    list holds a NULL, else false.
+    list holds a NULL, else false.  (Spark evaluates an IN subquery outside a
+    filter as a plain existence test, so the NULL case is spelled out.)
     """
-    keys = pql.where(F.col("tenant_id").isNotNull()).select("tenant_id").distinct()
-    return keys.select(
-        "tenant_id",
-        email_domain("tenant_id").alias("email_domain"),
-        email_domain("tenant_id").isin(public_domains.select("domain")).alias("is_public"),
-    )
+    keys = (pql.where(F.col("tenant_id").isNotNull()).select("tenant_id").distinct()
+            .withColumn("email_domain", email_domain("tenant_id")))
+    listed = (public_domains.where(F.col("domain").isNotNull())
+              .select(F.col("domain").alias("_listed")).distinct())
+    list_has_null = public_domains.where(F.col("domain").isNull()).exists()
+    is_public = (F.when(F.col("_listed").isNotNull(), F.lit(True))
+                 .when(list_has_null, F.lit(None).cast("boolean"))
+                 .otherwise(F.lit(False)))
+    joined = keys.join(listed, keys.email_domain == listed._listed, "left")
+    return joined.select("tenant_id", "email_domain", is_public.alias("is_public"))
 
 
 def public_email_tenants(pql: DataFrame, public_domains: DataFrame, pattern: str = DEFAULT_TENANT_PATTERN) -> DataFrame:
