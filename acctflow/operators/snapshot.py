@@ -120,23 +120,32 @@ def _finish(rows: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def history_snapshot(facts: FactTables, cutoff: dt.date | str | None = None) -> DataFrame:
-    """Latest state of every qualifying tenant over all usage history (the backfill's input).
+def roll_up(days: DataFrame, billing: DataFrame) -> DataFrame:
+    """Per-tenant latest state from day-grain and month-grain rows.
 
-    With ``cutoff``, usage rows dated after it are ignored (a point-in-time
-    snapshot); side tables still match only the remaining usage days and months.
+    ``days``: tenant_id, date_id, usage, logged_in, quota (as :func:`tenant_days`).
+    ``billing``: tenant_id, month, sub (as :func:`subscription_months`).
+    Billing counts only in months that hold one of the tenant's usage days.
     """
-    last = None if cutoff is None else as_date(cutoff)
-    days = tenant_days(facts, None, last)
     per_tenant = days.groupBy("tenant_id").agg(
         F.max_by("usage", DAY).alias("usage"),
         F.max(F.when(F.col("logged_in"), F.col(DAY))).alias("last_logged_in"),
         F.max_by("quota", F.when(F.col("quota").isNotNull(), F.col(DAY))).alias("quota"),
     )
     months = days.select("tenant_id", month_start(DAY).alias("month")).distinct()
-    billing = (months.join(subscription_months(_billing_in_range(facts, None, last)), ["tenant_id", "month"])
+    matched = (months.join(billing, ["tenant_id", "month"])
                .groupBy("tenant_id").agg(F.max_by("sub", "sub.month_dt").alias("sub")))
-    return _finish(per_tenant.join(billing, "tenant_id", "left"))
+    return _finish(per_tenant.join(matched, "tenant_id", "left"))
+
+
+def history_snapshot(facts: FactTables, cutoff: dt.date | str | None = None) -> DataFrame:
+    """Latest state of every qualifying tenant over all usage history (the backfill's input).
+
+    With ``cutoff``, usage rows dated after it are ignored (a point-in-time
+    snapshot); side tables still match only the remaining usage days and months.
+    """
+    last = None if cutoff is None else as_date(cutoff)
+    return roll_up(tenant_days(facts, None, last), subscription_months(_billing_in_range(facts, None, last)))
 
 
 def daily_snapshot_range(facts: FactTables, first_run: dt.date | str, last_run: dt.date | str) -> DataFrame:
