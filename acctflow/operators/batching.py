@@ -37,26 +37,29 @@ def _wire_properties(conformed: DataFrame, columns: list[str]) -> Column:
     return F.struct(*fields)
 
 
-def create_items(conformed: DataFrame) -> DataFrame:
+def create_items(conformed: DataFrame, tag: Column | None = None) -> DataFrame:
     """tenant_id and the create item ``{"properties": {...}}`` with all eleven properties, nulls explicit."""
     body = F.struct(_wire_properties(conformed, PROPERTY_COLUMNS).alias("properties"))
-    return conformed.select(KEY, F.to_json(body, {"ignoreNullFields": "false"}).alias("item"))
+    extra = [tag.alias("run_tag")] if tag is not None else []
+    return conformed.select(*extra, KEY, F.to_json(body, {"ignoreNullFields": "false"}).alias("item"))
 
 
-def update_items(conformed: DataFrame, id_property: str = KEY) -> DataFrame:
+def update_items(conformed: DataFrame, id_property: str = KEY, tag: Column | None = None) -> DataFrame:
     """tenant_id and the sparse update item ``{"id", "idProperty", "properties"}``; NULL properties left out."""
     body = F.struct(F.col(KEY).alias("id"), F.lit(id_property).alias("idProperty"),
                     _wire_properties(conformed, VALUE_COLUMNS).alias("properties"))
-    return conformed.select(KEY, F.to_json(body, {"ignoreNullFields": "true"}).alias("item"))
+    extra = [tag.alias("run_tag")] if tag is not None else []
+    return conformed.select(*extra, KEY, F.to_json(body, {"ignoreNullFields": "true"}).alias("item"))
 
 
-def link_items(links: DataFrame) -> DataFrame:
+def link_items(links: DataFrame, tag: Column | None = None) -> DataFrame:
     """Association items ``{"_from": {"id"}, "to": {"id"}, "type"}`` with their op."""
     body = F.struct(F.struct(F.col("account_id").alias("id")).alias("_from"),
                     F.struct(F.col("object_id").alias("id")).alias("to"),
                     F.col("link_type").alias("type"))
     op = F.concat(F.lit("link_"), F.col("object_type"))
-    return links.select(op.alias("op"), F.to_json(body).alias("item"))
+    extra = [tag.alias("run_tag")] if tag is not None else []
+    return links.select(*extra, op.alias("op"), F.to_json(body).alias("item"))
 
 
 def chunk(rows: DataFrame, size: int = BATCH_LIMIT, buckets: int = 1, key: str = KEY,
@@ -81,27 +84,47 @@ def chunk(rows: DataFrame, size: int = BATCH_LIMIT, buckets: int = 1, key: str =
     return out.drop("_bucket", "_pos", "_total", "_batch")
 
 
-def outbox(items: DataFrame, run_tag: str, size: int = BATCH_LIMIT) -> DataFrame:
+def outbox(items: DataFrame, run_tag: str | None = None, size: int = BATCH_LIMIT) -> DataFrame:
     """Request bodies ``{"inputs": [...]}`` of at most ``size`` items per op.
 
-    ``items`` has columns op and item (JSON text).  batch_id is
+    ``items`` has columns op and item (JSON text), and a ``run_tag`` column
+    when it holds several runs (otherwise pass ``run_tag``).  batch_id is
     ``<run_tag>/<op>/<number>``; each item lies in exactly one body.
     """
-    numbered = number_rows(items.select("op", "item"), group="op", name="_pos")
+    if "run_tag" not in items.columns:
+        items = items.withColumn("run_tag", F.lit(run_tag))
+    elif run_tag is not None:
+        items = items.withColumn("run_tag", F.coalesce(F.col("run_tag"), F.lit(run_tag)))
+    keyed = items.select("run_tag", "op", "item", F.concat_ws("/", "run_tag", "op").alias("_kind"))
+    numbered = number_rows(keyed, group="_kind", name="_pos")
     batched = numbered.withColumn("_batch", F.floor(F.col("_pos") / F.lit(size)).cast("long"))
-    grouped = batched.groupBy("op", "_batch").agg(F.count(F.lit(1)).alias("n_rows"),
-                                                  F.collect_list("item").alias("_items"))
+    grouped = batched.groupBy("run_tag", "op", "_kind", "_batch").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.collect_list("item").alias("_items"))
     return grouped.select(
+        "run_tag",
         "op",
-        F.concat_ws("/", F.lit(run_tag), F.col("op"), F.col("_batch").cast("string")).alias("batch_id"),
+        F.concat_ws("/", F.col("_kind"), F.col("_batch").cast("string")).alias("batch_id"),
         F.col("n_rows").cast("long").alias("n_rows"),
         F.concat(F.lit('{"inputs":['), F.array_join("_items", ","), F.lit("]}")).alias("body"),
     )
 
 
-def sync_items(created: DataFrame, updated: DataFrame, links: DataFrame) -> DataFrame:
-    """All request items of a sync run as (op, item): creates, updates and links."""
-    return (create_items(created).select(F.lit("create").alias("op"), "item")
-            .unionByName(update_items(updated).select(F.lit("update").alias("op"), "item"))
-            .unionByName(link_items(links)))
+def sync_items(created: DataFrame | None, updated: DataFrame | None, links: DataFrame | None) -> DataFrame:
+    """All request items of sync runs as (run_tag, op, item): creates, updates and links.
 
+    Any input may be None (nothing of that kind) and may carry a ``run_tag``
+    column; rows without one get NULL.
+    """
+    def tag(df):
+        return F.col("run_tag") if "run_tag" in df.columns else F.lit(None).cast("string")
+    parts = []
+    if created is not None:
+        parts.append(create_items(created, tag(created)).select("run_tag", F.lit("create").alias("op"), "item"))
+    if updated is not None:
+        parts.append(update_items(updated, tag=tag(updated)).select("run_tag", F.lit("update").alias("op"), "item"))
+    if links is not None:
+        parts.append(link_items(links, tag(links)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

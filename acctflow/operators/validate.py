@@ -49,17 +49,19 @@ def conform_with_wire(snapshot: DataFrame) -> DataFrame:
     return conform(snapshot.withColumn("last_logged_in_wire", wire_date("last_logged_in")))
 
 
-def check(rows: DataFrame, existing_keys: DataFrame | None = None, options: dict | None = None) -> DataFrame:
+def check(rows: DataFrame, existing_keys: DataFrame | None = None, options: dict | None = None,
+          per: tuple[str, ...] = ()) -> DataFrame:
     """Add ``violations``: array of (column_name, rule, value) structs, empty when the row is valid.
 
     Rules: 'required' when the key is NULL; 'unique' when the key occurs more
     than once in ``rows`` or, if ``existing_keys`` is given, is already taken
     there; 'enum' when a closed-list column holds a value outside its list.
     The duplicate count is a window on the key, so rows that come out of a
-    per-tenant aggregation are checked without another shuffle.
+    per-tenant aggregation are checked without another shuffle.  ``per``
+    names columns (such as ``run_date``) within which keys must be unique.
     """
     options = closed_options() if options is None else options
-    n_key = F.count(F.lit(1)).over(Window.partitionBy(KEY))
+    n_key = F.count(F.lit(1)).over(Window.partitionBy(*per, KEY))
     taken = F.col(KEY).isNotNull() & (n_key > 1)
     if existing_keys is not None:
         keys = existing_keys.select(F.col(KEY).alias("_taken_key")).distinct()

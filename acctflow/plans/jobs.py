@@ -19,8 +19,8 @@ from acctflow.functions.keys import DEFAULT_TENANT_PATTERN
 from acctflow.operators import batching, delivery, insights, links, merge, snapshot, tenants, validate
 from acctflow.plans import sql_source, sync
 from acctflow.session import new_work_dir
-from acctflow.sources.schemas import ACCOUNT_COLUMNS, KEY, REJECTS
-from acctflow.sources.sinks import read_written, write_table
+from acctflow.sources.schemas import KEY
+from acctflow.sources.sinks import persist, write_table
 from acctflow.sources.tables import CrmTables, FactTables, read_table
 
 # Default parameters of the jobs when run without arguments.
@@ -128,8 +128,7 @@ def conform_snapshot(spark: SparkSession, root: str, run_date: dt.date | str = R
 
 def _rejects_job(spark, snap, existing, out_dir, name) -> DataFrame:
     out = _out(spark, out_dir, name)
-    write_table(validate.rejects(validate.check(validate.conform(snap), existing)), out)
-    return read_written(spark, out, REJECTS)
+    return persist(validate.rejects(validate.check(validate.conform(snap), existing)), out)
 
 
 def snapshot_rejects(spark: SparkSession, root: str, run_date: dt.date | str = RUN_DATE,
@@ -185,8 +184,7 @@ def create_accounts(spark: SparkSession, root: str, run_date: dt.date | str = RU
     accounts = read_table(spark, root, "accounts")
     created = merge.create_accounts(_daily_accepted(spark, root, run_date), accounts)
     out = _out(spark, out_dir, "create_accounts")
-    write_table(created, f"{out}/created")
-    created = read_written(spark, f"{out}/created")
+    created = persist(created, f"{out}/created")
     write_table(accounts.unionByName(created), f"{out}/accounts")
     return created
 
@@ -269,8 +267,7 @@ def outbox_batches(spark: SparkSession, root: str, run_date: dt.date | str = RUN
     new_links = links.link_accounts(created, crm.companies, crm.contacts)
     items = batching.sync_items(created, updated, new_links)
     out = _out(spark, out_dir, "outbox_batches")
-    write_table(batching.outbox(items, run_date.isoformat()), out)
-    return read_written(spark, out)
+    return persist(batching.outbox(items, run_date.isoformat()).drop("run_tag"), out)
 
 
 def deliver_batches(spark: SparkSession, root: str, sender=delivery.dry_run_sender,
@@ -279,10 +276,8 @@ def deliver_batches(spark: SparkSession, root: str, sender=delivery.dry_run_send
     crm = _crm(spark, root)
     items = batching.link_items(links.link_accounts(crm.accounts, crm.companies, crm.contacts))
     out = _out(spark, out_dir, "deliver_batches")
-    write_table(batching.outbox(items, "relink"), f"{out}/outbox")
-    replies = delivery.deliver(read_written(spark, f"{out}/outbox"), sender)
-    write_table(replies, f"{out}/responses")
-    return read_written(spark, f"{out}/responses")
+    bodies = persist(batching.outbox(items, "relink").drop("run_tag"), f"{out}/outbox")
+    return persist(delivery.deliver(bodies, sender), f"{out}/responses")
 
 
 # --- links ----------------------------------------------------------------
@@ -341,8 +336,7 @@ def write_new_links(spark: SparkSession, root: str, out_dir: str | None = None)
     cand = links.relink_candidates(crm.accounts, crm.links, crm.companies, crm.contacts)
     rows = links.new_links(links.links_of_candidates(cand), crm.links)
     out = _out(spark, out_dir, "write_new_links")
-    write_table(rows, f"{out}/appended")
-    appended = read_written(spark, f"{out}/appended")
+    appended = persist(rows, f"{out}/appended")
     write_table(crm.links.unionByName(appended), f"{out}/account_links")
     return appended
 

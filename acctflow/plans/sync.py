@@ -18,38 +18,56 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from acctflow.functions.dates import as_date
 from acctflow.operators import batching, links as links_ops, merge, validate
-from acctflow.operators.snapshot import daily_snapshot, history_snapshot
-from acctflow.sources.schemas import ACCOUNT_COLUMNS, ACCOUNT_LINKS, ACCOUNTS, KEY, OUTBOX, REJECTS
-from acctflow.sources.sinks import read_if_exists, read_written, write_table
+from acctflow.operators.snapshot import daily_snapshot_range, history_snapshot
+from acctflow.sources.schemas import ACCOUNT_COLUMNS, ACCOUNT_LINKS, ACCOUNTS, KEY, OUTBOX, PROPERTY_COLUMNS, REJECTS
+from acctflow.sources.sinks import persist, read_if_exists, read_written, write_table
 from acctflow.sources.tables import CrmTables, FactTables
 
 
 @dataclass(frozen=True)
 class SyncRun:
-    """Where one run wrote its outputs, with readers for them."""
+    """Where a run wrote its outputs, with readers for them.
+
+    ``run_tag`` selects one day of a multi-day run (tables partitioned by
+    ``run_date``); the backfill writes unpartitioned tables and has no tag.
+    """
 
     spark: SparkSession
     out_dir: str
+    run_date: dt.date | None = None
 
     def _read(self, name, schema=None):
-        return read_written(self.spark, f"{self.out_dir}/{name}", schema)
+        if self.run_date is None:
+            return read_written(self.spark, f"{self.out_dir}/{name}", schema)
+        if schema is not None:
+            schema = T.StructType(list(schema.fields) + [T.StructField("run_date", T.DateType())])
+        df = read_written(self.spark, f"{self.out_dir}/{name}", schema)
+        df = df.where(F.col("run_date") == F.lit(self.run_date))
+        return df.drop("run_date") if schema is not None else df
+
+    def _accounts(self):
+        schema = T.StructType(list(ACCOUNTS.fields) + [T.StructField("op", T.StringType())])
+        if self.run_date is None:
+            return read_written(self.spark, f"{self.out_dir}/accounts", schema)
+        return read_written(self.spark, f"{self.out_dir}/accounts/run_date={self.run_date.isoformat()}", schema)
 
     @property
     def accounts(self) -> DataFrame:
-        return self._read("accounts").select(*ACCOUNT_COLUMNS)
+        return self._accounts().select(*ACCOUNT_COLUMNS)
 
     @property
     def created(self) -> DataFrame:
-        return self._read("accounts").where(F.col("op") == merge.CREATE).select(*ACCOUNT_COLUMNS)
+        return self._accounts().where(F.col("op") == merge.CREATE).select(*ACCOUNT_COLUMNS)
 
     @property
     def updated(self) -> DataFrame:
-        return self._read("accounts").where(F.col("op") == merge.UPDATE).select(*ACCOUNT_COLUMNS)
+        return self._accounts().where(F.col("op") == merge.UPDATE).select(*ACCOUNT_COLUMNS)
 
     @property
     def rejects(self) -> DataFrame:
@@ -78,37 +96,11 @@ def stage(spark: SparkSession, snapshot: DataFrame, accounts: DataFrame, out_dir
     conformed = validate.conform(snapshot)
     checked = validate.check(conformed, accounts if existing_is_reject else None)
     routed = merge.route(checked, accounts)
-    write_table(routed, f"{out_dir}/staged")
-    staged = read_written(spark, f"{out_dir}/staged")
+    staged = persist(routed, f"{out_dir}/staged")
     write_table(validate.rejects(staged), f"{out_dir}/rejects")
     return staged
 
 
-def apply(spark: SparkSession, staged: DataFrame, crm: CrmTables, out_dir: str, run_tag: str,
-          allow_updates: bool = True) -> SyncRun:
-    """Merge accepted staged rows into accounts, link created accounts and write the outbox."""
-    ok = validate.accepted(staged)
-    if not allow_updates:
-        ok = ok.where(F.col("op") == merge.CREATE)
-    merged = merge.merge_accounts(crm.accounts, ok.drop("op"))
-    write_table(merged, f"{out_dir}/accounts", partition_by=["op"])
-    run = SyncRun(spark, out_dir)
-    fresh = links_ops.link_accounts(run.created, crm.companies, crm.contacts)
-    write_table(links_ops.new_links(fresh, crm.links).select(*links_ops.LINK_COLUMNS), f"{out_dir}/links")
-    updates = ok.where(F.col("op") == merge.UPDATE)
-    items = batching.sync_items(run.created, updates, run.links)
-    write_table(batching.outbox(items, run_tag), f"{out_dir}/outbox")
-    return run
-
-
-def daily_sync(spark: SparkSession, facts: FactTables, crm: CrmTables, run_date: dt.date | str,
-               out_dir: str) -> SyncRun:
-    """Upsert yesterday's snapshot into accounts and link only the accounts it creates."""
-    run_date = as_date(run_date)
-    staged = stage(spark, daily_snapshot(facts, run_date), crm.accounts, out_dir)
-    return apply(spark, staged, crm, out_dir, run_date.isoformat())
-
-
 def backfill_load(spark: SparkSession, facts: FactTables, crm: CrmTables, out_dir: str,
                   run_tag: str = "backfill") -> SyncRun:
     """Create and link an account for every qualifying tenant of the history snapshot; never update.
@@ -118,46 +110,116 @@ def backfill_load(spark: SparkSession, facts: FactTables, crm: CrmTables, out_di
     the accounts still missing.
     """
     staged = stage(spark, history_snapshot(facts), crm.accounts, out_dir, existing_is_reject=True)
-    return apply(spark, staged, crm, out_dir, run_tag, allow_updates=False)
+    ok = validate.accepted(staged).where(F.col("op") == merge.CREATE).drop("op")
+    write_table(merge.merge_accounts(crm.accounts, ok), f"{out_dir}/accounts", partition_by=["op"])
+    run = SyncRun(spark, out_dir)
+    fresh = links_ops.link_accounts(run.created, crm.companies, crm.contacts)
+    write_table(links_ops.new_links(fresh, crm.links).select(*links_ops.LINK_COLUMNS), f"{out_dir}/links")
+    items = batching.sync_items(run.created, None, run.links)
+    write_table(batching.outbox(items, run_tag).drop("run_tag"), f"{out_dir}/outbox")
+    return run
 
 
 def _days(first: dt.date, last: dt.date) -> list[dt.date]:
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
 
 
-def replay_daily_syncs(spark: SparkSession, facts: FactTables, crm: CrmTables, first_run: dt.date | str,
-                       last_run: dt.date | str, state_dir: str) -> DataFrame:
+def _write_days(df: DataFrame, path: str) -> DataFrame:
+    # Replace only the run_date partitions present in df, so a resumed run
+    # rewrites its own days and leaves finished days alone.
+    return persist(df, path, ["run_date"], dynamic=True)
+
+
+def stage_days(spark: SparkSession, facts: FactTables, crm: CrmTables, days: list[dt.date],
+               state_dir: str) -> DataFrame:
+    """Snapshot, check and route several run dates in one pass; write staged rows and rejects.
+
+    A tenant without an account is created on its first run date with an
+    accepted row and updated on later ones, exactly as running the days one
+    after another would route it.  Returns the staged rows read back.
+    """
+    rows = daily_snapshot_range(facts, days[0], days[-1])
+    checked = validate.check(validate.conform(rows), per=("run_date",))
+    keys = crm.accounts.select(F.col(KEY).alias("_key"), F.lit(True).alias("_had_account")).distinct()
+    ok = F.size(validate.VIOLATION) == 0
+    first_ok = F.min(F.when(ok, F.col("run_date"))).over(Window.partitionBy(KEY))
+    routed = (checked.join(keys, checked[KEY] == keys["_key"], "left")
+              .withColumn("op", F.when(F.col("_had_account"), F.lit(merge.UPDATE))
+                          .when(F.col("run_date") == first_ok, F.lit(merge.CREATE))
+                          .otherwise(F.lit(merge.UPDATE)))
+              .drop("_key", "_had_account"))
+    staged = _write_days(routed, f"{state_dir}/staged").where(F.col("run_date").isin(days))
+    reject_rows = (staged.select("run_date", KEY, F.explode(validate.VIOLATION).alias("v"))
+                   .select(KEY, "v.column_name", "v.rule", "v.value", "run_date"))
+    _write_days(reject_rows, f"{state_dir}/rejects")
+    accepted = staged.where(ok)
+    created = accepted.where(F.col("op") == merge.CREATE).select(
+        "run_date", merge.new_account_id(KEY).alias("account_id"), KEY)
+    fresh = links_ops.link_accounts(created, crm.companies, crm.contacts)
+    day_of = created.select(F.col("account_id").alias("_acc"), "run_date")
+    new = (links_ops.new_links(fresh, crm.links).join(day_of, F.col("account_id") == F.col("_acc"))
+           .select(*links_ops.LINK_COLUMNS, "run_date"))
+    links_written = _write_days(new, f"{state_dir}/links").where(F.col("run_date").isin(days))
+    tag = F.col("run_date").cast("string").alias("run_tag")
+    creates = accepted.where(F.col("op") == merge.CREATE).select(
+        merge.new_account_id(KEY).alias("account_id"), *PROPERTY_COLUMNS, tag)
+    updates = accepted.where(F.col("op") == merge.UPDATE).select(*PROPERTY_COLUMNS, tag)
+    items = batching.sync_items(creates, updates, links_written.select(*links_ops.LINK_COLUMNS, tag))
+    _write_days(batching.outbox(items).withColumn("run_date", F.to_date("run_tag")).drop("run_tag"),
+                f"{state_dir}/outbox")
+    return staged
+
+
+def sync_days(spark: SparkSession, facts: FactTables, crm: CrmTables, first_run: dt.date | str,
+              last_run: dt.date | str, state_dir: str) -> DataFrame:
     """Apply the daily sync for each run date in order; resume after the last finished day.
 
-    Each day writes its outputs to ``state_dir/run_date=<day>`` and then a
-    one-row marker to ``state_dir/progress/run_date=<day>``.  A restart reads
-    the markers, starts from the accounts of the last finished day and skips
-    the days already done.  Returns the accounts after the last day.
+    Staged rows, rejects, links and outbox of all pending days are written in
+    one pass, partitioned by ``run_date``.  Then each day merges its accepted
+    rows into the previous day's accounts, writes
+    ``state_dir/accounts/run_date=<day>`` and a one-row marker under
+    ``state_dir/progress``.  A restart reads the markers, starts from the
+    accounts of the last finished day and redoes only the days after it.
+    Returns the accounts after the last day.
     """
     first, last = as_date(first_run), as_date(last_run)
     progress = read_if_exists(spark, f"{state_dir}/progress")
-    done = set()
+    finished = []
     if progress is not None:
-        done = {r.run_date for r in progress.select(F.col("run_date").cast("date")).distinct().collect()}
-    accounts, stored_links = crm.accounts, crm.links
-    finished = sorted(d for d in done if first <= d <= last)
+        finished = sorted(r.run_date for r in progress.select(F.col("run_date").cast("date").alias("run_date"))
+                          .distinct().collect() if first <= r.run_date <= last)
+    accounts = crm.accounts
     if finished:
-        accounts = SyncRun(spark, f"{state_dir}/run_date={finished[-1].isoformat()}").accounts
-    written_links = read_if_exists(spark, f"{state_dir}/run_date=*/links", ACCOUNT_LINKS)
-    if written_links is not None:
-        stored_links = stored_links.unionByName(written_links)
-    for day in _days(first, last):
-        if day in done:
-            continue
-        out = f"{state_dir}/run_date={day.isoformat()}"
-        run = daily_sync(spark, facts, crm.with_accounts(accounts, stored_links), day, out)
-        stored_links = stored_links.unionByName(run.links)
-        accounts = run.accounts
+        accounts = SyncRun(spark, state_dir, finished[-1]).accounts
+    pending = [d for d in _days(first, last) if not finished or d > finished[-1]]
+    if not pending:
+        return accounts
+    staged = stage_days(spark, facts, crm.with_accounts(accounts), pending, state_dir)
+    accepted = validate.accepted(staged)
+    for day in pending:
+        rows = accepted.where(F.col("run_date") == F.lit(day)).drop("run_date", "op")
+        merged = merge.merge_accounts(accounts, rows)
+        write_table(merged, f"{state_dir}/accounts/run_date={day.isoformat()}", partition_by=["op"])
+        accounts = SyncRun(spark, state_dir, day).accounts
         marker = spark.range(1).select(F.lit(day).alias("run_date"), F.current_timestamp().alias("finished_at"))
         write_table(marker, f"{state_dir}/progress/run_date={day.isoformat()}")
     return accounts
 
 
+def daily_sync(spark: SparkSession, facts: FactTables, crm: CrmTables, run_date: dt.date | str,
+               out_dir: str) -> SyncRun:
+    """Upsert yesterday's snapshot into accounts and link only the accounts it creates."""
+    day = as_date(run_date)
+    sync_days(spark, facts, crm, day, day, out_dir)
+    return SyncRun(spark, out_dir, day)
+
+
+def replay_daily_syncs(spark: SparkSession, facts: FactTables, crm: CrmTables, first_run: dt.date | str,
+                       last_run: dt.date | str, state_dir: str) -> DataFrame:
+    """Catch up after missed days: the daily sync of every run date in the range, oldest first."""
+    return sync_days(spark, facts, crm, first_run, last_run, state_dir)
+
+
 def converge_upsert(spark: SparkSession, accounts: DataFrame, conformed: DataFrame, work_dir: str,
                     max_rounds: int = 5) -> DataFrame:
     """The retry loop of the original sync, run to its fixed point.
@@ -177,8 +239,7 @@ def converge_upsert(spark: SparkSession, accounts: DataFrame, conformed: DataFra
             accounts = merge.upsert_accounts(accounts, pending)
             break
         created = merge.create_accounts(missing, accounts)
-        write_table(accounts.select(*ACCOUNT_COLUMNS).unionByName(created), f"{work_dir}/round={rounds}")
-        accounts = read_written(spark, f"{work_dir}/round={rounds}", ACCOUNTS)
+        accounts = persist(accounts.select(*ACCOUNT_COLUMNS).unionByName(created), f"{work_dir}/round={rounds}")
         pending = pending.join(missing.select(KEY), KEY, "left_anti")
     return accounts.withColumn("iterations", F.lit(rounds).cast("int"))
 

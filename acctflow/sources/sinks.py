@@ -20,6 +20,24 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+def persist(df: DataFrame, path: str, partition_by: list[str] | None = None, dynamic: bool = False) -> DataFrame:
+    """Write ``df`` to ``path`` and return the written table, read with ``df``'s schema.
+
+    Reading with the known schema also works when nothing was written (an
+    empty folder).  Partition columns come last, as Spark lays them out.
+    With ``dynamic``, only the partitions present in ``df`` are replaced.
+    """
+    writer = df.write.mode("overwrite")
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    parts = partition_by or []
+    fields = [f for f in df.schema.fields if f.name not in parts] + [df.schema[p] for p in parts]
+    return df.sparkSession.read.schema(T.StructType(fields)).parquet(path)
+
+
 def read_written(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     reader = spark.read
     if schema is not None:
