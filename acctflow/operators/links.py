@@ -145,3 +145,35 @@ def lookup_limit(accounts: DataFrame, companies: DataFrame, contacts: DataFrame,
     matches = parts[0].unionByName(parts[1])
     w = Window.partitionBy("batch_no", "object_type").orderBy("object_id")
     return matches.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
+
+
+def link_drift(stored: DataFrame, accounts: DataFrame, companies: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Stored links that no longer hold, one row per (link, problem).
+
+    Problems: 'account_missing' (no account with that id), 'object_missing'
+    (no company or contact with that id), 'key_changed' (the object's tenant
+    key is not the account's key any more) and 'link_type' (not the
+    association type this object type is written with).  Repeated link rows
+    count once.
+    """
+    links = stored.select(*LINK_COLUMNS).distinct()
+    objects = (companies.select(F.lit(COMPANY.object_type).alias("_type"), F.col("id").alias("_id"),
+                                F.col(COMPANY.key_column).alias("object_tenant"))
+               .unionByName(contacts.select(F.lit(CONTACT.object_type).alias("_type"), F.col("id").alias("_id"),
+                                            F.col(CONTACT.key_column).alias("object_tenant")))
+               .withColumn("_found", F.lit(True)))
+    acc = accounts.select(F.col("account_id").alias("_acc"), F.col(KEY).alias("account_tenant"))
+    j = (links.join(objects, (links.object_type == objects._type) & (links.object_id == objects._id), "left")
+         .join(acc, links.account_id == acc._acc, "left"))
+    expected_type = (F.when(F.col("object_type") == COMPANY.object_type, F.lit(COMPANY.link_type))
+                     .when(F.col("object_type") == CONTACT.object_type, F.lit(CONTACT.link_type)))
+    checks = [
+        F.when(F.col("_acc").isNull(), F.lit("account_missing")),
+        F.when(F.col("_found").isNull(), F.lit("object_missing")),
+        F.when(F.col("_found") & F.col("_acc").isNotNull()
+               & ~F.col("object_tenant").eqNullSafe(F.col("account_tenant")), F.lit("key_changed")),
+        F.when(~F.col("link_type").eqNullSafe(expected_type), F.lit("link_type")),
+    ]
+    problems = j.select(*LINK_COLUMNS, "object_tenant",
+                        F.explode(F.filter(F.array(*checks), lambda c: c.isNotNull())).alias("problem"))
+    return problems.select(*LINK_COLUMNS, "problem", "object_tenant")

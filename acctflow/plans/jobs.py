@@ -358,6 +358,12 @@ def near_miss_tenant_keys(spark: SparkSession, root: str) -> DataFrame:
     return links.near_miss_tenant_keys(crm.accounts, crm.companies, crm.contacts)
 
 
+def account_link_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Stored links that no longer hold: object or account gone, key changed, or odd association type."""
+    crm = _crm(spark, root)
+    return links.link_drift(crm.links, crm.accounts, crm.companies, crm.contacts)
+
+
 # --- request log ----------------------------------------------------------
 
 def missing_keys_from_responses(spark: SparkSession, root: str) -> DataFrame:
