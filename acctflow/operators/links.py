@@ -1,9 +1,8 @@
 """Link accounts to CRM companies and contacts that carry the same tenant key.
 
 An account gets at most one company and one contact, matched on the exact
-raw key (``companies.tenant``, ``contacts.cloud_tenant``).  The original job
-kept whichever match its unsorted search reply listed last; here the highest
-object id wins, so reruns agree.  Per-batch lookups become joins over whole
+raw key (``companies.tenant``, ``contacts.cloud_tenant``).  When several
+objects match, the highest object id wins, so reruns agree.  Per-batch lookups become joins over whole
 tables; the one-object-per-tenant reduction is an aggregation with a map-side
 combine, so a tenant owning a large share of all contacts does not load one
 task.

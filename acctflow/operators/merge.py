@@ -1,7 +1,7 @@
 """Merge snapshot rows into the accounts table.
 
-The original job tried a sparse update per batch, read the missing keys back
-from the error reply, created those and retried.  Here the decision is made up
+A CRM client would try a sparse update per batch, read the missing keys back
+from the error reply, create those and retry.  Here the decision is made up
 front with one join on the exact tenant key:
 
 * a snapshot tenant without an account is **created** with every property,

@@ -1,8 +1,8 @@
 """Conform snapshot rows to the account schema and report what breaks it.
 
 The CRM declares the account schema (one required, unique key and closed
-option lists for plan and billing cycle) but the original job never checked
-rows before sending them.  Here every row is checked in one pass: the checks
+option lists for plan and billing cycle).  Rows are checked before anything
+is sent, all rules in one pass: the checks
 produce an array of violations per row, so the rejects table and the set of
 accepted rows come from the same scan.
 """

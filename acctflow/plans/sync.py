@@ -234,7 +234,7 @@ def replay_daily_syncs(spark: SparkSession, facts: FactTables, crm: CrmTables, f
 
 def converge_upsert(spark: SparkSession, accounts: DataFrame, conformed: DataFrame, work_dir: str,
                     max_rounds: int = 5) -> DataFrame:
-    """The retry loop of the original sync, run to its fixed point.
+    """The update, create-missing, retry loop of a CRM client, run to its fixed point.
 
     Each round sends the pending rows as sparse updates; tenants without an
     account are "reported missing", created with all properties, and the rest
