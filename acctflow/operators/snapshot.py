@@ -1,8 +1,8 @@
 """Latest state per tenant: the snapshot the sync sends to the CRM.
 
-Written as SQL, the snapshot left-joins every usage row to same-day activity,
-same-month subscription and same-day quota rows and then groups by tenant
-(see ``plans/sql/tenant_snapshot.sql``).  Joining raw rows fans out (one usage row meets every activity row of
+Written plainly, the snapshot left-joins every usage row to same-day
+activity, same-month subscription and same-day quota rows and then groups by
+tenant.  Joining raw rows fans out (one usage row meets every activity row of
 its day) and sends a hot tenant's whole history to one reducer.  Here every
 side table is first reduced to its join grain with a map-side combine, so the
 joins meet at most one row per key:
@@ -14,7 +14,7 @@ joins meet at most one row per key:
 
 The three day-grain results are hash-partitioned on the same key, so their
 joins add no shuffle; the per-tenant roll-up is one more aggregation.  The
-rules kept from the original query:
+rules:
 
 * activity, quotas and billing count only on days / months that also have a
   qualifying usage row;
