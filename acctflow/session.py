@@ -16,15 +16,21 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC day boundaries, adaptive execution (runtime
-# partition coalescing, skew-join splitting, broadcast only after the real
-# size is known) and Arrow for the one Python stage (delivery).
+# partition coalescing toward ~128 MB per task, skew-join splitting, broadcast
+# only after the real size is known), Arrow for the one Python stage
+# (delivery), and RocksDB for streaming state, which grows with the number of
+# tenant-days and must not live on the JVM heap.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -49,10 +55,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     cluster an unset value is an error, since a machine-local folder would not
     survive the loss of an executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if root:
+        if sc.getCheckpointDir() is None:
+            # Set as a runtime conf only: DataFrame.checkpoint() needs it on the context too.
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
