@@ -264,7 +264,9 @@ def outbox_batches(spark: SparkSession, root: str, run_date: dt.date | str = RUN
     keys = crm.accounts.select(KEY)
     created = merge.create_accounts(conformed, crm.accounts)
     updated = conformed.join(keys, KEY, "left_semi")
-    new_links = links.link_accounts(created, crm.companies, crm.contacts)
+    # Only accounts that pass the schema checks are created, so only they get links.
+    linked = merge.create_accounts(validate.accepted(validate.check(conformed)), crm.accounts)
+    new_links = links.link_accounts(linked, crm.companies, crm.contacts)
     items = batching.sync_items(created, updated, new_links)
     out = _out(spark, out_dir, "outbox_batches")
     return persist(batching.outbox(items, run_date.isoformat()).drop("run_tag"), out)
