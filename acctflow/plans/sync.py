@@ -1,4 +1,4 @@
-"""The sync jobs: daily upsert, backfill, replay of missed days.
+"""The sync jobs: daily upsert, replay of missed days, backfill.
 
 Each job reads the fact tables and the CRM state, and writes into an output
 folder it is given:
@@ -8,9 +8,12 @@ folder it is given:
 * ``accounts`` the next accounts table, partitioned by ``op`` (create / update / keep)
 * ``links``    links of the accounts created in this run, minus links already stored
 * ``outbox``   create, update and link request bodies of at most 100 items
+* ``progress`` one marker per finished run date (daily jobs)
 
-A job never writes over the folder it reads, so a failed run is repeated by
-running it again; a rerun for the same day on its own output changes nothing.
+Daily jobs partition every table by ``run_date`` (accounts get one folder per
+day), so several days share one folder.  A job never writes over the folder
+it reads; a failed run is repeated by running it again, and a rerun for the
+same day on its own output changes nothing.
 """
 
 from __future__ import annotations
@@ -34,8 +37,8 @@ from acctflow.sources.tables import CrmTables, FactTables
 class SyncRun:
     """Where a run wrote its outputs, with readers for them.
 
-    ``run_tag`` selects one day of a multi-day run (tables partitioned by
-    ``run_date``); the backfill writes unpartitioned tables and has no tag.
+    ``run_date`` selects one day of a daily run (tables partitioned by
+    ``run_date``); the backfill writes unpartitioned tables and has none.
     """
 
     spark: SparkSession
