@@ -28,7 +28,16 @@ from pyspark.sql import types as T
 from acctflow.functions.dates import as_date
 from acctflow.operators import batching, links as links_ops, merge, validate
 from acctflow.operators.snapshot import daily_snapshot_range, history_snapshot
-from acctflow.sources.schemas import ACCOUNT_COLUMNS, ACCOUNT_LINKS, ACCOUNTS, KEY, OUTBOX, PROPERTY_COLUMNS, REJECTS
+from acctflow.sources.schemas import (
+    ACCOUNT_COLUMNS,
+    ACCOUNT_LINKS,
+    ACCOUNTS,
+    KEY,
+    OUTBOX,
+    PROPERTY_COLUMNS,
+    REJECTS,
+    VALUE_COLUMNS,
+)
 from acctflow.sources.sinks import persist, read_if_exists, read_written, write_table
 from acctflow.sources.tables import CrmTables, FactTables
 
@@ -185,17 +194,50 @@ def stage_days(spark: SparkSession, facts: FactTables, crm: CrmTables, days: lis
     return staged
 
 
+def accounts_by_day(accounts: DataFrame, accepted: DataFrame, days: list[dt.date]) -> DataFrame:
+    """The accounts table after each of ``days`` (contiguous), with ``run_date`` and ``op``.
+
+    Applying days one after another gives, for each account and day, every
+    property's latest non-NULL accepted value up to that day, else its stored
+    value; the SSO flag is never NULL, so its latest value wins.  That makes
+    each day computable on its own: stored accounts and tenants created in
+    the range are spread over the days (from their creation day on), joined
+    to that day's accepted row, and carried forward with a window over each
+    account's days -- at most one row per day, so no group grows with the data.
+    """
+    first, last = days[0], days[-1]
+    created_on = (accepted.where(F.col("op") == merge.CREATE)
+                  .select(F.col(KEY).alias("_new_key"), F.col("run_date").alias("_created_on")))
+    stored = accounts.select(*ACCOUNT_COLUMNS)
+    keys = (stored.join(created_on, stored[KEY] == created_on["_new_key"], "full_outer")
+            .withColumn(KEY, F.coalesce(F.col(KEY), F.col("_new_key")))
+            .withColumn("account_id", F.coalesce(F.col("account_id"), merge.new_account_id("_new_key")))
+            .drop("_new_key"))
+    grid = (keys.withColumn("run_date", F.explode(F.sequence(F.lit(first), F.lit(last))))
+            .where(F.col("_created_on").isNull() | (F.col("run_date") >= F.col("_created_on"))))
+    rows = accepted.select("run_date", KEY, *[F.col(c).alias(f"_new_{c}") for c in VALUE_COLUMNS],
+                           F.lit(True).alias("_touched"))
+    joined = grid.join(rows, [KEY, "run_date"], "left")
+    so_far = Window.partitionBy("account_id").orderBy("run_date").rowsBetween(Window.unboundedPreceding, 0)
+    op = (F.when(F.col("run_date") == F.col("_created_on"), F.lit(merge.CREATE))
+          .when(F.col("_touched"), F.lit(merge.UPDATE)).otherwise(F.lit(merge.KEEP)))
+    return joined.select(
+        "account_id", KEY,
+        *[F.coalesce(F.last(f"_new_{c}", ignorenulls=True).over(so_far), F.col(c)).alias(c) for c in VALUE_COLUMNS],
+        op.alias("op"), "run_date",
+    )
+
+
 def sync_days(spark: SparkSession, facts: FactTables, crm: CrmTables, first_run: dt.date | str,
               last_run: dt.date | str, state_dir: str) -> DataFrame:
     """Apply the daily sync for each run date in order; resume after the last finished day.
 
     Staged rows, rejects, links and outbox of all pending days are written in
-    one pass, partitioned by ``run_date``.  Then each day merges its accepted
-    rows into the previous day's accounts, writes
-    ``state_dir/accounts/run_date=<day>`` and a one-row marker under
-    ``state_dir/progress``.  A restart reads the markers, starts from the
-    accounts of the last finished day and redoes only the days after it.
-    Returns the accounts after the last day.
+    one pass, partitioned by ``run_date``; then the accounts after each day
+    (``state_dir/accounts/run_date=<day>``) in one more, and a marker per
+    day under ``state_dir/progress``.  A restart reads the markers, starts
+    from the accounts of the last finished day and redoes only the days after
+    it.  Returns the accounts after the last day.
     """
     first, last = as_date(first_run), as_date(last_run)
     progress = read_if_exists(spark, f"{state_dir}/progress")
@@ -210,15 +252,12 @@ def sync_days(spark: SparkSession, facts: FactTables, crm: CrmTables, first_run:
     if not pending:
         return accounts
     staged = stage_days(spark, facts, crm.with_accounts(accounts), pending, state_dir)
-    accepted = validate.accepted(staged)
-    for day in pending:
-        rows = accepted.where(F.col("run_date") == F.lit(day)).drop("run_date", "op")
-        merged = merge.merge_accounts(accounts, rows)
-        write_table(merged, f"{state_dir}/accounts/run_date={day.isoformat()}", partition_by=["op"])
-        accounts = SyncRun(spark, state_dir, day).accounts
-        marker = spark.range(1).select(F.lit(day).alias("run_date"), F.current_timestamp().alias("finished_at"))
-        write_table(marker, f"{state_dir}/progress/run_date={day.isoformat()}")
-    return accounts
+    by_day = accounts_by_day(accounts, validate.accepted(staged), pending)
+    persist(by_day, f"{state_dir}/accounts", ["run_date"], dynamic=True)
+    markers = (spark.createDataFrame([(d,) for d in pending], "run_date date")
+               .withColumn("finished_at", F.current_timestamp()))
+    persist(markers, f"{state_dir}/progress", ["run_date"], dynamic=True)
+    return SyncRun(spark, state_dir, pending[-1]).accounts
 
 
 def daily_sync(spark: SparkSession, facts: FactTables, crm: CrmTables, run_date: dt.date | str,
