@@ -254,8 +254,8 @@ def sync_days(spark: SparkSession, facts: FactTables, crm: CrmTables, first_run:
     staged = stage_days(spark, facts, crm.with_accounts(accounts), pending, state_dir)
     by_day = accounts_by_day(accounts, validate.accepted(staged), pending)
     persist(by_day, f"{state_dir}/accounts", ["run_date"], dynamic=True)
-    markers = (spark.createDataFrame([(d,) for d in pending], "run_date date")
-               .withColumn("finished_at", F.current_timestamp()))
+    markers = spark.range(1).select(F.explode(F.sequence(F.lit(pending[0]), F.lit(pending[-1]))).alias("run_date"),
+                                    F.current_timestamp().alias("finished_at"))
     persist(markers, f"{state_dir}/progress", ["run_date"], dynamic=True)
     return SyncRun(spark, state_dir, pending[-1]).accounts
 
