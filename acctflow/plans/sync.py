@@ -229,15 +229,18 @@ def accounts_by_day(accounts: DataFrame, accepted: DataFrame, days: list[dt.date
 
 
 def sync_days(spark: SparkSession, facts: FactTables, crm: CrmTables, first_run: dt.date | str,
-              last_run: dt.date | str, state_dir: str) -> DataFrame:
+              last_run: dt.date | str, state_dir: str, days_per_step: int = 31) -> DataFrame:
     """Apply the daily sync for each run date in order; resume after the last finished day.
 
-    Staged rows, rejects, links and outbox of all pending days are written in
-    one pass, partitioned by ``run_date``; then the accounts after each day
-    (``state_dir/accounts/run_date=<day>``) in one more, and a marker per
-    day under ``state_dir/progress``.  A restart reads the markers, starts
-    from the accounts of the last finished day and redoes only the days after
-    it.  Returns the accounts after the last day.
+    Pending days are processed in steps of ``days_per_step`` (a month by
+    default: executor losses are retried inside a step by Spark; a smaller
+    step only shortens what a lost driver has to redo).  Each step
+    writes the staged rows, rejects, links and outbox of its days in one pass
+    (partitioned by ``run_date``), then the accounts after each of its days
+    (``state_dir/accounts/run_date=<day>``) in one more, then a marker per day
+    under ``state_dir/progress``.  A restart reads the markers, starts from
+    the accounts of the last finished day and redoes only the days after it.
+    Returns the accounts after the last day.
     """
     first, last = as_date(first_run), as_date(last_run)
     progress = read_if_exists(spark, f"{state_dir}/progress")
@@ -249,15 +252,16 @@ def sync_days(spark: SparkSession, facts: FactTables, crm: CrmTables, first_run:
     if finished:
         accounts = SyncRun(spark, state_dir, finished[-1]).accounts
     pending = [d for d in _days(first, last) if not finished or d > finished[-1]]
-    if not pending:
-        return accounts
-    staged = stage_days(spark, facts, crm.with_accounts(accounts), pending, state_dir)
-    by_day = accounts_by_day(accounts, validate.accepted(staged), pending)
-    persist(by_day, f"{state_dir}/accounts", ["run_date"], dynamic=True)
-    markers = spark.range(1).select(F.explode(F.sequence(F.lit(pending[0]), F.lit(pending[-1]))).alias("run_date"),
-                                    F.current_timestamp().alias("finished_at"))
-    persist(markers, f"{state_dir}/progress", ["run_date"], dynamic=True)
-    return SyncRun(spark, state_dir, pending[-1]).accounts
+    for i in range(0, len(pending), max(1, days_per_step)):
+        step = pending[i:i + max(1, days_per_step)]
+        staged = stage_days(spark, facts, crm.with_accounts(accounts), step, state_dir)
+        persist(accounts_by_day(accounts, validate.accepted(staged), step), f"{state_dir}/accounts", ["run_date"],
+                dynamic=True)
+        markers = spark.range(1).select(F.explode(F.sequence(F.lit(step[0]), F.lit(step[-1]))).alias("run_date"),
+                                        F.current_timestamp().alias("finished_at"))
+        persist(markers, f"{state_dir}/progress", ["run_date"], dynamic=True)
+        accounts = SyncRun(spark, state_dir, step[-1]).accounts
+    return accounts
 
 
 def daily_sync(spark: SparkSession, facts: FactTables, crm: CrmTables, run_date: dt.date | str,

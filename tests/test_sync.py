@@ -47,3 +47,11 @@ def test_write_new_links_then_nothing_left(spark, sf001, work_dir):
     assert stored.groupBy(*keys).count().where("count > 1").join(appended, keys, "left_semi").count() == 0
     left = links.relink_candidates(crm.accounts, stored, crm.companies, crm.contacts)
     assert left.count() == 0
+
+
+def test_small_steps_give_the_same_accounts(spark, sf001, work_dir):
+    f, crm = FactTables.load(spark, sf001), CrmTables.load(spark, sf001)
+    first, last = dt.date(2024, 3, 1), dt.date(2024, 3, 5)
+    stepped = sync.sync_days(spark, f, crm, first, last, f"{work_dir}/stepped", days_per_step=2)
+    whole = sync.sync_days(spark, f, crm, first, last, f"{work_dir}/whole")
+    assert _rows(stepped) == _rows(whole)
