@@ -405,6 +405,12 @@ def daily_sync_replay(spark: SparkSession, root: str, first: dt.date | str = RAN
     return sync.replay_daily_syncs(spark, _facts(spark, root), _crm(spark, root), first, last, out)
 
 
+def catch_up_plan(spark: SparkSession, root: str, first: dt.date | str = RANGE_FIRST,
+                  last: dt.date | str = RANGE_LAST) -> DataFrame:
+    """What each day of a catch-up would do: snapshot rows, rejected, created, updated, accounts after."""
+    return sync.catch_up_plan(_facts(spark, root), read_table(spark, root, "accounts"), first, last)
+
+
 def sync_summary(spark: SparkSession, root: str, run_date: dt.date | str = RUN_DATE,
                  out_dir: str | None = None) -> DataFrame:
     """One-row account of a daily sync run."""

@@ -154,24 +154,51 @@ def _write_days(df: DataFrame, path: str) -> DataFrame:
     return persist(df, path, ["run_date"], dynamic=True)
 
 
-def stage_days(spark: SparkSession, facts: FactTables, crm: CrmTables, days: list[dt.date],
-               state_dir: str) -> DataFrame:
-    """Snapshot, check and route several run dates in one pass; write staged rows and rejects.
+def route_days(facts: FactTables, accounts: DataFrame, days: list[dt.date]) -> DataFrame:
+    """Checked snapshot rows of several run dates with ``op``, as applying the days in order routes them.
 
     A tenant without an account is created on its first run date with an
-    accepted row and updated on later ones, exactly as running the days one
-    after another would route it.  Returns the staged rows read back.
+    accepted row and updated on later ones; tenants with an account are
+    updated.  Nothing is written.
     """
     rows = daily_snapshot_range(facts, days[0], days[-1])
     checked = validate.check(validate.conform(rows), per=("run_date",))
-    keys = crm.accounts.select(F.col(KEY).alias("_key"), F.lit(True).alias("_had_account")).distinct()
+    keys = accounts.select(F.col(KEY).alias("_key"), F.lit(True).alias("_had_account")).distinct()
     ok = F.size(validate.VIOLATION) == 0
     first_ok = F.min(F.when(ok, F.col("run_date"))).over(Window.partitionBy(KEY))
-    routed = (checked.join(keys, checked[KEY] == keys["_key"], "left")
-              .withColumn("op", F.when(F.col("_had_account"), F.lit(merge.UPDATE))
-                          .when(F.col("run_date") == first_ok, F.lit(merge.CREATE))
-                          .otherwise(F.lit(merge.UPDATE)))
-              .drop("_key", "_had_account"))
+    return (checked.join(keys, checked[KEY] == keys["_key"], "left")
+            .withColumn("op", F.when(F.col("_had_account"), F.lit(merge.UPDATE))
+                        .when(F.col("run_date") == first_ok, F.lit(merge.CREATE))
+                        .otherwise(F.lit(merge.UPDATE)))
+            .drop("_key", "_had_account"))
+
+
+def catch_up_plan(facts: FactTables, accounts: DataFrame, first_run: dt.date | str,
+                  last_run: dt.date | str) -> DataFrame:
+    """Per run date of a catch-up: snapshot rows, rejected, created, updated and accounts after the day."""
+    days = _days(as_date(first_run), as_date(last_run))
+    routed = route_days(facts, accounts, days)
+    ok = F.size(validate.VIOLATION) == 0
+    per_day = routed.groupBy("run_date").agg(
+        F.count(F.lit(1)).alias("snapshot_rows"),
+        F.count(F.when(~ok, F.lit(1))).alias("rejected"),
+        F.count(F.when(ok & (F.col("op") == merge.CREATE), F.lit(1))).alias("created"),
+        F.count(F.when(ok & (F.col("op") == merge.UPDATE), F.lit(1))).alias("updated"))
+    stored = accounts.agg(F.count(F.lit(1))).scalar()
+    # One row per run date, so a running total over all of them is tiny.
+    so_far = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, 0)
+    return per_day.select("run_date", "snapshot_rows", "rejected", "created", "updated",
+                          (stored + F.sum("created").over(so_far)).alias("accounts_after"))
+
+
+def stage_days(spark: SparkSession, facts: FactTables, crm: CrmTables, days: list[dt.date],
+               state_dir: str) -> DataFrame:
+    """Route several run dates in one pass (:func:`route_days`); write staged rows, rejects, links and outbox.
+
+    Returns the staged rows read back.
+    """
+    ok = F.size(validate.VIOLATION) == 0
+    routed = route_days(facts, crm.accounts, days)
     staged = _write_days(routed, f"{state_dir}/staged").where(F.col("run_date").isin(days))
     reject_rows = (staged.select("run_date", KEY, F.explode(validate.VIOLATION).alias("v"))
                    .select(KEY, "v.column_name", "v.rule", "v.value", "run_date"))
