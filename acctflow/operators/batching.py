@@ -84,19 +84,21 @@ def chunk(rows: DataFrame, size: int = BATCH_LIMIT, buckets: int = 1, key: str =
     return out.drop("_bucket", "_pos", "_total", "_batch")
 
 
-def outbox(items: DataFrame, run_tag: str | None = None, size: int = BATCH_LIMIT) -> DataFrame:
+def outbox(items: DataFrame, run_tag: str | None = None, size: int = BATCH_LIMIT,
+           stable_input: bool = False) -> DataFrame:
     """Request bodies ``{"inputs": [...]}`` of at most ``size`` items per op.
 
     ``items`` has columns op and item (JSON text), and a ``run_tag`` column
     when it holds several runs (otherwise pass ``run_tag``).  batch_id is
-    ``<run_tag>/<op>/<number>``; each item lies in exactly one body.
+    ``<run_tag>/<op>/<number>``; each item lies in exactly one body.  Pass
+    ``stable_input`` when the items come straight from written tables.
     """
     if "run_tag" not in items.columns:
         items = items.withColumn("run_tag", F.lit(run_tag))
     elif run_tag is not None:
         items = items.withColumn("run_tag", F.coalesce(F.col("run_tag"), F.lit(run_tag)))
     keyed = items.select("run_tag", "op", "item", F.concat_ws("/", "run_tag", "op").alias("_kind"))
-    numbered = number_rows(keyed, group="_kind", name="_pos")
+    numbered = number_rows(keyed, group="_kind", name="_pos", stable_input=stable_input)
     batched = numbered.withColumn("_batch", F.floor(F.col("_pos") / F.lit(size)).cast("long"))
     grouped = batched.groupBy("run_tag", "op", "_kind", "_batch").agg(
         F.count(F.lit(1)).alias("n_rows"), F.collect_list("item").alias("_items"))

@@ -29,18 +29,23 @@ _PID = "_pid"
 
 
 def number_rows(df: DataFrame, group: str | None = None, order: list[str] | None = None,
-                name: str = "position") -> DataFrame:
+                name: str = "position", stable_input: bool = False) -> DataFrame:
     """``df`` with a 0-based ``name`` column, dense within ``group`` (or the whole frame).
 
     Meant for few groups (batching buckets, request kinds): the offsets table
-    has at most one row per (partition, group).
+    has at most one row per (partition, group).  ``stable_input`` says that
+    ``df`` is read from written files through narrow steps only, so its
+    partitions come out the same on every evaluation and the checkpoint can
+    be skipped (not with ``order``, which shuffles).
     """
-    checkpoint_root(df.sparkSession)
     staged = df.withColumn("_group", F.col(group) if group else F.lit(0))
     if order:
         staged = staged.repartitionByRange("_group", *order)
     # Sorting inside each partition makes every group's rows contiguous there.
-    staged = staged.sortWithinPartitions("_group", *(order or [])).checkpoint(eager=True)
+    staged = staged.sortWithinPartitions("_group", *(order or []))
+    if order or not stable_input:
+        checkpoint_root(df.sparkSession)
+        staged = staged.checkpoint(eager=True)
     indexed = (staged.withColumn(_PID, F.spark_partition_id())
                .withColumn("_mid", F.monotonically_increasing_id()))
     stats = indexed.groupBy(_PID, "_group").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))

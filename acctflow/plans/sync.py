@@ -128,7 +128,7 @@ def backfill_load(spark: SparkSession, facts: FactTables, crm: CrmTables, out_di
     fresh = links_ops.link_accounts(run.created, crm.companies, crm.contacts)
     write_table(links_ops.new_links(fresh, crm.links).select(*links_ops.LINK_COLUMNS), f"{out_dir}/links")
     items = batching.sync_items(run.created, None, run.links)
-    write_table(batching.outbox(items, run_tag).drop("run_tag"), f"{out_dir}/outbox")
+    write_table(batching.outbox(items, run_tag, stable_input=True).drop("run_tag"), f"{out_dir}/outbox")
     return run
 
 
@@ -216,7 +216,8 @@ def stage_days(spark: SparkSession, facts: FactTables, crm: CrmTables, days: lis
         merge.new_account_id(KEY).alias("account_id"), *PROPERTY_COLUMNS, tag)
     updates = accepted.where(F.col("op") == merge.UPDATE).select(*PROPERTY_COLUMNS, tag)
     items = batching.sync_items(creates, updates, links_written.select(*links_ops.LINK_COLUMNS, tag))
-    _write_days(batching.outbox(items).withColumn("run_date", F.to_date("run_tag")).drop("run_tag"),
+    _write_days(batching.outbox(items, stable_input=True).withColumn("run_date", F.to_date("run_tag"))
+                .drop("run_tag"),
                 f"{state_dir}/outbox")
     return staged
 
