@@ -44,8 +44,8 @@ def _send_partition(sender: Sender, run_date: dt.date, max_attempts: int, backof
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
-            for op, batch_id, body in zip(pdf["op"], pdf["batch_id"], pdf["body"]):
-                for attempt in range(1, max_attempts + 1):
+            for op, batch_id, body, done in zip(pdf["op"], pdf["batch_id"], pdf["body"], pdf["prior_attempts"]):
+                for attempt in range(int(done) + 1, int(done) + max_attempts + 1):
                     sent_at = pd.Timestamp.now(tz="UTC")
                     try:
                         status, reply = sender(op, batch_id, body)
@@ -67,10 +67,25 @@ def deliver(outbox: DataFrame, sender: Sender = dry_run_sender, run_date: dt.dat
     run_date = run_date or dt.datetime.now(dt.timezone.utc).date()
     # Ship this module's code with the task, so workers need not have the package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    spread = outbox.select("op", "batch_id", "body").repartition(parallelism, "batch_id")
+    if "prior_attempts" not in outbox.columns:
+        outbox = outbox.withColumn("prior_attempts", F.lit(0))
+    spread = outbox.select("op", "batch_id", "body", "prior_attempts").repartition(parallelism, "batch_id")
     return spread.mapInPandas(_send_partition(sender, run_date, max_attempts, backoff_s), RESPONSES)
 
 
+def resend_failed(outbox: DataFrame, responses: DataFrame, sender: Sender = dry_run_sender,
+                  run_date: dt.date | None = None, parallelism: int = 8, max_attempts: int = 3,
+                  backoff_s: float = 0.5) -> DataFrame:
+    """Send again only the outbox batches whose latest logged attempt failed.
+
+    Attempt numbers continue from the last logged attempt of each batch, so
+    the new reply rows append to the same log without clashing.  Batches
+    that already succeeded, even after earlier failures, are not sent.
+    """
+    failed = batches_to_retry(responses).select("batch_id", F.col("attempts").alias("prior_attempts"))
+    return deliver(outbox.join(failed, "batch_id"), sender, run_date, parallelism, max_attempts, backoff_s)
+
+
 def _attempts(responses: DataFrame) -> DataFrame:
     # Rows equal in (batch_id, attempt) are copies of one logged attempt.
     return responses.dropDuplicates(["batch_id", "attempt"])

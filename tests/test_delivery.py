@@ -38,3 +38,23 @@ def test_dry_run_sender_rejects_malformed_bodies(spark):
     assert sorted((r.batch_id, r.ok, r.status_code) for r in replies) == [("b/1", True, 200), ("b/2", False, 400)]
     retry = delivery.batches_to_retry(spark.createDataFrame(replies)).collect()
     assert [r.batch_id for r in retry] == ["b/2"]
+
+
+class DownSender:
+    """Made-up CRM stand-in that is unavailable: every request fails with 503."""
+
+    def __call__(self, op, batch_id, body):
+        return 503, "<html>Service Unavailable</html>"
+
+
+def test_resend_only_failed_batches_continuing_attempts(spark):
+    items = spark.range(150).selectExpr("'create' AS op", "to_json(named_struct('n', id)) AS item")
+    bodies = batching.outbox(items, "2024-03-10").drop("run_tag").cache()
+    first = delivery.deliver(bodies, DownSender(), max_attempts=2, backoff_s=0.0).cache()
+    assert first.count() == 4 and first.where("ok").count() == 0
+    again = delivery.resend_failed(bodies, first, FlakySender(), backoff_s=0.0).cache()
+    assert sorted((r.batch_id, r.attempt, r.ok) for r in again.collect()) == sorted(
+        (b.batch_id, a, a == 4) for b in bodies.collect() for a in (3, 4))
+    log = first.unionByName(again)
+    assert delivery.batches_to_retry(log).count() == 0
+    assert delivery.resend_failed(bodies, log, DownSender()).count() == 0
