@@ -40,3 +40,23 @@ def test_daily_filters_reach_every_fact_scan(spark, sf001):
 def test_scans_read_only_needed_columns(spark, sf001):
     text = plan_text(jobs.last_login_by_tenant(spark, sf001))
     assert "ReadSchema: struct<tenant_id:string,day_date:date>" in text
+
+
+def test_sync_stages_stay_distributed(spark, sf001):
+    from acctflow.operators import merge, validate
+    from acctflow.operators.snapshot import history_snapshot
+    from acctflow.plans import sync
+    from acctflow.sources.tables import CrmTables, FactTables
+
+    f, crm = FactTables.load(spark, sf001), CrmTables.load(spark, sf001)
+    days = [jobs.RANGE_FIRST, jobs.RANGE_LAST]
+    routed = sync.route_days(f, crm.accounts, sync._days(*days))
+    stages = {
+        "route_days": routed,
+        "accounts_by_day": sync.accounts_by_day(crm.accounts, validate.accepted(routed), sync._days(*days)),
+        "merge_accounts": merge.merge_accounts(crm.accounts, validate.conform(history_snapshot(f))),
+    }
+    for name, df in stages.items():
+        text = plan_text(df)
+        found = [x for x in FORBIDDEN if x in text]
+        assert not found, f"{name}: {found}"
