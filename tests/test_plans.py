@@ -60,3 +60,10 @@ def test_sync_stages_stay_distributed(spark, sf001):
         text = plan_text(df)
         found = [x for x in FORBIDDEN if x in text]
         assert not found, f"{name}: {found}"
+
+
+def test_capped_lookup_limits_before_the_shuffle(spark, sf001):
+    lines = [ln.strip() for ln in plan_text(jobs.lookup_limit(spark, sf001)).split("\n")]
+    tree = [ln for ln in lines if "WindowGroupLimit" in ln or ln.startswith("+- Exchange")]
+    first_limit = next(i for i, ln in enumerate(tree) if "WindowGroupLimit" in ln)
+    assert any("WindowGroupLimit" in ln for ln in tree[first_limit + 2:]), tree

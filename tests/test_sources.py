@@ -22,3 +22,26 @@ def test_quality_report_counts(spark, sf0001):
     assert set(rows) == {"facts_pql", "facts_activity", "facts_subscription_monthly", "facts_quotas"}
     assert rows["facts_pql"].n_rows == read_table(spark, sf0001, "facts_pql").count()
     assert rows["facts_activity"].grain_conflicts is None
+
+
+def test_day_partitioned_facts_prune_folders(spark, sf001, work_dir):
+    import contextlib
+    import io
+
+    from acctflow.operators.snapshot import daily_snapshot
+    from acctflow.sources.tables import FactTables
+
+    by_day = {"facts_pql": "date_id", "facts_activity": "day_date", "facts_quotas": "date"}
+    for name in ("facts_pql", "facts_activity", "facts_quotas", "facts_subscription_monthly",
+                 "manual_public_email_domains"):
+        df = read_table(spark, sf001, name)
+        writer = df.write.partitionBy(by_day[name]) if name in by_day else df.write
+        writer.parquet(f"{work_dir}/{name}.parquet")
+    flat, parted = FactTables.load(spark, sf001), FactTables.load(spark, work_dir)
+    got = daily_snapshot(parted, jobs.RUN_DATE)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, daily_snapshot(flat, jobs.RUN_DATE).collect()))
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        got.explain("formatted")
+    assert buf.getvalue().count("PartitionFilters: [isnotnull(date_id") + buf.getvalue().count(
+        "PartitionFilters: [isnotnull(day_date") + buf.getvalue().count("PartitionFilters: [isnotnull(date)") >= 3
