@@ -177,6 +177,8 @@ def catch_up_plan(facts: FactTables, accounts: DataFrame, first_run: dt.date | s
                   last_run: dt.date | str) -> DataFrame:
     """Per run date of a catch-up: snapshot rows, rejected, created, updated and accounts after the day."""
     days = _days(as_date(first_run), as_date(last_run))
+    if not days:
+        raise ValueError("the range is empty: first_run is after last_run")
     routed = route_days(facts, accounts, days)
     ok = F.size(validate.VIOLATION) == 0
     per_day = routed.groupBy("run_date").agg(
