@@ -137,11 +137,17 @@ def account_drift(accounts: DataFrame, conformed_history: DataFrame) -> DataFram
                       (F.col(c).isNull() & F.col(f"_new_{c}").isNotNull()).alias("stored_null"))
              for c in VALUE_COLUMNS]
     rows = pairs.select(F.explode(F.array(*items)).alias("_p"))
-    return rows.groupBy(F.col("_p.property").alias("property")).agg(
+    counts = rows.groupBy(F.col("_p.property").alias("property")).agg(
         F.count(F.lit(1)).alias("compared"),
         F.count(F.when(F.col("_p.differs"), F.lit(1))).alias("differing"),
         F.count(F.when(F.col("_p.stored_null"), F.lit(1))).alias("stored_null"),
     )
+    # Every property gets a row, with zeros when no account pairs with the snapshot.
+    names = accounts.sparkSession.range(1).select(
+        F.explode(F.array(*[F.lit(c) for c in VALUE_COLUMNS])).alias("property"))
+    return names.join(counts, "property", "left").select(
+        "property", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                      for c in ("compared", "differing", "stored_null")])
 
 
 def accounts_without_usage(accounts: DataFrame, pql: DataFrame, public_domains: DataFrame) -> DataFrame:

@@ -14,6 +14,12 @@ pairs AS (
     ('user_groups_count', CAST(a.user_groups_count AS VARCHAR), CAST(c.user_groups_count AS VARCHAR))
   ) p(property, stored, fresh)
 )
-SELECT property, count(*) AS compared, count(*) FILTER (WHERE stored IS DISTINCT FROM fresh) AS differing,
-       count(*) FILTER (WHERE stored IS NULL AND fresh IS NOT NULL) AS stored_null
-FROM pairs GROUP BY property
+SELECT n.property, coalesce(c.compared, 0) AS compared, coalesce(c.differing, 0) AS differing,
+       coalesce(c.stored_null, 0) AS stored_null
+FROM (VALUES ('last_logged_in'), ('total_apps'), ('total_users'), ('active_users'), ('current_mrr'),
+             ('current_plan'), ('subscription_status'), ('billing_cycle'), ('sso_configured'),
+             ('user_groups_count')) n(property)
+LEFT JOIN (
+  SELECT property, count(*) AS compared, count(*) FILTER (WHERE stored IS DISTINCT FROM fresh) AS differing,
+         count(*) FILTER (WHERE stored IS NULL AND fresh IS NOT NULL) AS stored_null
+  FROM pairs GROUP BY property) c ON c.property = n.property
