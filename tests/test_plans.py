@@ -67,3 +67,24 @@ def test_capped_lookup_limits_before_the_shuffle(spark, sf001):
     tree = [ln for ln in lines if "WindowGroupLimit" in ln or ln.startswith("+- Exchange")]
     first_limit = next(i for i, ln in enumerate(tree) if "WindowGroupLimit" in ln)
     assert any("WindowGroupLimit" in ln for ln in tree[first_limit + 2:]), tree
+
+
+def test_day_grain_joins_reuse_one_partitioning(spark, sf001):
+    from acctflow.operators.snapshot import tenant_days
+    from acctflow.sources.tables import FactTables
+
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = {k: spark.conf.get(k, None) for k in keys}
+    for k in keys:
+        spark.conf.set(k, "-1")
+    try:
+        text = plan_text(tenant_days(FactTables.load(spark, sf001)))
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    shuffles = [ln for ln in text.split("\n") if ln.strip().startswith("+- Exchange")]
+    assert text.count("SortMergeJoin LeftOuter") == 2
+    assert len(shuffles) == 3, shuffles
