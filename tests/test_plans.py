@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -85,6 +86,6 @@ def test_day_grain_joins_reuse_one_partitioning(spark, sf001):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
-    shuffles = [ln for ln in text.split("\n") if ln.strip().startswith("+- Exchange")]
+    shuffles = re.findall(r"\+- Exchange \(\d+\)", text)
     assert text.count("SortMergeJoin LeftOuter") == 2
     assert len(shuffles) == 3, shuffles
