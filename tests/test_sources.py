@@ -45,3 +45,22 @@ def test_day_partitioned_facts_prune_folders(spark, sf001, work_dir):
         got.explain("formatted")
     assert buf.getvalue().count("PartitionFilters: [isnotnull(date_id") + buf.getvalue().count(
         "PartitionFilters: [isnotnull(day_date") + buf.getvalue().count("PartitionFilters: [isnotnull(date)") >= 3
+
+
+def test_day_rewrites_replace_only_their_own_days(spark, work_dir):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from acctflow.sources.sinks import persist
+
+    def days(values, tag):
+        return spark.createDataFrame([(dt.date(2024, 3, d), tag) for d in values], "run_date date, v string")
+
+    path = f"{work_dir}/by_day"
+    persist(days([1, 2, 3], "first"), path, ["run_date"], dynamic=True)
+    again = persist(days([3], "retry"), path, ["run_date"], dynamic=True)
+    got = sorted((r.run_date.day, r.v) for r in again.orderBy("run_date").collect())
+    assert got == [(1, "first"), (2, "first"), (3, "retry")]
+    empty = persist(days([], "none").where(F.lit(False)), f"{work_dir}/empty")
+    assert empty.count() == 0 and empty.columns == ["run_date", "v"]
