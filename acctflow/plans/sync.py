@@ -187,10 +187,13 @@ def catch_up_plan(facts: FactTables, accounts: DataFrame, first_run: dt.date | s
         F.count(F.when(ok & (F.col("op") == merge.CREATE), F.lit(1))).alias("created"),
         F.count(F.when(ok & (F.col("op") == merge.UPDATE), F.lit(1))).alias("updated"))
     stored = accounts.agg(F.count(F.lit(1))).scalar()
-    # One row per run date, so a running total over all of them is tiny.
-    so_far = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, 0)
-    return per_day.select("run_date", "snapshot_rows", "rejected", "created", "updated",
-                          (stored + F.sum("created").over(so_far)).alias("accounts_after"))
+    # Each created account counts toward every day from its creation on.
+    alive = (routed.where(ok & (F.col("op") == merge.CREATE))
+             .select(F.explode(F.sequence(F.col("run_date"), F.lit(days[-1]))).alias("run_date"))
+             .groupBy("run_date").agg(F.count(F.lit(1)).alias("_created_so_far")))
+    return per_day.join(alive, "run_date", "left").select(
+        "run_date", "snapshot_rows", "rejected", "created", "updated",
+        (stored + F.coalesce(F.col("_created_so_far"), F.lit(0))).alias("accounts_after"))
 
 
 def stage_days(spark: SparkSession, facts: FactTables, crm: CrmTables, days: list[dt.date],
