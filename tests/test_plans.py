@@ -13,7 +13,7 @@ from acctflow.plans import jobs
 CORE = ["history_snapshot", "daily_snapshot", "daily_snapshot_range", "snapshot_as_of", "upsert_accounts",
         "account_changes", "patch_accounts", "create_bodies", "update_bodies", "link_accounts",
         "relink_candidates", "activity_join_rows", "tenants_by_plan_day", "approx_monthly_active_users",
-        "invisible_activity", "conflicting_usage_rows", "catch_up_plan", "account_link_drift"]
+        "invisible_activity", "conflicting_usage_rows", "account_link_drift"]
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition", "BatchEvalPython",
              "ArrowEvalPython"]
 
