@@ -40,12 +40,17 @@ def dry_run_sender(op: str, batch_id: str, body: str) -> tuple:
     return 200, json.dumps({"status": "COMPLETE", "op": op, "batch_id": batch_id, "results": n})
 
 
-def _send_partition(sender: Sender, run_date: dt.date, max_attempts: int, backoff_s: float):
+def _send_partition(sender: Sender, run_date: dt.date, max_attempts: int, backoff_s: float,
+                    min_interval_s: float = 0.0):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last_sent = None
         for pdf in batches:
             out = []
             for op, batch_id, body, done in zip(pdf["op"], pdf["batch_id"], pdf["body"], pdf["prior_attempts"]):
                 for attempt in range(int(done) + 1, int(done) + max_attempts + 1):
+                    if last_sent is not None and min_interval_s > 0:
+                        time.sleep(max(0.0, min_interval_s - (time.monotonic() - last_sent)))
+                    last_sent = time.monotonic()
                     sent_at = pd.Timestamp.now(tz="UTC")
                     try:
                         status, reply = sender(op, batch_id, body)
@@ -62,15 +67,21 @@ def _send_partition(sender: Sender, run_date: dt.date, max_attempts: int, backof
 
 
 def deliver(outbox: DataFrame, sender: Sender = dry_run_sender, run_date: dt.date | None = None,
-            parallelism: int = 8, max_attempts: int = 3, backoff_s: float = 0.5) -> DataFrame:
-    """Send every outbox body and return the ``responses`` log rows of all attempts."""
+            parallelism: int = 8, max_attempts: int = 3, backoff_s: float = 0.5,
+            min_interval_s: float = 0.0) -> DataFrame:
+    """Send every outbox body and return the ``responses`` log rows of all attempts.
+
+    ``parallelism`` tasks send at once; each waits ``min_interval_s`` between
+    its requests, so the rate stays under ``parallelism / min_interval_s``
+    requests per second, whatever the number of executors.
+    """
     run_date = run_date or dt.datetime.now(dt.timezone.utc).date()
     # Ship this module's code with the task, so workers need not have the package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     if "prior_attempts" not in outbox.columns:
         outbox = outbox.withColumn("prior_attempts", F.lit(0))
     spread = outbox.select("op", "batch_id", "body", "prior_attempts").repartition(parallelism, "batch_id")
-    return spread.mapInPandas(_send_partition(sender, run_date, max_attempts, backoff_s), RESPONSES)
+    return spread.mapInPandas(_send_partition(sender, run_date, max_attempts, backoff_s, min_interval_s), RESPONSES)
 
 
 def resend_failed(outbox: DataFrame, responses: DataFrame, sender: Sender = dry_run_sender,

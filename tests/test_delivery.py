@@ -58,3 +58,12 @@ def test_resend_only_failed_batches_continuing_attempts(spark):
     log = first.unionByName(again)
     assert delivery.batches_to_retry(log).count() == 0
     assert delivery.resend_failed(bodies, log, DownSender()).count() == 0
+
+
+def test_min_interval_spaces_requests_within_a_task(spark):
+    items = spark.range(300).selectExpr("'update' AS op", "to_json(named_struct('n', id)) AS item")
+    bodies = batching.outbox(items, "2024-03-10").drop("run_tag")
+    replies = delivery.deliver(bodies, parallelism=1, min_interval_s=0.2).orderBy("sent_at").collect()
+    assert len(replies) == 3
+    gaps = [(b.sent_at - a.sent_at).total_seconds() for a, b in zip(replies, replies[1:])]
+    assert all(g >= 0.19 for g in gaps), gaps
