@@ -86,7 +86,7 @@ def deliver(outbox: DataFrame, sender: Sender = dry_run_sender, run_date: dt.dat
 
 def resend_failed(outbox: DataFrame, responses: DataFrame, sender: Sender = dry_run_sender,
                   run_date: dt.date | None = None, parallelism: int = 8, max_attempts: int = 3,
-                  backoff_s: float = 0.5) -> DataFrame:
+                  backoff_s: float = 0.5, min_interval_s: float = 0.0) -> DataFrame:
     """Send again only the outbox batches whose latest logged attempt failed.
 
     Attempt numbers continue from the last logged attempt of each batch, so
@@ -94,7 +94,8 @@ def resend_failed(outbox: DataFrame, responses: DataFrame, sender: Sender = dry_
     that already succeeded, even after earlier failures, are not sent.
     """
     failed = batches_to_retry(responses).select("batch_id", F.col("attempts").alias("prior_attempts"))
-    return deliver(outbox.join(failed, "batch_id"), sender, run_date, parallelism, max_attempts, backoff_s)
+    return deliver(outbox.join(failed, "batch_id"), sender, run_date, parallelism, max_attempts, backoff_s,
+                   min_interval_s)
 
 
 def _attempts(responses: DataFrame) -> DataFrame:
