@@ -9,7 +9,6 @@ machine-local temporary folder, because there the driver is the only machine.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -52,34 +51,29 @@ def build_session(master: str | None = None, app_name: str = "acctflow", conf: d
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` from the session.  If it is unset and the
-    master is local, a new temporary folder is set as the checkpoint dir; on a
-    cluster an unset value is an error, since a machine-local folder would not
-    survive the loss of an executor.
+    Reads ``spark.checkpoint.dir`` from the session, or the folder set on its
+    context.  If neither is set and the master is local, a new temporary folder
+    becomes the checkpoint folder.  On a cluster an unset value is an error, and
+    so is a folder on a machine's own disk: other machines could not read it,
+    and its files would go with an executor.
     """
     sc = spark.sparkContext
+    local = (sc.master or "").startswith("local")
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if root:
-        if sc.getCheckpointDir() is None:
-            # Set as a runtime conf only: DataFrame.checkpoint() needs it on the context too.
-            sc.setCheckpointDir(root)
-        return root.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(HDFS, S3, ...) so that jobs can write their intermediate tables"
-        )
-    root = tempfile.mkdtemp(prefix="acctflow-")
-    spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    if not root:
+        if not local:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at shared storage "
+                "(HDFS, S3, ...) so that jobs can write their intermediate tables"
+            )
+        root = tempfile.mkdtemp(prefix="acctflow-")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
+    if not local and sc.getCheckpointDir().startswith("file:"):
+        raise RuntimeError(f"spark.checkpoint.dir is {root}, a machine's own disk; point it at shared storage")
+    return root.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, job: str) -> str:
-    """A new, empty folder for one run of ``job`` below :func:`checkpoint_root`."""
-    root = checkpoint_root(spark)
-    path = f"{root}/acctflow/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """The path of a new folder for one run of ``job`` below :func:`checkpoint_root`; Spark's writers create it."""
+    return f"{checkpoint_root(spark)}/acctflow/{job}/{uuid.uuid4().hex}"
