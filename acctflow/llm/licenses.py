@@ -60,7 +60,7 @@ RULES = [
     (("bsd-grant", "bsd-source", "bsd-binary", "bsd-names"), "BSD-3-Clause"),
     (("bsd-grant", "bsd-source", "bsd-binary"), "BSD-2-Clause"),
 ]
-_END = re.compile(r"[.!?:;](?=\s|$)|\n")
+_END = re.compile(r"[.!?](?=\s|$)|\n")
 _WORDS = re.compile(r"[^\W_]+")
 
 

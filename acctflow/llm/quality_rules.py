@@ -14,6 +14,7 @@ mostly of repeated passages, is never kept.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -27,14 +28,17 @@ WINDOW = 8
 _BLANKS = b" \t\n\r\x0b\x0c"
 _SYMBOLS = b"#*$%&|<>"
 _CAPITALS = bytes(range(65, 91))
-_MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_shouts"]
+_MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_shouts", "n_echoes"]
 
 BAD, ABSTAIN, GOOD = 0, 1, 2
+# A rule's bad votes are precise: they hit at most this share of good texts.
+FALSE_ALARMS = 0.002
 # (name, measure, good up to, bad above): measures are shares per word, line or character; between the two a rule abstains.
 RULES = [
     ("symbols", "n_symbols / n_words", 0.05, 0.2),
     ("capitals", "n_capitals / word_chars", 0.15, 0.4),
     ("shouting", "n_shouts / n_words", 0.05, 0.3),
+    ("echoes", "n_echoes / n_words", 0.05, 0.3),
     ("repeats", "n_repeat_words / n_words", 0.1, 0.3),
     ("same lines", "n_dup_lines / n_lines", 0.1, 0.3),
     ("long words", "word_chars / n_words", 10.0, 15.0),
@@ -71,7 +75,7 @@ def measure(text: str | None) -> tuple[int, ...]:
     lines = [x for x in data.split(b"\n") if x.strip()]
     count = lambda chars: len(data) - len(data.translate(None, chars))
     return (len(words), len(text) - count(_BLANKS), count(_SYMBOLS), len(lines) - len(set(lines)), repeated_words(words),
-            len(lines), count(_CAPITALS), data.count(b"!"))
+            len(lines), count(_CAPITALS), data.count(b"!"), sum(map(eq, words, words[1:])))
 
 
 @F.arrow_udf(T.StructType([T.StructField(m, T.LongType()) for m in _MEASURES]))
@@ -106,19 +110,19 @@ def fit_votes(votes: np.ndarray, counts: np.ndarray, turns: int = 50) -> VoteMod
     """Expectation-maximisation over distinct rows of ``votes`` (row, rule) seen ``counts`` times.
 
     Starts from the belief that a text with a bad vote is bad.  An abstention
-    says nothing.  A prior in proportion to the number of texts holds the two
-    groups to their meaning: bad votes on good texts stay rare.  It also gives an
-    answer for an empty table.
+    says nothing.  Holding bad votes on good texts below ``FALSE_ALARMS`` keeps
+    the two groups to their meaning; without it a frequent kind of bad text can
+    drift into the good ones.  Pseudo-counts give an answer for an empty table.
     """
-    total = counts.sum()
     good = np.where((votes == BAD).any(1), 0.05, 0.98)
     for _ in range(turns):
-        share = float(((good * counts).sum() + 9) / (total + 10))
+        share = float(((good * counts).sum() + 9) / (counts.sum() + 10))
         says_good = np.zeros((2, len(RULES)))
-        for k, (weight, belief, firm) in enumerate((((1 - good) * counts, 0.7, 2), (good * counts, 0.999, 2 + 0.5 * total))):
+        for k, weight in enumerate(((1 - good) * counts, good * counts)):
             voted = ((votes != ABSTAIN) * weight[:, None]).sum(0)
-            says_good[k] = (((votes == GOOD) * weight[:, None]).sum(0) + firm * belief) / (voted + firm)
-        model = VoteModel(share, np.clip(says_good, 1e-6, 1 - 1e-6))
+            says_good[k] = (((votes == GOOD) * weight[:, None]).sum(0) + 1.5) / (voted + 2)
+        says_good[1] = np.clip(says_good[1], 1 - FALSE_ALARMS, 1 - 1e-6)
+        model = VoteModel(share, says_good)
         odds = np.log(share / (1 - share)) + np.take_along_axis(model.weights()[None], votes[:, :, None], 2).sum((1, 2))
         good = 1 / (1 + np.exp(-odds))
     return model

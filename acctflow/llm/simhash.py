@@ -111,8 +111,7 @@ def near_links(prints: DataFrame, max_bits: int, tile: int = TILE) -> DataFrame:
     cuts = [64 * k // blocks for k in range(blocks + 1)]
     block = F.array(*[F.shiftrightunsigned("fp", a).bitwiseAND((1 << (b - a)) - 1) for a, b in zip(cuts, cuts[1:])])
     keyed = prints.select("fp", F.posexplode(block).alias("block", "value"))
-    sizes = keyed.groupBy("block", "value").count().where("count > 1")
-    crowded = sizes.where(F.col("count") > tile).select(
+    crowded = keyed.groupBy("block", "value").count().where(F.col("count") > tile).select(
         "block", "value", F.ceil(F.col("count") / tile).cast("int").alias("tiles"))
     dealt = keyed.join(crowded, ["block", "value"], "left").withColumn("tiles", F.coalesce("tiles", F.lit(1)))
     own = F.pmod(F.xxhash64("fp", "block"), F.col("tiles")).cast("int")
@@ -151,7 +150,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4,
     """
     prints = stored(fingerprints(docs, shingle, id_col, text_col), "simhash_fingerprints")
     texts = prints.groupBy("fp").agg(F.min("id").alias("first"))
-    roots = connected_components(near_links(texts.select("fp"), max_bits)).withColumnRenamed("node", "fp")
+    links = stored(near_links(texts.select("fp"), max_bits), "simhash_links")
+    roots = connected_components(links).withColumnRenamed("node", "fp")
     texts = texts.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
     groups = texts.join(texts.groupBy("root").agg(F.min("first").alias("component_id")), "root")
     return prints.join(groups.select("fp", "component_id"), "fp").select(
