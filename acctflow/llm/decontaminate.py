@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acctflow.llm.tables import free_name, stored
+from acctflow.llm.tables import free_name, small_text_batches, stored
 
 WINDOW = 5
 # Bits of the table of benchmark windows, as a power of two.
@@ -107,7 +107,7 @@ def windows(texts: DataFrame, key: str, text: str, known: np.ndarray | None = No
             [dict(zip(fields, r)) for r in rows],
             pa.struct([("words", pa.int32()), ("position", pa.int32()), ("window", pa.int64()), ("slots", pa.list_(pa.string()))])))
 
-    return texts.select(F.col(key).alias("key"), run(F.col(text)).alias("found")).select("key", F.inline("found"))
+    return small_text_batches(texts).select(F.col(key).alias("key"), run(F.col(text)).alias("found")).select("key", F.inline("found"))
 
 
 def _bit_table(items: DataFrame) -> np.ndarray:

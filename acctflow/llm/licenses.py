@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from acctflow.llm.tables import small_text_batches
+
 # Names under which a notice may mention a licence, after normalisation.
 NAMES = {
     "Apache-2.0": ["apache license version 2 0", "apache license 2 0", "apache 2 0 license"],
@@ -139,4 +141,4 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     Texts that are null, empty or without a known sentence give no row; repeated rows give repeated results.
     """
-    return docs.select(F.col(id_col), _licences(F.col(text_col)).alias("found")).select(id_col, F.inline("found"))
+    return small_text_batches(docs).select(F.col(id_col), _licences(F.col(text_col)).alias("found")).select(id_col, F.inline("found"))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acctflow.llm.tables import stored
+from acctflow.llm.tables import small_text_batches, stored
 
 # Pieces in a group, on average.
 GROUP = 4096
@@ -75,24 +75,24 @@ def pieces(docs: DataFrame, vocabulary: str, length: int, end_id: int, keep_ids:
     def run(texts: pa.Array) -> pa.Array:
         if not words:
             words.append(WordIds(vocabulary))
-        rows, ids, counts = [], [], [0]
+        rows, ids, counts = [], bytearray(), [0]
         end = np.array([end_id], "<u4").tobytes()
         for text in texts:
             data = b"".join(map(words[0].__getitem__, (text.as_py() or "").encode("utf-8", "replace").split())) + end
             for at in range(0, len(data), 4 * length):
                 part = data[at:at + 4 * length]
                 rows.append((at // 4, len(part) // 4, crc32(part), len(data) // 4))
-                if keep_ids:
-                    ids.append(part)
+            if keep_ids:
+                ids += data
             counts.append(len(rows))
         rows = np.array(rows, np.int64).reshape(-1, 4)
         columns = [pa.array(rows[:, k]) for k in range(4)]
         if keep_ids:
-            flat = pa.array(np.frombuffer(b"".join(ids), "<i4"))
+            flat = pa.array(np.frombuffer(ids, "<i4"))
             columns.append(pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(rows[:, 1])), pa.int32()), flat))
         return pa.ListArray.from_arrays(pa.array(counts, pa.int32()), pa.StructArray.from_arrays(columns, names=names))
 
-    cut = docs.select(F.col(id_col).alias("id"), F.rand(11).alias("lot"), run(F.col(text_col)).alias("pieces"))
+    cut = small_text_batches(docs).select(F.col(id_col).alias("id"), F.rand(11).alias("lot"), run(F.col(text_col)).alias("pieces"))
     return cut.select("id", "lot", F.inline("pieces"))
 
 

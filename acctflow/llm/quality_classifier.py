@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from acctflow.llm.tables import small_text_batches
+
 BUCKETS = 1 << 18
 SIZES = (3, 4)
 # The bucket of a word said twice in a row, and how many buckets it counts for.
@@ -137,4 +139,4 @@ def score(docs: DataFrame, model: Embedder, text_col: str = "text", name: str =
         odds = np.array([z.real / z.imag if z else 0.0 for z in total]) + bias
         return pa.array(1 / (1 + np.exp(-odds)), pa.float64())
 
-    return docs.withColumn(name, run(F.col(text_col)))
+    return small_text_batches(docs).withColumn(name, run(F.col(text_col)))

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from acctflow.llm.tables import free_name
+from acctflow.llm.tables import free_name, small_text_batches
 
 WINDOW = 8
 _BLANKS = b" \t\n\r\x0b\x0c"
@@ -147,7 +147,7 @@ def judge(docs: DataFrame, text_col: str = "text", min_words: int = 20, max_repe
     column's name gets underscores before it if ``docs`` has it already.
     """
     name, votes = free_name(docs, "quality"), free_name(docs, "votes")
-    measured = docs.withColumn(name, _measures(F.col(text_col)))
+    measured = small_text_batches(docs).withColumn(name, _measures(F.col(text_col)))
     n, repeats = F.col(f"{name}.n_words"), F.col(f"{name}.n_repeat_words")
     failed = (n < min_words) | (100 * repeats > max_repeat * n)
     # Texts that fail anyway would teach the rules only what the limits know.

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from acctflow.session import new_work_dir
 from acctflow.sources.sinks import persist
 
+TEXT_BATCH = 8 << 20
+
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The parquet table ``name`` of the folder ``root``."""
@@ -24,3 +26,14 @@ def free_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name = f"_{name}"
     return name
+
+
+def small_text_batches(df: DataFrame) -> DataFrame:
+    """``df``, with its session set to hand Python at most ``TEXT_BATCH`` bytes of rows at once.
+
+    Spark's own limit of 64 MB is held several times over, by each running task
+    on both sides of the transfer, which long texts make an executor's largest
+    use of memory.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(TEXT_BATCH))
+    return df
