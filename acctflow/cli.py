@@ -7,12 +7,14 @@ Run any job by name, for example from a scheduler::
         --out-dir s3://bucket/sync --output s3://bucket/reports/accounts-2024-03-10
 
 ``--output`` writes the job's result as parquet; without it the row count is
-printed.  Options a job does not take are ignored.
+printed.  An option that the job does not take is an error.  A job
+with a run date runs for today's (UTC) unless ``--run-date`` names another.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
@@ -47,8 +49,11 @@ def main(argv: list[str] | None = None, spark=None) -> int:
     args = parser.parse_args(argv)
     job = known[args.job]
     accepted = inspect.signature(job).parameters
-    kwargs = {k: v for k, v in vars(args).items()
-              if k in accepted and k not in ("spark", "root") and v is not None}
+    kwargs = {k: v for k, v in vars(args).items() if k not in ("job", "root", "output") and v is not None}
+    if unknown := sorted(k for k in kwargs if k not in accepted):
+        parser.error(f"{args.job} does not take --{unknown[0].replace('_', '-')}")
+    if "run_date" in accepted:
+        kwargs.setdefault("run_date", dt.datetime.now(dt.timezone.utc).date())
     spark = spark or build_session(app_name=f"acctflow-{args.job}")
     result = job(spark, args.root, **kwargs)
     if args.output:

@@ -21,11 +21,12 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from acctflow.session import new_work_dir
 from acctflow.sources.schemas import RESPONSES
+from acctflow.sources.sinks import persist
 
 Sender = Callable[[str, str, str], tuple]
 RETRY_STATUSES = (429, 500, 502, 503, 504)
@@ -66,10 +67,13 @@ def _send_partition(sender: Sender, run_date: dt.date, max_attempts: int, backof
     return run
 
 
-def deliver(outbox: DataFrame, sender: Sender = dry_run_sender, run_date: dt.date | None = None,
+def deliver(outbox: DataFrame, sender: Sender, run_date: dt.date | None = None,
             parallelism: int = 8, max_attempts: int = 3, backoff_s: float = 0.5,
-            min_interval_s: float = 0.0) -> DataFrame:
-    """Send every outbox body and return the ``responses`` log rows of all attempts.
+            min_interval_s: float = 0.0, log_dir: str | None = None) -> DataFrame:
+    """Send every outbox body now and return the ``responses`` log rows of all attempts.
+
+    The log is written to ``log_dir``, by default a new work folder, and the
+    written table is returned, so that reading it again sends nothing.
 
     ``parallelism`` tasks send at once; each waits ``min_interval_s`` between
     its requests, so the rate stays under ``parallelism / min_interval_s``
@@ -81,10 +85,11 @@ def deliver(outbox: DataFrame, sender: Sender = dry_run_sender, run_date: dt.dat
     if "prior_attempts" not in outbox.columns:
         outbox = outbox.withColumn("prior_attempts", F.lit(0))
     spread = outbox.select("op", "batch_id", "body", "prior_attempts").repartition(parallelism, "batch_id")
-    return spread.mapInPandas(_send_partition(sender, run_date, max_attempts, backoff_s, min_interval_s), RESPONSES)
+    replies = spread.mapInPandas(_send_partition(sender, run_date, max_attempts, backoff_s, min_interval_s), RESPONSES)
+    return persist(replies, log_dir or new_work_dir(outbox.sparkSession, "responses"))
 
 
-def resend_failed(outbox: DataFrame, responses: DataFrame, sender: Sender = dry_run_sender,
+def resend_failed(outbox: DataFrame, responses: DataFrame, sender: Sender,
                   run_date: dt.date | None = None, parallelism: int = 8, max_attempts: int = 3,
                   backoff_s: float = 0.5, min_interval_s: float = 0.0) -> DataFrame:
     """Send again only the outbox batches whose latest logged attempt failed.
@@ -103,26 +108,39 @@ def _attempts(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["batch_id", "attempt"])
 
 
-MISSING_COORDINATES = T.StructType([T.StructField("context", T.StructType([
-    T.StructField("missingObjectPropertyValueCoordinates", T.ArrayType(T.StringType()))]))])
+MISSING_COORDINATES = "$.context.missingObjectPropertyValueCoordinates"
+
+
+def _whole_json(body: str) -> Column:
+    """``body`` as a variant if all of it is one JSON value, else NULL.
+
+    The parser stops after the first value.  Text behind it breaks one of two
+    wrappers at least: an array takes further items but no further fields, an object the reverse.
+    """
+    alone = F.try_parse_json(F.concat(F.lit('{"x":'), body, F.lit("}"))).isNotNull()
+    return F.when(alone & F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))).isNotNull(), F.try_parse_json(body))
 
 
 def missing_keys_from_responses(responses: DataFrame, key_property: str = "tenant_id") -> DataFrame:
-    """Tenant keys that failed update replies report as missing, one row per listed entry."""
+    """Tenant keys that failed update replies report as missing, one row per listed entry.
+
+    Bodies that are not JSON as a whole, or whose list holds anything but strings, give no row.
+    """
     marker = f"{key_property}:"
     failed = _attempts(responses.where(~F.col("ok")))
-    parsed = failed.select("batch_id", "attempt",
-                           F.from_json("body", MISSING_COORDINATES, {"mode": "PERMISSIVE"}).alias("_j"))
-    entries = parsed.select("batch_id", "attempt",
-                            F.posexplode(F.col("_j.context.missingObjectPropertyValueCoordinates")))
+    listed = F.try_variant_get(_whole_json("body"), MISSING_COORDINATES, "variant")
+    parsed = failed.select("batch_id", "attempt", listed.alias("_listed"))
+    parsed = parsed.where(F.schema_of_variant("_listed") == "ARRAY<STRING>")
+    entries = parsed.select("batch_id", "attempt", F.posexplode(F.try_variant_get("_listed", "$", "array<string>")))
     key = F.when(F.col("col").contains(marker), F.split_part(F.col("col"), F.lit(marker), F.lit(2)))
     return entries.select("batch_id", "attempt", F.col("pos").cast("int").alias("entry_no"), key.alias("missing_key"))
 
 
-def _per_batch(responses: DataFrame) -> DataFrame:
+def _per_batch(responses: DataFrame, *per: str) -> DataFrame:
+    """One row per batch, or per batch and columns ``per``, of which the others are the latest."""
     last = F.struct("attempt", "ok", "status_code", "sent_at")
-    return (_attempts(responses).groupBy("batch_id")
-            .agg(F.max("op").alias("op"), F.max("run_date").alias("run_date"),
+    return (_attempts(responses).groupBy("batch_id", *per)
+            .agg(*[F.max(c).alias(c) for c in ("op", "run_date") if c not in per],
                  F.count(F.lit(1)).alias("attempts"),
                  F.count(F.when(F.col("status_code").isNull(), F.lit(1))).alias("timeouts"),
                  F.max(last).alias("last")))
@@ -130,7 +148,7 @@ def _per_batch(responses: DataFrame) -> DataFrame:
 
 def delivery_status(responses: DataFrame) -> DataFrame:
     """Per run date and op: batches, attempts, retried, succeeded, failed and timed-out attempts."""
-    b = _per_batch(responses)
+    b = _per_batch(responses, "run_date", "op")
     return (b.groupBy("run_date", "op")
             .agg(F.count(F.lit(1)).alias("batches"), F.sum("attempts").alias("attempts"),
                  F.count(F.when(F.col("attempts") > 1, F.lit(1))).alias("retried"),

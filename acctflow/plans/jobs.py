@@ -224,14 +224,6 @@ def accounts_without_usage(spark: SparkSession, root: str) -> DataFrame:
     return merge.accounts_without_usage(read_table(spark, root, "accounts"), f.pql, f.public_domains)
 
 
-def converge_upsert(spark: SparkSession, root: str, run_date: dt.date | str = RUN_DATE,
-                    out_dir: str | None = None) -> DataFrame:
-    """The update / create-missing / retry loop run to its fixed point, with the round count."""
-    out = _out(spark, out_dir, "converge_upsert")
-    return sync.converge_upsert(spark, read_table(spark, root, "accounts"),
-                                _daily_accepted(spark, root, run_date), out)
-
-
 # --- request bodies and batches --------------------------------------------
 
 def create_bodies(spark: SparkSession, root: str, run_date: dt.date | str = RUN_DATE) -> DataFrame:
@@ -279,7 +271,7 @@ def deliver_batches(spark: SparkSession, root: str, sender=delivery.dry_run_send
     items = batching.link_items(links.link_accounts(crm.accounts, crm.companies, crm.contacts))
     out = _out(spark, out_dir, "deliver_batches")
     bodies = persist(batching.outbox(items, "relink").drop("run_tag"), f"{out}/outbox")
-    return persist(delivery.deliver(bodies, sender), f"{out}/responses")
+    return delivery.deliver(bodies, sender, log_dir=f"{out}/responses")
 
 
 # --- links ----------------------------------------------------------------
@@ -398,6 +390,12 @@ def backfill_load(spark: SparkSession, root: str, out_dir: str | None = None) ->
     return sync.backfill_load(spark, _facts(spark, root), _crm(spark, root), out).created
 
 
+def backfill_resume(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Finish a backfill that stopped: the accounts created for tenants that ``accounts`` still lacks."""
+    out = _out(spark, out_dir, "backfill_resume")
+    return sync.backfill_resume(spark, _facts(spark, root), _crm(spark, root), out).created
+
+
 def daily_sync_replay(spark: SparkSession, root: str, first: dt.date | str = RANGE_FIRST,
                       last: dt.date | str = RANGE_LAST, out_dir: str | None = None) -> DataFrame:
     """Apply the daily sync for each run date in a range; accounts after the last day."""

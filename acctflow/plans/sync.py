@@ -19,6 +19,7 @@ same day on its own output changes nothing.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -114,13 +115,15 @@ def stage(spark: SparkSession, snapshot: DataFrame, accounts: DataFrame, out_dir
 
 
 def backfill_load(spark: SparkSession, facts: FactTables, crm: CrmTables, out_dir: str,
-                  run_tag: str = "backfill") -> SyncRun:
+                  run_tag: str | None = None) -> SyncRun:
     """Create and link an account for every qualifying tenant of the history snapshot; never update.
 
     Tenants that already have an account are rejects of the unique rule, so
     running the backfill again, or after it stopped part way, creates only
-    the accounts still missing.
+    the accounts still missing.  Batch ids start with ``run_tag``, by default
+    a new one for each run: a sender may use them to tell repeated requests.
     """
+    run_tag = run_tag or f"backfill-{uuid.uuid4().hex[:12]}"
     staged = stage(spark, history_snapshot(facts), crm.accounts, out_dir, existing_is_reject=True)
     ok = validate.accepted(staged).where(F.col("op") == merge.CREATE).drop("op")
     write_table(merge.merge_accounts(crm.accounts, ok), f"{out_dir}/accounts", partition_by=["op"])
@@ -133,7 +136,7 @@ def backfill_load(spark: SparkSession, facts: FactTables, crm: CrmTables, out_di
 
 
 def backfill_resume(spark: SparkSession, facts: FactTables, crm: CrmTables, out_dir: str,
-                    run_tag: str = "backfill") -> SyncRun:
+                    run_tag: str | None = None) -> SyncRun:
     """Finish a backfill that stopped part way, given the accounts and links it left.
 
     Creates exactly the history tenants that pass the schema checks and still
@@ -148,9 +151,15 @@ def _days(first: dt.date, last: dt.date) -> list[dt.date]:
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
 
 
-def _write_days(df: DataFrame, path: str) -> DataFrame:
-    # Replace only the run_date partitions present in df, so a resumed run
-    # rewrites its own days and leaves finished days alone.
+def _write_days(df: DataFrame, path: str, days: list[dt.date]) -> DataFrame:
+    """Write ``df`` and read it back; of a table that exists, exactly ``days`` are replaced.
+
+    A day may have rows from an earlier attempt and none now, so days that are there are emptied first.
+    """
+    before = read_if_exists(df.sparkSession, path)
+    if before is not None and "run_date" in before.columns:
+        for row in before.where(F.col("run_date").isin(days)).select("run_date").distinct().collect():
+            write_table(df.limit(0).drop("run_date"), f"{path}/run_date={row.run_date.isoformat()}")
     return persist(df, path, ["run_date"], dynamic=True)
 
 
@@ -191,8 +200,10 @@ def catch_up_plan(facts: FactTables, accounts: DataFrame, first_run: dt.date | s
     alive = (routed.where(ok & (F.col("op") == merge.CREATE))
              .select(F.explode(F.sequence(F.col("run_date"), F.lit(days[-1]))).alias("run_date"))
              .groupBy("run_date").agg(F.count(F.lit(1)).alias("_created_so_far")))
-    return per_day.join(alive, "run_date", "left").select(
-        "run_date", "snapshot_rows", "rejected", "created", "updated",
+    every = accounts.sparkSession.range(1).select(F.explode(F.sequence(F.lit(days[0]), F.lit(days[-1]))).alias("run_date"))
+    counted = [F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("snapshot_rows", "rejected", "created", "updated")]
+    return every.join(per_day, "run_date", "left").join(alive, "run_date", "left").select(
+        "run_date", *counted,
         (stored + F.coalesce(F.col("_created_so_far"), F.lit(0))).alias("accounts_after"))
 
 
@@ -204,10 +215,10 @@ def stage_days(spark: SparkSession, facts: FactTables, crm: CrmTables, days: lis
     """
     ok = F.size(validate.VIOLATION) == 0
     routed = route_days(facts, crm.accounts, days)
-    staged = _write_days(routed, f"{state_dir}/staged").where(F.col("run_date").isin(days))
+    staged = _write_days(routed, f"{state_dir}/staged", days).where(F.col("run_date").isin(days))
     reject_rows = (staged.select("run_date", KEY, F.explode(validate.VIOLATION).alias("v"))
                    .select(KEY, "v.column_name", "v.rule", "v.value", "run_date"))
-    _write_days(reject_rows, f"{state_dir}/rejects")
+    _write_days(reject_rows, f"{state_dir}/rejects", days)
     accepted = staged.where(ok)
     created = accepted.where(F.col("op") == merge.CREATE).select(
         "run_date", merge.new_account_id(KEY).alias("account_id"), KEY)
@@ -215,7 +226,7 @@ def stage_days(spark: SparkSession, facts: FactTables, crm: CrmTables, days: lis
     day_of = created.select(F.col("account_id").alias("_acc"), "run_date")
     new = (links_ops.new_links(fresh, crm.links).join(day_of, F.col("account_id") == F.col("_acc"))
            .select(*links_ops.LINK_COLUMNS, "run_date"))
-    links_written = _write_days(new, f"{state_dir}/links").where(F.col("run_date").isin(days))
+    links_written = _write_days(new, f"{state_dir}/links", days).where(F.col("run_date").isin(days))
     tag = F.col("run_date").cast("string").alias("run_tag")
     creates = accepted.where(F.col("op") == merge.CREATE).select(
         merge.new_account_id(KEY).alias("account_id"), *PROPERTY_COLUMNS, tag)
@@ -223,7 +234,7 @@ def stage_days(spark: SparkSession, facts: FactTables, crm: CrmTables, days: lis
     items = batching.sync_items(creates, updates, links_written.select(*links_ops.LINK_COLUMNS, tag))
     _write_days(batching.outbox(items, stable_input=True).withColumn("run_date", F.to_date("run_tag"))
                 .drop("run_tag"),
-                f"{state_dir}/outbox")
+                f"{state_dir}/outbox", days)
     return staged
 
 
@@ -261,35 +272,45 @@ def accounts_by_day(accounts: DataFrame, accepted: DataFrame, days: list[dt.date
     )
 
 
+def _finished_days(spark: SparkSession, state_dir: str) -> dict[dt.date, dt.datetime]:
+    """When each run date recorded below ``state_dir`` was last finished."""
+    progress = read_if_exists(spark, f"{state_dir}/progress")
+    if progress is None:
+        return {}
+    rows = progress.groupBy(F.col("run_date").cast("date").alias("run_date")).agg(F.max("finished_at").alias("finished_at"))
+    return {r.run_date: r.finished_at for r in rows.collect()}
+
+
 def sync_days(spark: SparkSession, facts: FactTables, crm: CrmTables, first_run: dt.date | str,
-              last_run: dt.date | str, state_dir: str, days_per_step: int = 31) -> DataFrame:
-    """Apply the daily sync for each run date in order; resume after the last finished day.
+              last_run: dt.date | str, state_dir: str, days_per_step: int = 16) -> DataFrame:
+    """Apply the daily sync for each run date in order, from the first one that is not finished.
+
+    A day is finished if it is recorded below ``state_dir/progress`` and the
+    day before it was not done anew since.  Each day builds on the accounts of
+    the one before, so every day after a gap is done again.  If the day before
+    ``first_run`` is recorded there too, the range goes on from its accounts,
+    else from ``crm.accounts``.
 
-    Pending days are processed in steps of ``days_per_step`` (a month by
-    default: executor losses are retried inside a step by Spark; a smaller
-    step only shortens what a lost driver has to redo).  Each step
-    writes the staged rows, rejects, links and outbox of its days in one pass
+    Pending days are processed in steps of ``days_per_step``.  Each step writes
+    the staged rows, rejects, links and outbox of its days in one pass
     (partitioned by ``run_date``), then the accounts after each of its days
-    (``state_dir/accounts/run_date=<day>``) in one more, then a marker per day
-    under ``state_dir/progress``.  A restart reads the markers, starts from
-    the accounts of the last finished day and redoes only the days after it.
-    Returns the accounts after the last day.
+    (``state_dir/accounts/run_date=<day>``) in one more, then a marker per day.
+    A stop loses at most the step in which it falls.  Returns the accounts
+    after the last day.
     """
     first, last = as_date(first_run), as_date(last_run)
-    progress = read_if_exists(spark, f"{state_dir}/progress")
-    finished = []
-    if progress is not None:
-        finished = sorted(r.run_date for r in progress.select(F.col("run_date").cast("date").alias("run_date"))
-                          .distinct().collect() if first <= r.run_date <= last)
+    done = _finished_days(spark, state_dir)
+    before = first - dt.timedelta(days=1)
+    pending = _days(first, last)
+    while pending and pending[0] in done and (before not in done or done[pending[0]] >= done[before]):
+        before = pending.pop(0)
     accounts = crm.accounts
-    if finished:
-        accounts = SyncRun(spark, state_dir, finished[-1]).accounts
-    pending = [d for d in _days(first, last) if not finished or d > finished[-1]]
+    if before in done:
+        accounts = SyncRun(spark, state_dir, before).accounts
     for i in range(0, len(pending), max(1, days_per_step)):
         step = pending[i:i + max(1, days_per_step)]
         staged = stage_days(spark, facts, crm.with_accounts(accounts), step, state_dir)
-        persist(accounts_by_day(accounts, validate.accepted(staged), step), f"{state_dir}/accounts", ["run_date"],
-                dynamic=True)
+        _write_days(accounts_by_day(accounts, validate.accepted(staged), step), f"{state_dir}/accounts", step)
         markers = spark.range(1).select(F.explode(F.sequence(F.lit(step[0]), F.lit(step[-1]))).alias("run_date"),
                                         F.current_timestamp().alias("finished_at"))
         persist(markers, f"{state_dir}/progress", ["run_date"], dynamic=True)
@@ -311,30 +332,6 @@ def replay_daily_syncs(spark: SparkSession, facts: FactTables, crm: CrmTables, f
     return sync_days(spark, facts, crm, first_run, last_run, state_dir)
 
 
-def converge_upsert(spark: SparkSession, accounts: DataFrame, conformed: DataFrame, work_dir: str,
-                    max_rounds: int = 5) -> DataFrame:
-    """The update, create-missing, retry loop of a CRM client, run to its fixed point.
-
-    Each round sends the pending rows as sparse updates; tenants without an
-    account are "reported missing", created with all properties, and the rest
-    are sent again in the next round.  A round without missing tenants ends
-    the loop, which takes at most two rounds.  Returns the accounts with an
-    ``iterations`` column.
-    """
-    pending = conformed
-    rounds = 0
-    while True:
-        rounds += 1
-        missing = pending.join(accounts.select(KEY), KEY, "left_anti")
-        if rounds >= max_rounds or missing.isEmpty():
-            accounts = merge.upsert_accounts(accounts, pending)
-            break
-        created = merge.create_accounts(missing, accounts)
-        accounts = persist(accounts.select(*ACCOUNT_COLUMNS).unionByName(created), f"{work_dir}/round={rounds}")
-        pending = pending.join(missing.select(KEY), KEY, "left_anti")
-    return accounts.withColumn("iterations", F.lit(rounds).cast("int"))
-
-
 def sync_summary(staged: DataFrame, accounts: DataFrame, companies: DataFrame, contacts: DataFrame,
                  run_date: dt.date | str) -> DataFrame:
     """One row: snapshot size, rejected, created, updated, untouched accounts and links of created accounts."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from acctflow.cli import available_jobs, main
 
 
@@ -18,6 +20,12 @@ def test_run_a_job_with_options_and_write_its_result(spark, sf0001, work_dir):
     assert sorted(map(tuple, spark.read.parquet(out).collect())) == sorted(map(tuple, expected.collect()))
 
 
-def test_options_a_job_does_not_take_are_ignored(spark, sf0001, capsys):
-    assert main(["enum_violations", "--root", sf0001, "--run-date", "2024-03-10"], spark=spark) == 0
-    assert "enum_violations:" in capsys.readouterr().out
+def test_an_option_the_job_does_not_take_is_an_error(spark, sf0001, capsys):
+    with pytest.raises(SystemExit):
+        main(["daily_sync_replay", "--root", sf0001, "--run-date", "2024-03-10"], spark=spark)
+    assert "does not take --run-date" in capsys.readouterr().err
+
+
+def test_a_scheduled_job_runs_for_today(spark, sf0001, capsys):
+    assert main(["daily_snapshot", "--root", sf0001], spark=spark) == 0
+    assert "daily_snapshot: 0 rows" in capsys.readouterr().out  # the tables end long before today

@@ -55,3 +55,25 @@ def test_small_steps_give_the_same_accounts(spark, sf001, work_dir):
     stepped = sync.sync_days(spark, f, crm, first, last, f"{work_dir}/stepped", days_per_step=2)
     whole = sync.sync_days(spark, f, crm, first, last, f"{work_dir}/whole")
     assert _rows(stepped) == _rows(whole)
+
+
+def test_a_replay_fills_gaps_and_goes_on_from_the_day_before(spark, sf0001, work_dir):
+    f, crm = FactTables.load(spark, sf0001), CrmTables.load(spark, sf0001)
+    day = lambda k: dt.date(2024, 3, k)
+    for k in (1, 3):
+        sync.daily_sync(spark, f, crm, day(k), f"{work_dir}/gap")
+    sync.replay_daily_syncs(spark, f, crm, day(1), day(3), f"{work_dir}/gap")
+    filled = sync.replay_daily_syncs(spark, f, crm, day(4), day(5), f"{work_dir}/gap")
+    assert _rows(filled) == _rows(sync.replay_daily_syncs(spark, f, crm, day(1), day(5), f"{work_dir}/whole"))
+
+
+def test_a_retry_leaves_no_links_of_the_attempt_before(spark, sf001, work_dir):
+    f, crm = FactTables.load(spark, sf001), CrmTables.load(spark, sf001)
+    first = sync.stage_days(spark, f, crm, [jobs.RUN_DATE], work_dir)
+    assert sync.SyncRun(spark, work_dir, jobs.RUN_DATE).links.count() > 0
+    created = first.where("op = 'create'").selectExpr("tenant_id AS account_id", "*").drop("op", "run_date")
+    created = created.select(*crm.accounts.columns)
+    now = crm.accounts.unionByName(spark.createDataFrame(created.collect(), created.schema))
+    sync.daily_sync(spark, f, crm.with_accounts(now), jobs.RUN_DATE, work_dir)
+    run = sync.SyncRun(spark, work_dir, jobs.RUN_DATE)
+    assert run.links.count() == 0 and run.outbox.where("op <> 'update'").count() == 0
