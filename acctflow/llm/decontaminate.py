@@ -38,6 +38,9 @@ UNITS = frozenset(
     "meter meters metre metres kilometer kilometers kilometre kilometres kilogram kilograms".split())
 
 
+_NAME = xxhash.xxh64_intdigest(b"<name>", 1) | 1
+
+
 class _Templates(dict):
     """Per raw word the index of its codes: as read anywhere, and as read inside a sentence, where a capital makes a name."""
 
@@ -45,13 +48,22 @@ class _Templates(dict):
         self.codes = np.zeros((3, _CACHE + 1), np.uint64)  # plain code, code inside a sentence, whether the word ends one
 
     def __missing__(self, raw: bytes) -> int:
-        word = _MARKS.sub("", raw.decode("utf-8", "replace"))
+        text = raw.decode("utf-8", "replace")
+        word = text.rstrip(".,;:!?")
+        if not word.isalpha():
+            word = _MARKS.sub("", text)
         low = word.lower()
-        kind = "<number>" if _NUMBER(word) else "<unit>" if low in UNITS else low
+        kind = "<number>" if not low.isalpha() and _NUMBER(low) else "<unit>" if low in UNITS else low
         name = kind == low and word[:1].isupper() and not (len(word) > 1 and word.isupper())
         at = self[raw] = len(self)
-        code = lambda text: xxhash.xxh64_intdigest(text.encode("utf-8", "replace"), 1) | 1
-        self.codes[:, at] = (code(kind), code("<name>" if name else kind), raw[-1:] in b".!?:") if word else (0, 0, raw[-1:] in b".!?:")
+        plain, inside, ends = self.codes
+        if word:
+            plain[at] = inside[at] = xxhash.xxh64_intdigest(kind.encode("utf-8", "replace"), 1) | 1
+            if name:
+                inside[at] = _NAME
+        else:
+            plain[at] = inside[at] = 0
+        ends[at] = raw[-1:] in b".!?:"
         return at
 
 
@@ -90,9 +102,12 @@ def windows(texts: DataFrame, key: str, text: str, known: np.ndarray | None = No
             starts = np.append(True, ends[:-1] > 0)[:len(plain)]
             read = plain > 0
             at, plain, typed = np.flatnonzero(read), plain[read], np.where(starts, plain, inside)[read]
-            first, second = _hashes(typed), _hashes(plain)
-            found = np.concatenate([first, second[second != first]])
-            places = np.concatenate([np.arange(len(first)), np.flatnonzero(second != first)])
+            found = _hashes(typed)
+            places = np.arange(len(found))
+            if (typed != plain).any():  # names: read them as plain words too
+                second = _hashes(plain)
+                places = np.concatenate([places, np.flatnonzero(second != found)])
+                found = np.concatenate([found, second[second != found]])
             if table is not None:
                 bit = found >> np.uint64(64 - _BITS)
                 hit = (table.value[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) > 0
