@@ -15,6 +15,7 @@ A bit table of fixed size, which every task receives, tells them apart.
 from __future__ import annotations
 
 import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ from acctflow.llm.tables import free_name, small_text_batches, stored
 WINDOW = 5
 # Bits of the table of benchmark windows, as a power of two.
 _BITS = 24
+# Words whose codes a task remembers at once.
 _CACHE = 400_000
 _MARKS = re.compile(r"^\W+|\W+$")
 _NUMBER = re.compile(r"[-+]?[$€£]?\d[\d.,:/]*(?:st|nd|rd|th|%)?").fullmatch
@@ -38,34 +40,39 @@ UNITS = frozenset(
     "meter meters metre metres kilometer kilometers kilometre kilometres kilogram kilograms".split())
 
 
-_NAME = xxhash.xxh64_intdigest(b"<name>", 1) | 1
+def _code(word: bytes) -> int:
+    """A number other than 0 for a template word."""
+    return xxhash.xxh64_intdigest(word, 1) | 1
 
 
 class _Templates(dict):
     """Per raw word the index of its codes: as read anywhere, and as read inside a sentence, where a capital makes a name."""
 
     def __init__(self):
-        self.codes = np.zeros((3, _CACHE + 1), np.uint64)  # plain code, code inside a sentence, whether the word ends one
+        self.plain, self.inside, self.ends = array("Q", [0]), array("Q", [0]), array("B", [0])
 
     def __missing__(self, raw: bytes) -> int:
-        text = raw.decode("utf-8", "replace")
-        word = text.rstrip(".,;:!?")
-        if not word.isalpha():
-            word = _MARKS.sub("", text)
+        word = raw.rstrip(b".,;:!?").decode("utf-8", "replace")
+        number = None
+        if not word.isalpha():  # most words are letters only and need no pattern
+            word = _MARKS.sub("", word)
+            number = _NUMBER(word)
         low = word.lower()
-        kind = "<number>" if not low.isalpha() and _NUMBER(low) else "<unit>" if low in UNITS else low
-        name = kind == low and word[:1].isupper() and not (len(word) > 1 and word.isupper())
-        at = self[raw] = len(self)
-        plain, inside, ends = self.codes
-        if word:
-            plain[at] = inside[at] = xxhash.xxh64_intdigest(kind.encode("utf-8", "replace"), 1) | 1
-            if name:
-                inside[at] = _NAME
-        else:
-            plain[at] = inside[at] = 0
-        ends[at] = raw[-1:] in b".!?:"
+        kind = "<number>" if number else "<unit>" if low in UNITS else low
+        plain = inside = _code(kind.encode("utf-8", "replace")) if word else 0
+        if low != word and kind == low and word[0].isupper() and not (len(word) > 1 and word.isupper()):
+            inside = _code(b"<name>")
+        at = self[raw] = len(self.plain)
+        self.plain.append(plain)
+        self.inside.append(inside)
+        self.ends.append(raw[-1:] in b".!?:")
         return at
 
+    def read(self, raw: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of each word its plain code, its code inside a sentence, and whether it ends one."""
+        at = np.fromiter(map(self.__getitem__, raw), np.int64, len(raw))
+        return np.frombuffer(self.plain, np.uint64)[at], np.frombuffer(self.inside, np.uint64)[at], np.frombuffer(self.ends, np.uint8)[at]
+
 
 def _hashes(codes: np.ndarray) -> np.ndarray:
     found = np.zeros(max(len(codes) - WINDOW + 1, 0), np.uint64)
@@ -92,13 +99,10 @@ def windows(texts: DataFrame, key: str, text: str, known: np.ndarray | None = No
     def run(column: pa.Array) -> pa.Array:
         rows, counts = [], [0]
         for text in column:
-            if not words or len(words[0]) > _CACHE // 2:
+            if not words or len(words[0]) > _CACHE:
                 words[:] = [_Templates()]
             raw = (text.as_py() or "").encode("utf-8", "replace").split()
-            if len(raw) > _CACHE // 2:  # one text may hold more distinct words than are remembered
-                words[0].codes = np.concatenate([words[0].codes, np.zeros((3, len(raw)), np.uint64)], 1)
-            index = np.fromiter(map(words[0].__getitem__, raw), np.int64, len(raw))
-            plain, inside, ends = words[0].codes[:, index]
+            plain, inside, ends = words[0].read(raw)
             starts = np.append(True, ends[:-1] > 0)[:len(plain)]
             read = plain > 0
             at, plain, typed = np.flatnonzero(read), plain[read], np.where(starts, plain, inside)[read]
@@ -114,8 +118,8 @@ def windows(texts: DataFrame, key: str, text: str, known: np.ndarray | None = No
                 found, places = found[hit], places[hit]
             for place, window in zip(places.tolist(), found.view(np.int64).tolist()):
                 slots = [_MARKS.sub("", raw[i].decode("utf-8", "replace")).lower() for i in at[place:place + WINDOW]]
-                fixed = zip(slots, at[place:place + WINDOW], typed[place:place + WINDOW].tolist())
-                slots = [s if _NUMBER(s) or s in UNITS or c != words[0].codes[0, index[i]] else None for s, i, c in fixed]
+                named = (typed != plain)[place:place + WINDOW].tolist()
+                slots = [x if name or _NUMBER(x) or x in UNITS else None for x, name in zip(slots, named)]
                 rows.append((len(plain), place, window, slots))
             counts.append(len(rows))
         return pa.ListArray.from_arrays(pa.array(counts, pa.int32()), pa.array(
