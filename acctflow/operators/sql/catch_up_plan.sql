@@ -16,7 +16,11 @@ per_day AS (
          count(*) FILTER (WHERE NOT bad AND (c.tenant_id IN (SELECT tenant_id FROM accounts) OR c.run_date > f.d0))
            AS updated
   FROM chk c LEFT JOIN first_ok f USING (tenant_id) GROUP BY c.run_date
+),
+days AS (
+  SELECT CAST(unnest(generate_series(DATE '2024-03-01', DATE '2024-03-31', INTERVAL 1 DAY)) AS DATE) AS run_date
 )
-SELECT run_date, snapshot_rows, rejected, created, updated,
-       CAST((SELECT count(*) FROM accounts) + sum(created) OVER (ORDER BY run_date) AS BIGINT) AS accounts_after
-FROM per_day
+SELECT run_date, coalesce(snapshot_rows, 0) AS snapshot_rows, coalesce(rejected, 0) AS rejected,
+       coalesce(created, 0) AS created, coalesce(updated, 0) AS updated,
+       CAST((SELECT count(*) FROM accounts) + sum(coalesce(created, 0)) OVER (ORDER BY run_date) AS BIGINT) AS accounts_after
+FROM days LEFT JOIN per_day USING (run_date)
