@@ -111,7 +111,7 @@ def _attempts(responses: DataFrame) -> DataFrame:
 MISSING_COORDINATES = "$.context.missingObjectPropertyValueCoordinates"
 
 
-def _whole_json(body: str) -> Column:
+def whole_json(body: str) -> Column:
     """``body`` as a variant if all of it is one JSON value, else NULL.
 
     The parser stops after the first value.  Text behind it breaks one of two
@@ -121,19 +121,21 @@ def _whole_json(body: str) -> Column:
     return F.when(alone & F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))).isNotNull(), F.try_parse_json(body))
 
 
-def missing_keys_from_responses(responses: DataFrame, key_property: str = "tenant_id") -> DataFrame:
-    """Tenant keys that failed update replies report as missing, one row per listed entry.
+def reported_keys(body: str, key_property: str = "tenant_id") -> Column:
+    """The tenant keys that a reply lists as missing, NULL for entries that name none.
 
-    Bodies that are not JSON as a whole, or whose list holds anything but strings, give no row.
+    NULL if the body is not JSON as a whole, or its list holds anything but strings.
     """
     marker = f"{key_property}:"
+    listed = F.try_variant_get(whole_json(body), MISSING_COORDINATES, "variant")
+    entries = F.when(F.schema_of_variant(listed) == "ARRAY<STRING>", F.try_variant_get(listed, "$", "array<string>"))
+    return F.transform(entries, lambda e: F.when(e.contains(marker), F.split_part(e, F.lit(marker), F.lit(2))))
+
+
+def missing_keys_from_responses(responses: DataFrame, key_property: str = "tenant_id") -> DataFrame:
+    """Tenant keys that failed update replies report as missing, one row per listed entry."""
     failed = _attempts(responses.where(~F.col("ok")))
-    listed = F.try_variant_get(_whole_json("body"), MISSING_COORDINATES, "variant")
-    parsed = failed.select("batch_id", "attempt", listed.alias("_listed"))
-    parsed = parsed.where(F.schema_of_variant("_listed") == "ARRAY<STRING>")
-    entries = parsed.select("batch_id", "attempt", F.posexplode(F.try_variant_get("_listed", "$", "array<string>")))
-    key = F.when(F.col("col").contains(marker), F.split_part(F.col("col"), F.lit(marker), F.lit(2)))
-    return entries.select("batch_id", "attempt", F.col("pos").cast("int").alias("entry_no"), key.alias("missing_key"))
+    return failed.select("batch_id", "attempt", F.posexplode(reported_keys("body", key_property)).alias("entry_no", "missing_key"))
 
 
 def _per_batch(responses: DataFrame, *per: str) -> DataFrame:

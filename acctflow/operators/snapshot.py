@@ -127,15 +127,15 @@ def roll_up(days: DataFrame, billing: DataFrame) -> DataFrame:
     ``billing``: tenant_id, month, sub (as :func:`subscription_months`).
     Billing counts only in months that hold one of the tenant's usage days.
     """
-    per_tenant = days.groupBy("tenant_id").agg(
-        F.max_by("usage", DAY).alias("usage"),
+    quota_day = F.when(F.col("quota").isNotNull(), F.col(DAY))
+    months = days.groupBy("tenant_id", month_start(DAY).alias("month")).agg(
+        F.max(DAY).alias("usage_day"), F.max_by("usage", DAY).alias("usage"),
         F.max(F.when(F.col("logged_in"), F.col(DAY))).alias("last_logged_in"),
-        F.max_by("quota", F.when(F.col("quota").isNotNull(), F.col(DAY))).alias("quota"),
-    )
-    months = days.select("tenant_id", month_start(DAY).alias("month")).distinct()
-    matched = (months.join(billing, ["tenant_id", "month"])
-               .groupBy("tenant_id").agg(F.max_by("sub", "sub.month_dt").alias("sub")))
-    return _finish(per_tenant.join(matched, "tenant_id", "left"))
+        F.max(quota_day).alias("quota_day"), F.max_by("quota", quota_day).alias("quota"))
+    # Months meet their billing rows before the last step, so usage is read and rolled up once.
+    return _finish(months.join(billing, ["tenant_id", "month"], "left").groupBy("tenant_id").agg(
+        F.max_by("usage", "usage_day").alias("usage"), F.max("last_logged_in").alias("last_logged_in"),
+        F.max_by("quota", "quota_day").alias("quota"), F.max_by("sub", "sub.month_dt").alias("sub")))
 
 
 def history_snapshot(facts: FactTables, cutoff: dt.date | str | None = None) -> DataFrame:

@@ -10,14 +10,16 @@ scheduler passes the real run date.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acctflow.functions.dates import as_date
 from acctflow.functions.keys import DEFAULT_TENANT_PATTERN
-from acctflow.operators import batching, delivery, insights, links, merge, snapshot, tenants, validate
-from acctflow.plans import sql_source, sync
+from acctflow.operators import (batching, delivery, insights, links, merge, request_log, revenue, snapshot, tenants,
+                                validate)
+from acctflow.plans import deliver, sql_source, sync
 from acctflow.session import new_work_dir
 from acctflow.sources.schemas import KEY
 from acctflow.sources.sinks import persist, write_table
@@ -27,6 +29,7 @@ from acctflow.sources.tables import CrmTables, FactTables, read_table
 RUN_DATE = dt.date(2024, 3, 10)
 RANGE_FIRST, RANGE_LAST = dt.date(2024, 3, 1), dt.date(2024, 3, 31)
 CUTOFF = dt.date(2024, 3, 31)
+SINCE = dt.datetime(2024, 6, 24, tzinfo=dt.timezone.utc)
 
 
 def _facts(spark, root) -> FactTables:
@@ -375,6 +378,29 @@ def batches_to_retry(spark: SparkSession, root: str) -> DataFrame:
     return delivery.batches_to_retry(read_table(spark, root, "responses"))
 
 
+def _log(spark, root):
+    return read_table(spark, root, "requests"), read_table(spark, root, "responses")
+
+
+def accounts_after_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """The accounts table brought up to date with the batches the CRM confirmed."""
+    return request_log.accounts_after_delivery(read_table(spark, root, "accounts"), *_log(spark, root))
+
+
+def account_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every account, with the times between which the CRM held it."""
+    return request_log.account_history(read_table(spark, root, "accounts"), *_log(spark, root))
+
+
+def resume_delivery(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Items still to be sent after a delivery that stopped; also written as new request batches, ready to send."""
+    out = _out(spark, out_dir, "resume_delivery")
+    items = persist(request_log.unsent_items(*_log(spark, root)), f"{out}/items")
+    write_table(batching.outbox(items.select("op", "item"), f"resume-{uuid.uuid4().hex[:12]}", stable_input=True)
+                .drop("run_tag"), f"{out}/requests")
+    return items
+
+
 # --- end-to-end -----------------------------------------------------------
 
 def daily_sync(spark: SparkSession, root: str, run_date: dt.date | str = RUN_DATE,
@@ -384,6 +410,19 @@ def daily_sync(spark: SparkSession, root: str, run_date: dt.date | str = RUN_DAT
     return sync.daily_sync(spark, _facts(spark, root), _crm(spark, root), run_date, out).accounts
 
 
+def incremental_sync(spark: SparkSession, root: str, since: dt.datetime = SINCE, out_dir: str | None = None) -> DataFrame:
+    """The accounts table after syncing only tenants with facts loaded at or after ``since``."""
+    out = _out(spark, out_dir, "incremental_sync")
+    return sync.incremental_sync(spark, _facts(spark, root), _crm(spark, root), since, out).accounts
+
+
+def deliver_daily_sync(spark: SparkSession, root: str, sender: delivery.Sender, run_date: dt.date | str = RUN_DATE,
+                       out_dir: str | None = None) -> DataFrame:
+    """Send the daily snapshot's creates, updates and links to the CRM; the items that succeeded."""
+    out = _out(spark, out_dir, "deliver_daily_sync")
+    return deliver.deliver_sync(spark, snapshot.daily_snapshot(_facts(spark, root), run_date), _crm(spark, root), sender, out)
+
+
 def backfill_load(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Backfill entry point: the accounts created (and linked) for the history snapshot."""
     out = _out(spark, out_dir, "backfill_load")
@@ -426,6 +465,11 @@ def plan_transitions(spark: SparkSession, root: str) -> DataFrame:
     return insights.plan_transitions(f.pql, f.public_domains)
 
 
+def mrr_movements(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue bridge: new, reactivated, expanded, reduced and lost revenue between months."""
+    return revenue.mrr_movements(read_table(spark, root, "facts_subscription_monthly"))
+
+
 def mrr_by_plan_status(spark: SparkSession, root: str) -> DataFrame:
     """Current MRR by plan and subscription status over the history snapshot."""
     return insights.mrr_by_plan_status(snapshot.history_snapshot(_facts(spark, root)))

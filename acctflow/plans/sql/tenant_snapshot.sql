@@ -20,7 +20,7 @@ sub AS (
   SELECT tenant_id, trunc(month_dt, 'MM') AS month,
          max(struct(month_dt, mrr_usd, status, plan_billing_cycle)) AS s
   FROM facts_subscription_monthly
-  WHERE (:all_history OR trunc(month_dt, 'MM') = trunc(date_sub(:run_date, 1), 'MM'))
+  WHERE (:all_history OR month_dt BETWEEN trunc(date_sub(:run_date, 1), 'MM') AND last_day(date_sub(:run_date, 1)))
   GROUP BY tenant_id, trunc(month_dt, 'MM')
 ),
 quo AS (

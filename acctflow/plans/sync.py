@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -147,6 +147,28 @@ def backfill_resume(spark: SparkSession, facts: FactTables, crm: CrmTables, out_
     return backfill_load(spark, facts, crm, out_dir, run_tag)
 
 
+def incremental_sync(spark: SparkSession, facts: FactTables, crm: CrmTables, since: dt.datetime,
+                     out_dir: str) -> SyncRun:
+    """Upsert the history snapshot of tenants with usage or activity loaded at or after ``since``.
+
+    Late rows thereby reach their accounts, whatever day they describe.
+    ``out_dir/next_since`` records the latest load time read, from which the
+    next run starts; rows loaded at that very time are read again, which
+    changes nothing.
+    """
+    loads = [t.where(F.col("loaded_at") >= F.lit(since)).select(KEY, "loaded_at") for t in (facts.pql, facts.activity)]
+    arrived = loads[0].unionByName(loads[1]).groupBy(KEY).agg(F.max("loaded_at").alias("loaded_at"))
+    arrived = persist(arrived, f"{out_dir}/arrived")
+    changed = replace(facts, pql=facts.pql.join(arrived, KEY, "left_semi"))
+    staged = stage(spark, history_snapshot(changed), crm.accounts, out_dir)
+    write_table(merge.merge_accounts(crm.accounts, validate.accepted(staged)), f"{out_dir}/accounts", partition_by=["op"])
+    run = SyncRun(spark, out_dir)
+    fresh = links_ops.link_accounts(run.created, crm.companies, crm.contacts)
+    write_table(links_ops.new_links(fresh, crm.links).select(*links_ops.LINK_COLUMNS), f"{out_dir}/links")
+    write_table(arrived.agg(F.coalesce(F.max("loaded_at"), F.lit(since)).alias("since")), f"{out_dir}/next_since")
+    return run
+
+
 def _days(first: dt.date, last: dt.date) -> list[dt.date]:
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
 

@@ -41,6 +41,7 @@ RESPONSES = _schema(
     ("batch_id", S), ("attempt", I), ("op", S), ("run_date", D), ("sent_at", TS), ("ok", B),
     ("status_code", I), ("body", S),
 )
+REQUESTS = _schema(("batch_id", S), ("op", S), ("run_date", D), ("body", S))
 
 # CRM property options (value lists of the account object's select properties).
 PLAN_OPTIONS = ("free", "pro", "premium", "premium_plus", "team", "business", "enterprise", "enterprise_basic")
@@ -107,6 +108,7 @@ TABLES = {
     "accounts": ACCOUNTS,
     "account_links": ACCOUNT_LINKS,
     "responses": RESPONSES,
+    "requests": REQUESTS,
 }
 
 
