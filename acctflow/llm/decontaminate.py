@@ -3,10 +3,10 @@
 Texts are read as templates: words in lower case without punctuation, with
 numbers, names and units replaced by typed placeholders.  Windows of template
 words are joined by hash between benchmark and documents.  Where a document's
-windows line up with an item's, the values behind the placeholders must agree:
-the same value of the item always stands for the same value of the document,
-and the other way round.  A question asked anew with other values passes this
-test; a chance mix of number-laden phrases does not.
+windows line up with an item's, the same value of the item stands for the same
+value of the document.  Words that break this do not count, those around them
+and values left as they were do.  A question asked anew with other values is
+found, also if some of these coincide, and so is a copy with single edits.
 
 Only windows that may occur in the benchmark leave the scan of the documents.
 A bit table of fixed size, which every task receives, tells them apart.
@@ -16,12 +16,14 @@ from __future__ import annotations
 
 import re
 from array import array
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from acctflow.llm.tables import free_name, small_text_batches, stored
 
@@ -139,11 +141,32 @@ def _bit_table(items: DataFrame) -> np.ndarray:
     return table.view(np.uint64)
 
 
-def _one_to_one(pairs: str) -> "F.Column":
-    """Whether each first value in ``pairs`` has one second value and the other way round."""
-    distinct = F.array_distinct(pairs)
-    side = lambda name: F.size(F.array_distinct(F.transform(distinct, lambda p: p[name])))
-    return (side("item") == F.size(distinct)) & (side("doc") == F.size(distinct))
+def _words_held(lines: list[dict]) -> int:
+    """How many of an item's words a document has, over all offsets at which windows of the two line up.
+
+    A value of the item stands for the value that the document has most often
+    in its place where most windows line up.  A word with another value does
+    not count, unless it is the item's own; the words around it do.  A changed
+    value of the document counts for one word of the item, else a list of
+    numbers would match any other by way of several offsets.
+    """
+    held: set[int] = set()
+    stands: dict = {}
+    taken: dict[int, int] = {}
+    for line in sorted(lines, key=lambda x: (-len(x["places"]), x["shift"])):
+        best: dict = {}
+        for (item, doc), n in Counter((s["item"], s["doc"]) for s in line["slots"]).items():
+            best[item] = max(best.get(item, (0, False, "")), (n, item == doc, doc))
+        stands = {item: doc for item, (_, _, doc) in best.items()} | stands
+        off = {s["at"] for s in line["slots"] if s["doc"] != s["item"] and s["at"] not in held and not (
+            s["doc"] == stands[s["item"]] and taken.setdefault(s["at"] + line["shift"], s["at"]) == s["at"])}
+        held |= {place + k for place in line["places"] for k in range(WINDOW)} - off
+    return len(held)
+
+
+@F.arrow_udf(T.IntegerType())
+def _held(lines: pa.Array) -> pa.Array:
+    return pa.array([_words_held(x.as_py()) for x in lines], pa.int32())
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.8, key: str = "doc_id", text: str = "text",
@@ -151,7 +174,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.8, key: s
     """``(key, item_id, covered)`` for each document and item of which it holds at least ``share`` of the words.
 
     ``covered`` is that share.  Words count if they lie in a window of five that
-    both have, at one offset to each other and with consistent values.  Items
+    both have, at one offset to each other, and their values are consistent.  Items
     with the same text are reported under the smallest id.  Null texts count as
     empty; items of fewer than five words cannot be told from chance and match
     nothing.  Repeated documents give their rows once.
@@ -160,14 +183,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.8, key: s
     items = stored(windows(items, "item", "text"), "benchmark_windows").withColumnsRenamed(
         {"key": "item", "words": "item_words", "position": "item_position", "slots": "item_slots"})
     hits = windows(docs, key, text, _bit_table(items)).join(items, "window")
-    pairs = F.filter(F.zip_with("item_slots", "slots", lambda i, d: F.struct(i.alias("item"), d.alias("doc"))),
-                     lambda p: p["item"].isNotNull() & p["doc"].isNotNull())
-    lines = (hits.groupBy("key", "item", "item_words", (F.col("position") - F.col("item_position")).alias("shift"))
-             .agg(F.collect_set("item_position").alias("places"), F.flatten(F.collect_set(pairs)).alias("pairs"))
-             .where(_one_to_one("pairs")))
-    spread = F.transform(F.flatten(F.collect_set("places")), lambda p: F.sequence(p, p + WINDOW - 1))
-    covered = F.size(F.array_distinct(F.flatten(spread))) / F.col("item_words")
-    return (lines.groupBy("key", "item", "item_words").agg(covered.alias("covered")).where(F.col("covered") >= share)
+    slots = F.filter(F.transform(F.arrays_zip("item_slots", "slots"), lambda s, k: F.struct(
+        (F.col("item_position") + k).alias("at"), s["item_slots"].alias("item"), s["slots"].alias("doc"))),
+        lambda s: s["item"].isNotNull() & s["doc"].isNotNull())
+    lines = hits.groupBy("key", "item", "item_words", (F.col("position") - F.col("item_position")).alias("shift")).agg(
+        F.collect_set("item_position").alias("places"), F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"))
+    spread = F.transform(F.flatten(F.collect_list("places")), lambda p: F.sequence(p, p + WINDOW - 1))
+    # Values are compared only where the words suffice if all of them agree.
+    near = (lines.groupBy("key", "item", "item_words")
+            .agg(F.size(F.array_distinct(F.flatten(spread))).alias("most"), F.collect_list(F.struct("shift", "places", "slots")).alias("lines"))
+            .where(F.col("most") / F.col("item_words") >= share))
+    return (near.select("key", "item", (_held("lines") / F.col("item_words")).alias("covered")).where(F.col("covered") >= share)
             .select(F.col("key").alias(key), F.col("item").alias("item_id"), "covered"))
 
 

@@ -85,13 +85,16 @@ def test_leaks_with_other_values_are_found_and_chance_is_not(spark):
     rng = random.Random(2)
     other = item.replace("12", "31").replace("Alice", "Bruno").replace(" 5 dollars", " 9 euros")
     texts = {1: f"{prose(rng, 50)} {item} {prose(rng, 9)}", 2: f"{prose(rng, 5)}. {other}", 3: item.lower(), 4: item.upper(),
-             5: item.replace("12 boxes", "31 boxes"),  # one value of the item stands for two here
+             5: item.replace("12 boxes", "31 boxes"),  # a copy with one of two equal values edited
+             11: item.replace("12", "5").replace("7", "5"),  # other values, which coincide
+             12: "Rows 1 and 2 and 3 and 4 and 5 and 6 end",
              6: "A farmer sells apples and then buys sheep.", 7: prose(rng, 500), 8: None, 9: "", 10: item.replace("farmer", "friendly herder")}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    bench = spark.createDataFrame([(7, item), (3, item), (4, "too short"), (5, None), (6, prose(rng, 30))], "item_id long, text string")
+    bench = spark.createDataFrame([(7, item), (3, item), (4, "too short"), (5, None), (6, prose(rng, 30)),
+                                   (8, "Rows 7 and 7 and 7 and 7 and 7 and 7 end")], "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, bench).collect()}
-    assert found == {(k, 3) for k in (1, 2, 3, 4, 10)}
-    assert {r.doc_id for r in decontaminate.drop_leaks(docs, bench).collect()} == {5, 6, 7, 8, 9}
+    assert found == {(k, 3) for k in (1, 2, 3, 4, 5, 10, 11)}
+    assert {r.doc_id for r in decontaminate.drop_leaks(docs, bench).collect()} == {6, 7, 8, 9, 12}
 
 
 def luhn(digits: str) -> bool:
