@@ -25,15 +25,15 @@ BUCKETS = 1 << 18
 SIZES = (3, 4)
 # The bucket of a word said twice in a row, and how many buckets it counts for.
 AGAIN, AGAIN_WEIGHT = 0, 10
-# Words whose buckets a task remembers at once.
-_CACHE = 400_000
+# Words whose buckets a task remembers at once, and the bytes of the longest of them.
+_CACHE, _CACHED_BYTES = 400_000, 100
 # Labelled texts that training takes at most, chosen by a hash of their id.
 SAMPLE = 3000
 
 
 def buckets(word: bytes) -> list[int]:
     """The bucket of ``word`` and of its character n-grams, with marks at its ends."""
-    word = b"<" + word[:100] + b">"
+    word = b"<" + word + b">"
     return [1 + crc32(word) % (BUCKETS - 1), *(1 + crc32(word[k:k + n], n) % (BUCKETS - 1) for n in SIZES for k in range(len(word) - n + 1))]
 
 
@@ -105,10 +105,12 @@ class _WordWeights(dict):
         self.weights = weights
 
     def __missing__(self, word: bytes) -> complex:
-        if len(self) >= _CACHE:
-            self.clear()
         ids = buckets(word)
-        self[word] = found = complex(float(self.weights[ids].sum()), len(ids))
+        found = complex(float(self.weights[ids].sum()), len(ids))
+        if len(word) <= _CACHED_BYTES:
+            if len(self) >= _CACHE:
+                self.clear()
+            self[word] = found
         return found
 
 

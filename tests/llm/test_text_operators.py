@@ -216,6 +216,16 @@ def test_classifier_tells_held_out_texts_apart(spark):
     assert all((r.score > 0.5) == bool(r.quality) for r in scored if 150 <= r.doc_id < 200)
 
 
+def test_classifier_reads_texts_without_blanks_to_their_end(spark):
+    rng = random.Random(8)
+    line = lambda letters: "".join(rng.choices(letters, k=300))
+    # Made-up lines that begin alike and differ only after some forty characters.
+    rows = [(k, "天地玄黄" * 10 + line("日月盈昃辰宿" if k % 2 else "寒来暑往秋收"), k % 2) for k in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    scored = quality_classifier.score(docs, quality_classifier.train(docs.where("doc_id < 80"))).where("doc_id >= 80").collect()
+    assert all((r.score > 0.5) == bool(r.quality) for r in scored)
+
+
 def test_packing_is_an_exact_round_trip(docs, texts):
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rows = packing.pack(docs, vocabulary, length=512, group=20).collect()
