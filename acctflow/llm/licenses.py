@@ -53,8 +53,54 @@ SENTENCES = {
     "disclaimer in the documentation and or other materials provided with the distribution": "bsd-binary",
     "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
     "products derived from this software without specific prior written permission": "bsd-names",
+    "neither the name of the university nor the names of its contributors may be used to endorse or promote products "
+    "derived from this software without specific prior written permission": "bsd-names",
+    "licensed under the apache license version 2 0 the license": "notice:Apache-2.0",
+    "you may not use this file except in compliance with the license": "apache-use",
     "you may obtain a copy of the license at": "apache-copy",
+    "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as "
+    "is basis without warranties or conditions of any kind either express or implied": "apache-warranty",
+    "see the license for the specific language governing permissions and limitations under the license": "apache-limits",
+    "apache license version 2 0 january 2004": "title:Apache-2.0",
+    "end of terms and conditions": "end-of-terms",
+    # The stop of "v. 2.0" ends the sentence.
+    "this source code form is subject to the terms of the mozilla public license v": "notice:MPL-2.0",
+    "mozilla public license version 2 0": "title:MPL-2.0",
+    "this source code form is incompatible with secondary licenses as defined by the mozilla public license v": "mpl-secondary",
+    "if the library as you received it specifies that a proxy can decide whether future versions of the gnu lesser general "
+    "public license shall apply that proxy s public statement of acceptance of any version is permanent authorization for you "
+    "to choose that version for the library": "lgpl-proxy",
+    "cc0 1 0 universal": "title:CC0-1.0",
+    "affirmer understands and acknowledges that creative commons is not a party to this document and has no duty or obligation "
+    "with respect to this cc0 or use of the work": "cc0-party",
+    "creative commons may be contacted at creativecommons org": "cc-contact",
 }
+# The address may follow on the same line, and the next sentence after it.
+_COPY, _WARRANTY = (next(k for k, v in SENTENCES.items() if v == x) for x in ("apache-copy", "apache-warranty"))
+for _site in ("http www apache org", "https www apache org", "http apache org", "https apache org"):
+    SENTENCES[f"{_COPY} {_site} licenses license 2 0"] = "apache-copy"
+    SENTENCES[f"{_COPY} {_site} licenses license 2 0 {_WARRANTY}"] = "apache-copy-warranty"
+for _site in ("http mozilla org", "https mozilla org", "http www mozilla org", "https www mozilla org"):
+    SENTENCES[f"if a copy of the mpl was not distributed with this file you can obtain one at {_site} mpl 2 0"] = "mpl-copy"
+for _licence, _name, _version, _date in (
+        ("GPL-2.0", "general", 2, "june 1991"), ("GPL-3.0", "general", 3, "29 june 2007"),
+        ("LGPL-3.0", "lesser general", 3, "29 june 2007"), ("AGPL-3.0", "affero general", 3, "19 november 2007")):
+    _name = f"gnu {_name} public license"
+    SENTENCES[f"{_name} version {_version} {_date}"] = f"title:{_licence}"
+    for _terms in (f"the {_name} as published by the free software foundation either version {_version} of the license",
+                   f"the {_name} as published by the free software foundation version {_version} of the license",
+                   f"the {_name} version {_version} as published by the free software foundation",
+                   f"version {_version} of the {_name} as published by the free software foundation"):
+        for _later in ("", " or at your option any later version"):
+            SENTENCES[f"you can redistribute it and or modify it under the terms of {_terms}{_later}"] = f"notice:{_licence}"
+for _kind, _name in (("BY", ""), ("BY-SA", " sharealike"), ("BY-ND", " noderivatives"), ("BY-NC", " noncommercial"),
+                     ("BY-NC-SA", " noncommercial sharealike"), ("BY-NC-ND", " noncommercial noderivatives")):
+    _name = f"creative commons attribution{_name} 4 0 international"
+    SENTENCES[f"{_name} public license"] = f"title:CC-{_kind}-4.0"
+    SENTENCES[f"by exercising the licensed rights defined below you accept and agree to be bound by the terms and conditions of "
+              f"this {_name} public license public license"] = f"accept:CC-{_kind}-4.0"
+    for _start in ("this work is licensed under a", "this work is licensed under the", "this work is licensed under", "licensed under a"):
+        SENTENCES[f"{_start} {_name} license"] = f"notice:CC-{_kind}-4.0"
 # Ordered sentence identifiers of each licence text; unknown sentences may stand between them.
 RULES = [
     (("mit-grant", "mit-notice"), "MIT"),
@@ -62,7 +108,19 @@ RULES = [
     (("bsd-grant", "bsd-source", "bsd-binary", "bsd-names"), "BSD-3-Clause"),
     (("bsd-grant", "bsd-source", "bsd-binary"), "BSD-2-Clause"),
 ]
-_END = re.compile(r"[.!?](?=\s|$)|\n")
+_APACHE = ("notice:Apache-2.0", "apache-use", "apache-copy", "apache-warranty", "apache-limits")
+_MPL = ("notice:MPL-2.0", "mpl-copy")
+# Headers of files, and full texts with the header that they end with. Each also counts if it breaks off.
+for _texts, _licence in (
+        ([_APACHE, (*_APACHE[:2], "apache-copy-warranty", "apache-limits"), ("title:Apache-2.0", "end-of-terms", *_APACHE)], "Apache-2.0"),
+        ([_MPL, ("title:MPL-2.0", *_MPL, "mpl-secondary")], "MPL-2.0"),
+        *(([(f"title:{x}", "end-of-terms", f"notice:{x}")], x) for x in ("GPL-2.0", "GPL-3.0", "AGPL-3.0")),
+        ([("title:LGPL-3.0", "lgpl-proxy")], "LGPL-3.0"), ([("title:CC0-1.0", "cc0-party")], "CC0-1.0"),
+        *(([(f"title:{x}", f"accept:{x}", "cc-contact"), (f"title:{x}", f"title:{x}", f"accept:{x}", "cc-contact"),
+            (f"accept:{x}", "cc-contact")], x) for x in NAMES if x.startswith("CC-"))):
+    RULES += [(_text[:n], _licence) for _text in _texts for n in range(1, len(_text) + 1)]
+# A full stop ends a sentence. A colon, a semicolon or a line break may.
+_END = re.compile(r"[.!?:;](?=\s|$)|\n")
 _WORDS = re.compile(r"[^\W_]+")
 
 
@@ -89,9 +147,9 @@ _LONGEST = max(map(len, KNOWN)) + 200
 def sentence_ids(text: str) -> list[tuple[str, int, int]]:
     """``(identifier, start, end)`` of each known sentence of ``text``, in order.
 
-    A line break may end a sentence or only wrap it, so a sentence is looked up
-    from the start of each of its lines to the end of each, up to the length of
-    the longest known one.
+    A line break may end a sentence or only wrap it, and a colon or semicolon may
+    stand inside one, so a sentence is looked up from the start of each of these
+    parts to the end of each, up to the length of the longest known one.
     """
     found, lines, at = [], [], 0
     for end in [*_END.finditer(text), None]:
@@ -103,7 +161,7 @@ def sentence_ids(text: str) -> list[tuple[str, int, int]]:
                 lines = []
                 break
         at = end.end() if end else stop
-        if end and end.group() != "\n" or text[at:at + 1] == "\n":
+        if end and (end.group() in ".!?" or end.group() == text[at:at + 1] == "\n"):
             lines = []
         lines = lines[-40:]
     return found

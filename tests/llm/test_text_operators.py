@@ -263,6 +263,19 @@ def test_licence_statements():
     assert text[first[1]:first[2]] == "Released under the MIT License"
     assert licenses.licences("This program is licensed under the GNU General Public License, version 3.")[0][0] == "GPL-3.0"
     assert licenses.licences("SPDX-License-Identifier: Apache-2.0")[0][0] == "Apache-2.0"
+    assert [x[0] for x in licenses.licences(mit.replace("\n", " "))] == ["MIT"]
+    apache = ("# Licensed under the Apache License, Version 2.0 (the \"License\");\n# you may not use this file except in compliance with "
+              "the License.\n# You may obtain a copy of the License at\n#\n#     http://www.apache.org/licenses/LICENSE-2.0\n#\n# Unless required")
+    assert [(x[0], len(x[3])) for x in licenses.licences(apache)] == [("Apache-2.0", 3)]
+    gpl = ("This program is free software{0} you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\n"
+           "the Free Software Foundation{1} either version {2} of the License, or\n(at your option) any later version.")
+    for marks, name in (((";", ";", 2), "GPL-2.0"), ((":", ",", 3), "GPL-3.0")):
+        header = gpl.format(*marks)
+        full = f"GNU GENERAL PUBLIC LICENSE\n  Version {marks[2]}, {'June 1991' if marks[2] == 2 else '29 June 2007'}\n\nTerms.\n\nEND OF TERMS AND CONDITIONS\n\n{header}"
+        for text in (header, header.replace("\n", " "), full):
+            assert [x[0] for x in licenses.licences(text)] == [name]
+    mpl = "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/."
+    assert [x[0] for x in licenses.licences(mpl)] == ["MPL-2.0"]
     assert licenses.licences("A licence to kill.") == licenses.licences(None) == licenses.licences("") == []
 
 
