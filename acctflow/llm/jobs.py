@@ -68,8 +68,8 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Places of all documents' pieces in training sequences of 4096 tokens."""
-    return packing.pack(read(spark, root, "documents"), keep_ids=False)
+    """Places of all documents' pieces in training sequences of 4096 tokens, with digests of the packed ids."""
+    return packing.digests(packing.pack(read(spark, root, "documents")))
 
 
 def license_statements(spark: SparkSession, root: str) -> DataFrame:

@@ -145,3 +145,12 @@ def pack(docs: DataFrame, vocabulary: str | None = None, length: int = 4096, end
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in dealt.schema if f.name != "lot")
     packed = dealt.groupBy("lot").applyInArrow(place, f"{fields}, sequence_id long, offset long")
     return packed.withColumnRenamed("id", id_col)
+
+
+def digests(packed: DataFrame) -> DataFrame:
+    """The result of :func:`pack` without ``ids``, with each piece's length and checksum taken from the ids it was packed with."""
+    @F.arrow_udf("bigint")
+    def checksum(ids: pa.Array) -> pa.Array:
+        return pa.array([crc32(np.ascontiguousarray(x.values.to_numpy(), "<i4")) for x in ids], pa.int64())
+
+    return packed.withColumns({"length": F.size("ids").cast("long"), "ids_crc32": checksum("ids")}).drop("ids")

@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from acctflow.llm import (decontaminate, licenses, ngram_lm, packing, pii, quality_classifier, quality_rules, simhash,
+from acctflow.llm import (decontaminate, jobs, licenses, ngram_lm, packing, pii, quality_classifier, quality_rules, simhash,
                           url_rules, warc)
 from acctflow.llm.components import connected_components
 from acctflow.llm.elias_fano import EliasFano
@@ -243,6 +243,14 @@ def test_packing_is_an_exact_round_trip(docs, texts):
         assert [o for o, _ in sorted(parts)] == [0, *ends[:-1]] and ends[-1] <= 512
 
 
+def test_packed_documents_are_digests_of_packed_ids(spark, docs, work_dir, monkeypatch):
+    docs.where("doc_id < 20").write.parquet(f"{work_dir}/packed/documents.parquet")
+    pack, made = packing.pack, []
+    monkeypatch.setattr(packing, "pack", lambda *a, **k: made.append(pack(*a, **k).withColumn("ids", F.reverse("ids")).cache()) or made[0])
+    got = {(r.doc_id, r.start, r.length, r.ids_crc32) for r in jobs.packed_documents(spark, f"{work_dir}/packed").collect()}
+    assert got == {(r.doc_id, r.start, len(r.ids), zlib.crc32(np.array(r.ids, "<u4").tobytes())) for r in made[0].collect()}
+
+
 def test_word_by_word_ids_equal_those_of_whole_texts():
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     words, tokenizer = packing.WordIds(vocabulary), Tokenizer.from_file(vocabulary)
