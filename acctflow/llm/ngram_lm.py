@@ -8,12 +8,13 @@ their discounted probabilities are rounded to a byte.  What the discount takes
 from a context goes to all words by their own frequency.  A word is looked up as the
 successor of its place relative to its context.
 
-The most frequent words have 16-bit ids; all others share one id in the trie,
-and their own frequency among these refines the result.  Every word of the
-training texts is counted exactly, however rare.
+Every word has pairs of its own, however rare.  Frequent words are named by
+their rank, which every task knows, and all others by a 63-bit hash.  A shard
+numbers the words that it has.
 
 The trie is cut into shards by a hash of word pairs, so neither a frequent word
-nor a frequent pair loads one task.  Texts are held in chunks of ids.  A chunk
+nor a frequent pair loads one task.  Pairs after a rare word, which are few, lie
+in one shard, which thus knows what the discount leaves to others.  Texts are held in chunks of ids.  A chunk
 asks each shard once for every distinct pair it has, so a pair that fills a
 third of a chunk still is one question.  Shards are memory-mapped where they
 are asked.
@@ -29,6 +30,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,9 +38,10 @@ from pyspark.sql import functions as F
 from acctflow.llm.elias_fano import EliasFano
 from acctflow.llm.tables import stored
 
-# Ids of the end of a text and of all words without an id of their own.
-END, OTHER = 0, 1
-IDS = 1 << 16
+# Name of the end of a text. Listed words follow it.
+END = 0
+# Set in the names of all words that are not listed.
+HASHED = 1 << 63
 # Words whose exact counts every task receives. The counts of all others are joined.
 LISTED = 1 << 19
 # What each seen word pair gives up of its count; the sum goes to the frequency of words alone.
@@ -102,25 +105,13 @@ class Vocabulary:
         return cls(tokens or 0, types, ends or 0, top["word"].take(pa.array(order)).to_pylist(), top["count"].to_numpy()[order],
                    words.where(F.col("count") < least))
 
-    @property
-    def _own(self) -> int:
-        return IDS - 2
-
     def base(self, count):
         """Decimal logarithm of a word's smoothed frequency among all tokens."""
         return np.log10((count + 0.5) / (self.tokens + 0.5 * (self.types + 1)))
 
-    def rest(self) -> float:
-        """What a count among the words without own id is divided by for a frequency."""
-        return float(self.tokens - self.ends - self.counts[:self._own].sum()
-                     + 0.5 * (max(self.types - 1 - len(self.counts[:self._own]), 0) + 1))
-
-    def id_counts(self) -> np.ndarray:
-        own = self.counts[:self._own]
-        counts = np.zeros(IDS)
-        counts[[END, OTHER]] = self.ends, self.tokens - self.ends - own.sum()
-        counts[2:2 + len(own)] = own
-        return counts
+    def name_counts(self) -> np.ndarray:
+        """Counts of the end of a text and of each listed word, by name."""
+        return np.append(self.ends, self.counts).astype(np.int64)
 
 
 class _Ranks(dict):
@@ -130,103 +121,121 @@ class _Ranks(dict):
         return len(self)
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """All first bytes, then all second bytes and so on, which compress better."""
+    return np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def _numbers(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary, id_col: str, text_col: str, train: Column) -> DataFrame:
-    """Texts as chunks of word ids: a row holds those of many documents, with the sums that need only listed words."""
-    spark = docs.sparkSession
-    counts = vocabulary.counts
-    own = np.arange(len(counts)) < IDS - 2
-    tables = spark.sparkContext.broadcast((
-        vocabulary.words, np.append(np.where(own, np.arange(len(counts)) + 2, OTHER), OTHER).astype(np.uint16),
-        np.append(vocabulary.base(counts), 0.0), np.append(np.where(own, 0.0, np.log10((counts + 0.5) / vocabulary.rest())), 0.0),
-        float(vocabulary.base(vocabulary.ends)), int(vocabulary.ends > 0)))
+    """Texts as chunks of word numbers: names of listed words, and after these places in the chunk's own list ``rare``."""
+    listed = docs.sparkSession.sparkContext.broadcast(vocabulary.words)
     ranks: list[_Ranks] = []
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
     kind = rows.schema["id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, ids_of, base_of, rest_of, end_base, end_known = tables.value
         if not ranks:
-            ranks.append(_Ranks(zip(words, range(len(words)))))
+            ranks.append(_Ranks(zip(listed.value, range(len(listed.value)))))
+        first = len(ranks[0])
         chunk = TaskContext.get().partitionId() << 32
         for batch in batches:
-            parts, lengths, known, base, rest, rare, at = [], [], [], [], [], [], []
-            for k, text in enumerate(batch.column(1)):
+            parts, lengths, rare = [], [], {}
+            for text in batch.column(1):
                 tokens = _words(text.as_py())
-                rank = np.fromiter(map(ranks[0].__getitem__, tokens), np.int32, len(tokens))
-                unlisted = np.flatnonzero(rank == len(words)).tolist()
-                parts += [ids_of[rank], np.array([END], np.uint16)]
+                rank = np.fromiter(map(ranks[0].__getitem__, tokens), np.uint32, len(tokens))
+                for i in np.flatnonzero(rank == first).tolist():
+                    rank[i] = first + rare.setdefault(tokens[i], len(rare))
+                parts += [rank + np.uint32(1), np.array([END], np.uint32)]
                 lengths.append(len(tokens) + 1)
-                known.append(len(tokens) - len(unlisted) + end_known)
-                base.append(base_of[rank].sum() + end_base)
-                rest.append(rest_of[rank].sum())
-                rare += [tokens[i] for i in unlisted]
-                at += [k] * len(unlisted)
             if lengths:
                 one = lambda values, kind: pa.array([values], pa.list_(kind))
                 yield pa.RecordBatch.from_arrays([
                     pa.array([chunk]), pa.ListArray.from_arrays(pa.array([0, len(lengths)], pa.int32()), batch.column(0)),
                     pa.ListArray.from_arrays(pa.array([0, len(lengths)], pa.int32()), batch.column(2)),
-                    one(lengths, pa.int32()), pa.array([np.concatenate(parts).tobytes()]), one(known, pa.int64()),
-                    one(base, pa.float64()), one(rest, pa.float64()), one(at, pa.int32()), one(rare, pa.binary())],
-                    names=["chunk", "id", "train", "lengths", "ids", "known", "base", "rest", "rare_at", "rare"])
+                    one(lengths, pa.int32()), pa.array([_planes(np.concatenate(parts))]), one(list(rare), pa.binary())],
+                    names=["chunk", "id", "train", "lengths", "ids", "rare"])
                 chunk += 1
 
-    return stored(rows.mapInArrow(run, f"chunk long, id array<{kind}>, train array<boolean>, lengths array<int>, ids binary, "
-                                  "known array<long>, base array<double>, rest array<double>, rare_at array<int>, rare array<binary>"),
+    return stored(rows.mapInArrow(run, f"chunk long, id array<{kind}>, train array<boolean>, lengths array<int>, ids binary, rare array<binary>"),
                   "encoded_texts")
 
 
-def _pairs(ids: bytes, shards: int) -> np.ndarray:
-    """Each token with the one before it as ``shard, before, token`` in one number."""
-    ids = np.frombuffer(ids, np.uint16).astype(np.uint64)
-    pairs = np.append(np.uint64(END), ids[:-1]) << np.uint64(16) | ids
-    shard = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(40)) % np.uint64(shards)
-    return shard << np.uint64(32) | pairs
-
-
-def _by_shard(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The shards in sorted ``pairs`` and where each begins, with the end of the last."""
-    shard = pairs >> np.uint64(32)
-    starts = np.flatnonzero(np.append(True, shard[1:] != shard[:-1])) if len(pairs) else np.zeros(0, np.int64)
-    return shard[starts].astype(np.int64), np.append(starts, len(pairs))
+class _Pairs:
+    """The distinct pairs of a chunk, each token with the one before it, in the order of their shards."""
+
+    def __init__(self, ids: np.ndarray, rare: list[bytes], listed: int, shards: int, keep: np.ndarray | slice = slice(None)):
+        ids = ids.astype(np.uint64)
+        pairs = (np.append(np.uint64(END), ids[:-1]) << np.uint64(32) | ids)[keep]
+        pairs, which, counts = np.unique(pairs, return_inverse=True, return_counts=True)
+        names = np.append(np.arange(listed + 1, dtype=np.uint64), np.array([xxhash.xxh64_intdigest(w) | HASHED for w in rare], np.uint64))
+        before, word = (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        mixed = names[before] * np.uint64(0x9E3779B97F4A7C15) + np.where(before > listed, np.uint64(0), names[word] + np.uint64(1))
+        mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+        shard = ((mixed >> np.uint64(40)) % np.uint64(shards)).astype(np.int64)
+        order = np.argsort(shard, kind="stable")
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        # Numbers in the chunk, names everywhere, counts, and the pair of each token.
+        self.before, self.word, self.counts, self.which = before[order], word[order], counts[order], place[which]
+        self.names = names[self.before], names[self.word]
+        shard = shard[order]
+        starts = np.flatnonzero(np.append(True, shard[1:] != shard[:-1])) if len(shard) else np.zeros(0, np.int64)
+        self.shards, self.cuts = shard[starts], np.append(starts, len(shard))
+
+    def cut(self, numbers: np.ndarray) -> pa.Array:
+        """``numbers``, one per pair, as one value per shard."""
+        return pa.array([_planes(numbers[x:y]) for x, y in zip(self.cuts, self.cuts[1:])], pa.binary())
 
 
 class Trie:
-    """Both levels for the word pairs of one shard."""
+    """Both levels for the word pairs of one shard, over the sorted names of its words."""
 
-    TYPES = [np.int64, np.uint8, np.uint64, np.int64, np.int64] * 2 + [np.uint8]
+    TYPES = [np.int64, np.uint8, np.uint64, np.int64, np.int64] * 2 + [np.uint8, np.uint64, np.float32]
 
-    def __init__(self, pointers: EliasFano, words: EliasFano, codes: np.ndarray):
-        self.pointers, self.words, self.codes = pointers, words, codes
+    def __init__(self, pointers: EliasFano, words: EliasFano, codes: np.ndarray, names: np.ndarray, left: np.ndarray):
+        self.pointers, self.words, self.codes, self.names, self.left = pointers, words, codes, names, left
 
     @classmethod
-    def build(cls, pairs: np.ndarray, counts: np.ndarray, id_counts: np.ndarray) -> "Trie":
-        """From distinct sorted ``pairs`` (context and word in one number) with their counts."""
-        context, word = (pairs >> 16).astype(np.int64), (pairs & 0xFFFF).astype(np.int64)
-        pointers = np.searchsorted(context, np.arange(IDS + 1))
+    def build(cls, before: np.ndarray, after: np.ndarray, counts: np.ndarray, name_counts: np.ndarray) -> "Trie":
+        """From the names in each pair, which may repeat, with their counts."""
+        names = np.unique(np.append(before, after))
+        size = len(names)
+        pairs, which = np.unique(np.searchsorted(names, before) * size + np.searchsorted(names, after), return_inverse=True)
+        counts = np.bincount(which, counts, len(pairs))
+        context, word = pairs // max(size, 1), pairs % max(size, 1)
+        pointers = np.searchsorted(context, np.arange(size + 1))
         # Each range goes on from the last number of the range before it.
         last = np.flatnonzero(np.append(context[1:] != context[:-1], True)) if len(pairs) else np.zeros(0, np.int64)
         base = np.append(0, np.cumsum(word[last] + 1)[:-1]) if len(last) else last
         rising = word + np.repeat(base, np.diff(np.append(-1, last)))
-        chance = (counts - DISCOUNT) / id_counts[context]
-        codes = np.clip(np.round(-np.log10(chance) * STEPS), 0, 254).astype(np.uint8) + np.uint8(1)
-        return cls(EliasFano.build(pointers), EliasFano.build(rising), codes)
-
-    def find(self, pairs: np.ndarray) -> np.ndarray:
-        """The code of each pair's probability; 0 for pairs not in the trie."""
+        totals = np.bincount(context, counts, size)
+        listed = np.searchsorted(names, np.uint64(HASHED))
+        totals[:listed] = name_counts[names[:listed].astype(np.int64)]
+        codes = np.clip(np.round(-np.log10((counts - DISCOUNT) / totals[context]) * STEPS), 0, 254).astype(np.uint8) + np.uint8(1)
+        left = np.where(np.diff(pointers) > 0, DISCOUNT * np.diff(pointers) / np.maximum(totals, 1), 1.0)
+        return cls(EliasFano.build(pointers), EliasFano.build(rising), codes, names, left)
+
+    def find(self, before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The code of each pair's probability, 0 for pairs not in the trie, and what a rare context leaves to others."""
         if not self.words.size:
-            return np.zeros(len(pairs), np.uint8)
-        contexts, which = np.unique(pairs >> 16, return_inverse=True)
-        contexts = contexts.astype(np.int64)
+            return np.zeros(len(before), np.uint8), np.ones(len(before), np.float32)
+        at = [np.minimum(np.searchsorted(self.names, x), len(self.names) - 1) for x in (before, after)]
+        known = [self.names[k] == x for k, x in zip(at, (before, after))]
+        contexts, which = np.unique(at[0], return_inverse=True)
         start, end = self.pointers[contexts], self.pointers[contexts + 1]
-        base = np.where(start > 0, self.words[np.maximum(start - 1, 0)] + 1, 0)
-        wanted = base[which] + (pairs & 0xFFFF).astype(np.int64)
+        wanted = np.where(start > 0, self.words[np.maximum(start - 1, 0)] + 1, 0)[which] + at[1]
         place = self.words.successor(wanted)
         inside = np.minimum(place, self.words.size - 1)
-        return np.where((place < end[which]) & (self.words[inside] == wanted), self.codes[inside], 0).astype(np.uint8)
+        found = known[0] & known[1] & (place < end[which]) & (self.words[inside] == wanted)
+        return np.where(found, self.codes[inside], 0).astype(np.uint8), np.where(known[0], self.left[at[0]], 1).astype(np.float32)
 
     def to_bytes(self) -> bytes:
-        parts = [np.ascontiguousarray(a, t) for a, t in zip([*self.pointers.parts, *self.words.parts, self.codes], self.TYPES)]
+        parts = [*self.pointers.parts, *self.words.parts, self.codes, self.names, self.left]
+        parts = [np.ascontiguousarray(a, t) for a, t in zip(parts, self.TYPES)]
         return b"".join([np.array([len(a) for a in parts], np.int64).tobytes(), *(a.tobytes() + bytes(-a.nbytes % 8) for a in parts)])
 
     @classmethod
@@ -237,72 +246,76 @@ class Trie:
             size = length * np.dtype(kind).itemsize
             parts.append(data[at:at + size].view(kind))
             at += size + -size % 8
-        return cls(EliasFano(*parts[:5]), EliasFano(*parts[5:10]), parts[10])
+        return cls(EliasFano(*parts[:5]), EliasFano(*parts[5:10]), *parts[10:])
 
 
 def build_trie(encoded: DataFrame, vocabulary: Vocabulary, shards: int) -> DataFrame:
     """``(shard, trie)`` from the chunks' training texts."""
+    listed = len(vocabulary.words)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids, train, lengths in zip(*batch.columns):
-                pairs = _pairs(ids.as_py(), shards)[np.repeat(train.values.to_numpy(zero_copy_only=False), lengths.values.to_numpy())]
-                pairs, counts = np.unique(pairs, return_counts=True)
-                shard, cuts = _by_shard(pairs)
-                cut = lambda a: pa.array([a[x:y].tobytes() for x, y in zip(cuts, cuts[1:])], pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(shard), cut(pairs.astype(np.uint32)), cut(counts.astype(np.uint32))],
-                                                 names=["shard", "pairs", "counts"])
+            for ids, rare, train, lengths in zip(*batch.columns):
+                keep = np.repeat(train.values.to_numpy(zero_copy_only=False), lengths.values.to_numpy())
+                pairs = _Pairs(_numbers(ids.as_py(), np.uint32), rare.as_py(), listed, shards, keep)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs.shards), *map(pairs.cut, (*pairs.names, pairs.counts.astype(np.uint32)))],
+                                                 names=["shard", "before", "after", "counts"])
 
-    id_counts = encoded.sparkSession.sparkContext.broadcast(vocabulary.id_counts())
+    name_counts = encoded.sparkSession.sparkContext.broadcast(vocabulary.name_counts())
 
     def build(table: pa.Table) -> pa.Table:
-        pairs, counts = (np.frombuffer(b"".join(table[c].to_pylist()), np.uint32) for c in ("pairs", "counts"))
-        distinct, which = np.unique(pairs, return_inverse=True)
-        trie = Trie.build(distinct, np.bincount(which, counts), id_counts.value)
-        return pa.table({"shard": table["shard"][:1], "trie": pa.array([trie.to_bytes()], pa.binary())})
+        parts = [np.concatenate([_numbers(x.as_py(), kind) for x in table[name]])
+                 for name, kind in (("before", np.uint64), ("after", np.uint64), ("counts", np.uint32))]
+        return pa.table({"shard": table["shard"][:1], "trie": pa.array([Trie.build(*parts, name_counts.value).to_bytes()], pa.binary())})
 
-    parts = encoded.select("ids", "train", "lengths").mapInArrow(count, "shard long, pairs binary, counts binary")
+    parts = encoded.select("ids", "rare", "train", "lengths").mapInArrow(count, "shard long, before binary, after binary, counts binary")
     return stored(parts.groupBy("shard").applyInArrow(build, "shard long, trie binary"), "ngram_trie")
 
 
-def left_over(trie: DataFrame, id_counts: np.ndarray) -> np.ndarray:
-    """Per context word the probability that the discount leaves to words by their own frequency; 1 for unseen contexts."""
+def left_over(trie: DataFrame, name_counts: np.ndarray) -> np.ndarray:
+    """Per listed context the probability that the discount leaves to words by their own frequency; 1 for unseen contexts."""
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for data in batch.column(0):
-                pointers = Trie.of(np.frombuffer(data.as_buffer(), np.uint8)).pointers[np.arange(IDS + 1)]
-                context = np.flatnonzero(np.diff(pointers))
-                yield pa.RecordBatch.from_arrays([pa.array(context), pa.array(np.diff(pointers)[context])], names=["context", "n"])
+                found = Trie.of(np.frombuffer(data.as_buffer(), np.uint8))
+                listed = int(np.searchsorted(found.names, np.uint64(HASHED)))
+                n = np.diff(found.pointers[np.arange(listed + 1)]) if listed else np.zeros(0, np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(found.names[:listed][n > 0].astype(np.int64)), pa.array(n[n > 0])], names=["context", "n"])
 
-    # One row per context word that has an id, so at most 65,536.
+    # One row per listed word at most.
     rows = trie.select("trie").mapInArrow(spread, "context long, n long").groupBy("context").agg(F.sum("n").alias("n")).toArrow()
-    left = np.ones(IDS)
+    left = np.ones(len(name_counts))
     context = rows["context"].to_numpy()
-    left[context] = DISCOUNT * rows["n"].to_numpy() / id_counts[context]
+    left[context] = DISCOUNT * rows["n"].to_numpy() / name_counts[context]
     return left
 
 
-def _ask(encoded: DataFrame, trie: DataFrame, shards: int) -> DataFrame:
-    """``(chunk, asked, codes)``: what the shard ``asked`` has for the distinct pairs of each chunk, in sorted order."""
+def _ask(encoded: DataFrame, trie: DataFrame, listed: int, shards: int) -> DataFrame:
+    """``(chunk, asked, codes, left)``: what the shard ``asked`` has for the distinct pairs of each chunk, ``left`` for rare contexts only."""
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk, ids in zip(*batch.columns):
-                pairs = np.unique(_pairs(ids.as_py(), shards))
-                shard, cuts = _by_shard(pairs)
-                parts = pa.array([pairs[x:y].astype(np.uint32).tobytes() for x, y in zip(cuts, cuts[1:])], pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array([chunk.as_py()] * len(shard), pa.int64()), pa.array(shard), parts],
-                                                 names=["chunk", "shard", "pairs"])
+            for chunk, ids, rare in zip(*batch.columns):
+                pairs = _Pairs(_numbers(ids.as_py(), np.uint32), rare.as_py(), listed, shards)
+                yield pa.RecordBatch.from_arrays([pa.array([chunk.as_py()] * len(pairs.shards), pa.int64()), pa.array(pairs.shards),
+                                                  *map(pairs.cut, pairs.names)], names=["chunk", "shard", "before", "after"])
 
     def answer(asked: pa.Table, tries: pa.Table) -> pa.Table:
+        codes, left = [], []
         with tempfile.TemporaryDirectory() as folder:
             path = os.path.join(folder, "trie")
             with open(path, "wb") as file:
-                file.write(tries["trie"][0].as_py() if tries.num_rows else Trie.build(*[np.zeros(0, np.uint32)] * 2, np.zeros(IDS)).to_bytes())
+                none = np.zeros(0, np.uint64)
+                file.write(tries["trie"][0].as_py() if tries.num_rows else Trie.build(none, none, none, np.zeros(1)).to_bytes())
             found = Trie.of(np.memmap(path, np.uint8, "r"))
-            codes = [found.find(np.frombuffer(p.as_py(), np.uint32)).tobytes() for p in asked["pairs"]]
-        return pa.table({"chunk": asked["chunk"], "asked": asked["shard"], "codes": pa.array(codes, pa.binary())})
+            for pair in zip(asked["before"], asked["after"]):
+                before, after = (_numbers(x.as_py(), np.uint64) for x in pair)
+                code, over = found.find(before, after)
+                codes.append(code.tobytes())
+                left.append(over[before >= np.uint64(HASHED)].tobytes())
+        return pa.table({"chunk": asked["chunk"], "asked": asked["shard"], "codes": pa.array(codes, pa.binary()), "left": pa.array(left, pa.binary())})
 
-    questions = encoded.select("chunk", "ids").mapInArrow(ask, "chunk long, shard long, pairs binary")
-    return questions.groupBy("shard").cogroup(trie.groupBy("shard")).applyInArrow(answer, "chunk long, asked long, codes binary")
+    questions = encoded.select("chunk", "ids", "rare").mapInArrow(ask, "chunk long, shard long, before binary, after binary")
+    return questions.groupBy("shard").cogroup(trie.groupBy("shard")).applyInArrow(answer, "chunk long, asked long, codes binary, left binary")
 
 
 def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text", listed: int = LISTED) -> DataFrame:
@@ -317,40 +330,35 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     """
     vocabulary = Vocabulary.of(count_words(docs.where(train), text_col), listed)
     encoded = encode(docs, vocabulary, id_col, text_col, train)
-    shards = max(1, vocabulary.tokens // SHARD)
-    trie, id_counts = build_trie(encoded, vocabulary, shards), vocabulary.id_counts()
-    codes = _ask(encoded, trie, shards)
-    alone = encoded.sparkSession.sparkContext.broadcast((
-        left_over(trie, id_counts), (id_counts + 0.5) / (id_counts.sum() + 0.5 * IDS)))
+    shards, names = max(1, vocabulary.tokens // SHARD), len(vocabulary.words)
+    trie, name_counts = build_trie(encoded, vocabulary, shards), vocabulary.name_counts()
+    shared = encoded.sparkSession.sparkContext.broadcast((left_over(trie, name_counts), name_counts))
+    smooth = vocabulary.tokens + 0.5 * (vocabulary.types + 1)
     kind = encoded.schema["id"].dataType.elementType.simpleString()
 
     def total(chunks: pa.Table, answers: pa.Table) -> pa.Table:
         chunk = {name: chunks[name][0] for name in chunks.column_names}
         lengths = chunk["lengths"].values.to_numpy()
-        pairs, which = np.unique(_pairs(chunk["ids"].as_py(), shards), return_inverse=True)
-        order = np.argsort(answers["asked"].to_numpy())
-        code = np.frombuffer(b"".join(answers["codes"].take(pa.array(order)).to_pylist()), np.uint8)
-        left, frequency = alone.value
-        before, word = (pairs >> np.uint64(16) & np.uint64(0xFFFF)).astype(int), (pairs & np.uint64(0xFFFF)).astype(int)
-        chance = np.log10(np.where(code > 0, 10 ** ((1.0 - code) / STEPS), 0.0) + left[before] * frequency[word])
-        sums = np.add.reduceat(chance[which], np.append(0, np.cumsum(lengths)[:-1]))
-        return pa.table({"chunk": pa.array([chunk["chunk"].as_py()] * len(lengths), pa.int64()), "at": np.arange(len(lengths), dtype=np.int32),
-                         "id": chunk["id"].values, "trained_on": chunk["train"].values, "n_tokens": lengths.astype(np.int64),
-                         "known": chunk["known"].values, "base": chunk["base"].values,
-                         "model": pa.array(sums + chunk["rest"].values.to_numpy())})
-
-    columns = ["chunk", "id", "train", "lengths", "ids", "known", "base", "rest"]
-    texts = encoded.select(*columns).groupBy("chunk").cogroup(codes.groupBy("chunk")).applyInArrow(
-        total, f"chunk long, at int, id {kind}, trained_on boolean, n_tokens long, known long, base double, model double")
-
-    rare = encoded.select("chunk", F.explode(F.arrays_zip("rare_at", "rare")).alias("r")).select("chunk", "r.rare_at", F.col("r.rare").alias("word"))
-    count = F.coalesce("count", F.lit(0))
-    rare = rare.join(vocabulary.others, "word", "left").groupBy("chunk", F.col("rare_at").alias("at")).agg(
-        F.sum((count > 0).cast("long")).alias("rare_known"),
-        F.sum(F.log10((count + 0.5) / (vocabulary.tokens + 0.5 * (vocabulary.types + 1)))).alias("rare_base"),
-        F.sum(F.log10((count + 0.5) / vocabulary.rest())).alias("rare_model"))
-    plus = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
-    return texts.join(rare, ["chunk", "at"], "left").select(
-        F.col("id").alias(id_col), "trained_on", "n_tokens", plus("known", "rare_known").alias("n_known"),
-        F.lit(vocabulary.tokens).cast("long").alias("train_tokens"), plus("base", "rare_base").alias("base_score"),
-        plus("model", "rare_model").alias("score"))
+        ids = _numbers(chunk["ids"].as_py(), np.uint32)
+        answers = answers.sort_by("asked")
+        rare = next((x.as_py() for x in answers["counts"] if x.is_valid), [])
+        pairs = _Pairs(ids, chunk["rare"].as_py(), names, shards)
+        code, over = (np.frombuffer(b"".join(x for x in answers[c].to_pylist() if x), t) for c, t in (("codes", np.uint8), ("left", np.float32)))
+        left_of, counts = shared.value
+        counts = np.append(counts, np.array(rare, np.int64))
+        frequency = (counts + 0.5) / smooth
+        left = left_of[np.minimum(pairs.before, names)]
+        left[pairs.before > names] = over
+        chance = np.log10(np.where(code > 0, 10 ** ((1.0 - code) / STEPS), 0.0) + left * frequency[pairs.word])
+        sums = lambda values: np.add.reduceat(values, np.append(0, np.cumsum(lengths)[:-1]))
+        return pa.table({"id": chunk["id"].values, "trained_on": chunk["train"].values, "n_tokens": lengths.astype(np.int64),
+                         "n_known": sums((counts > 0).astype(np.int64)[ids]), "base_score": sums(np.log10(frequency)[ids]),
+                         "score": sums(chance[pairs.which])})
+
+    rare = encoded.select("chunk", F.posexplode("rare").alias("at", "word")).join(vocabulary.others, "word", "left")
+    rare = rare.groupBy("chunk").agg(F.array_sort(F.collect_list(F.struct("at", F.coalesce("count", F.lit(0)).alias("count"))))["count"].alias("counts"))
+    answers = _ask(encoded, trie, names, shards).unionByName(rare.withColumn("asked", F.lit(-1).cast("long")), allowMissingColumns=True)
+    scores = encoded.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+        total, f"id {kind}, trained_on boolean, n_tokens long, n_known long, base_score double, score double")
+    return scores.select(F.col("id").alias(id_col), "trained_on", "n_tokens", "n_known", F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
+                         "base_score", "score")

@@ -157,10 +157,9 @@ def test_language_model_equals_plain_counts(docs, texts, listed, monkeypatch):
         row = tokens(texts[r.doc_id])
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(row), sum(w in count for w in row), n)
         assert r.base_score == pytest.approx(sum(np.log10((count.get(w, 0) + 0.5) / (n + 0.5 * (v + 1))) for w in row))
-        if listed > 40 and all(w in count for w in row):
-            chance = [max(pairs[a].get(b, 0) - 0.75, 0) / count[a] + 0.75 * len(pairs[a]) / count[a] * (count[b] + 0.5) / (n + 0.5 * ngram_lm.IDS)
-                      for a, b in zip(["", *row], row)]
-            assert r.score == pytest.approx(np.log10(chance).sum(), abs=len(row) * 0.5 / ngram_lm.STEPS + 1e-6)
+        chance = [(max(pairs.get(a, {}).get(b, 0) - 0.75, 0) + 0.75 * len(pairs[a]) * (count.get(b, 0) + 0.5) / (n + 0.5 * (v + 1))) / count[a]
+                  if a in count else (count.get(b, 0) + 0.5) / (n + 0.5 * (v + 1)) for a, b in zip(["", *row], row)]
+        assert r.score == pytest.approx(np.log10(chance).sum(), abs=len(row) * 0.5 / ngram_lm.STEPS + 1e-6)
 
 
 def test_archive_gives_back_every_record(spark, work_dir):
