@@ -10,12 +10,32 @@ very many edges is combined before the shuffle and split by the adaptive join.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acctflow.llm.tables import stored
 
 
+def spanning_forest(pairs: Iterable[tuple[list, list]]) -> list[tuple]:
+    """The links of ``pairs``, given as lists of both ends, that join what no earlier one joined."""
+    parent: dict = {}
+
+    def top(x):
+        while (up := parent.setdefault(x, x)) != x:
+            parent[x] = x = parent[up]
+        return x
+
+    links = []
+    for xs, ys in pairs:
+        for x, y in zip(xs, ys):
+            if x != y and (a := top(x)) != (b := top(y)):
+                parent[a] = b
+                links.append((x, y))
+    return links
+
+
 def _large_step(edges: DataFrame) -> DataFrame:
     both = edges.select("u", "v").union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acctflow.llm.components import connected_components
+from acctflow.llm.components import connected_components, spanning_forest
 from acctflow.llm.tables import free_name, small_text_batches, stored
 
 SEED = 42
@@ -83,24 +83,6 @@ def _close_pairs(left: np.ndarray, right: np.ndarray | None, max_bits: int) -> I
                 yield a[x], b[y]
 
 
-def _forest(pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> list[tuple[int, int]]:
-    """A spanning forest of ``pairs``."""
-    parent: dict[int, int] = {}
-
-    def top(x: int) -> int:
-        while (up := parent.setdefault(x, x)) != x:
-            parent[x] = x = parent[up]
-        return x
-
-    links = []
-    for xs, ys in pairs:
-        for x, y in zip(xs.tolist(), ys.tolist()):
-            if x != y and (a := top(x)) != (b := top(y)):
-                parent[a] = b
-                links.append((x, y))
-    return links
-
-
 def near_links(prints: DataFrame, max_bits: int, tile: int = TILE) -> DataFrame:
     """Links ``(u, v)`` that connect all distinct values of ``prints (fp)`` within ``max_bits`` bits of each other.
 
@@ -129,7 +111,8 @@ def near_links(prints: DataFrame, max_bits: int, tile: int = TILE) -> DataFrame:
             links = []
             for same, left, right in zip(*batch.columns):
                 left, right = (x.values.to_numpy().view(np.uint64) for x in (left, right))
-                links += _forest(_close_pairs(left, None if same.as_py() else right, max_bits))
+                pairs = _close_pairs(left, None if same.as_py() else right, max_bits)
+                links += spanning_forest((x.tolist(), y.tolist()) for x, y in pairs)
             pairs = np.array(links, np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["u", "v"])
 
