@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acctflow.llm import (decontaminate, licenses, ngram_lm, packing, pii, quality_classifier, quality_rules, simhash,
-                          url_rules, warc)
+from acctflow.llm import (decontaminate, licenses, ngram_join, ngram_lm, packing, phrases, pii, quality_classifier,
+                          quality_rules, simhash, url_rules, warc)
 from acctflow.llm.tables import read
 from acctflow.session import new_work_dir
 
@@ -82,3 +82,13 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     labels = read(spark, root, "labels").select("doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("unwanted"))
     judged = url_rules.judge_urls(read(spark, root, "pages").select("page_id", "url"), labels, URL_RULES)
     return judged.select("page_id", *[f"judged.{c}" for c in ("host", "path", "rule", "verdict")])
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's number of distinct four-word shingles and its group of documents that share 85 % of them."""
+    return ngram_join.similar_texts(read(spark, root, "documents"), size=4, percent=85)
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 strongest collocations of each language, of phrases that occur 100 times or more."""
+    return phrases.collocations(read(spark, root, "documents"), least=100, top=2000)
