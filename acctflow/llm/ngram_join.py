@@ -35,8 +35,8 @@ from acctflow.llm.tables import small_text_batches, stored
 
 # Texts and n-grams in one tile, on average.
 TILE, TILE_GRAMS = 1024, 1 << 20
-# Numbers in the matrix of one fragment.
-_CELLS = 1 << 23
+# Numbers that counting within one fragment takes at once.
+_CELLS = 1 << 22
 # Hashes below this bound are the first fragment, a quarter of all.
 _FIRST = -(1 << 62)
 _CACHE = 400_000
@@ -97,23 +97,41 @@ def _with_partners(sets: DataFrame, percent: int) -> DataFrame:
     return distinct.join(alone, "same", "left").where(100 * shared >= percent * F.col("n")).select("same", "n", "id")
 
 
-def _similar(ids: list, sizes: np.ndarray, sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, percent: int) -> Iterator[tuple[list, list]]:
-    """The similar pairs between the rows ``left`` and ``right`` of a tile pair; overlaps are summed over fragments."""
-    grams, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), list(map(len, sets)))
+def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """How many n-grams each two of ``sets`` share, summed over fragments of the order.
+
+    Within a fragment, n-grams of few sets count their pairs one by one, and those of many as a matrix product.
+    """
+    size = len(sets)
+    total = np.zeros((size, size), np.int64)
+    grams, owner = np.concatenate(sets), np.repeat(np.arange(size), list(map(len, sets)))
     order = np.argsort(grams, kind="stable")
     grams, owner = grams[order], owner[order]
     starts = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
-    counts = np.diff(np.append(starts, len(grams)))
-    common = np.repeat(counts > 1, counts)
-    owner, place = owner[common], np.repeat(np.cumsum(counts > 1) - 1, counts)[common]
-    overlap = np.zeros((len(left), len(right)), np.float64)
-    width = max(1, _CELLS // len(sets))
-    for first in range(0, int(place[-1]) + 1 if len(place) else 0, width):
-        a, b = np.searchsorted(place, (first, first + width))
-        held = np.zeros((len(sets), min(width, int(place[-1]) + 1 - first)), np.float32)
-        held[owner[a:b], place[a:b] - first] = 1
-        overlap += held[left] @ held[right].T
-    x, y = np.nonzero(100 * overlap >= percent * (sizes[left][:, None] + sizes[right][None] - overlap))
+    held_by = np.diff(np.append(starts, len(grams)))
+    starts, held_by = starts[held_by > 1], held_by[held_by > 1]
+    few = held_by <= max(2, size // 11)
+    work = np.cumsum(np.where(few, held_by ** 2, size))
+    cuts = np.searchsorted(work, np.arange(0, work[-1] + _CELLS, _CELLS)) if len(work) else []
+    for first, last in zip(cuts, cuts[1:]):
+        at, n, rare = starts[first:last], held_by[first:last], few[first:last]
+        for k in np.unique(n[rare]):
+            holders = owner[at[rare & (n == k)][:, None] + np.arange(k)]
+            total += np.bincount((holders[:, :, None] * size + holders[:, None, :]).ravel(), minlength=size * size).reshape(size, size)
+        if not rare.all():
+            n = n[~rare]
+            place = np.repeat(np.arange(len(n)), n)
+            within = np.arange(len(place)) - np.repeat(np.cumsum(n) - n, n)
+            held = np.zeros((size, len(n)), np.float32)
+            held[owner[np.repeat(at[~rare], n) + within], place] = 1
+            total += (held @ held.T).astype(np.int64)
+    return total
+
+
+def _similar(ids: list, sizes: np.ndarray, sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, percent: int) -> Iterator[tuple[list, list]]:
+    """The similar pairs between the rows ``left`` and ``right`` of a tile pair."""
+    shared = _overlaps(sets)[np.ix_(left, right)]
+    x, y = np.nonzero(100 * shared >= percent * (sizes[left][:, None] + sizes[right][None] - shared))
     yield [ids[i] for i in left[x].tolist()], [ids[i] for i in right[y].tolist()]
 
 
@@ -149,7 +167,7 @@ def _links(sets: DataFrame, percent: int, tile: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], kind) for k in (0, 1)], names=["u", "v"])
 
     kind = pa.int64()
-    return tiles.mapInArrow(run, "u long, v long").distinct()
+    return stored(tiles.mapInArrow(run, "u long, v long").distinct(), "ngram_links")
 
 
 def similar_texts(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text", tile: int = TILE) -> DataFrame:

@@ -15,6 +15,7 @@ whole texts, by aggregations that combine before each shuffle.
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
@@ -109,9 +110,11 @@ def _count(lang: str, words: list[bytes], new: np.ndarray, old: np.ndarray | Non
 
 def _pass(texts: DataFrame, new: np.ndarray, old: np.ndarray | None, least: int) -> DataFrame:
     """The phrases that occur ``least`` times, of those that ``new`` calls for and ``old`` did not; word totals as phrase ''."""
-    shared = texts.sparkSession.sparkContext.broadcast((new, old))
+    # Most bits are unset, so the packed bitmaps are as small as the proposal.
+    shared = texts.sparkSession.sparkContext.broadcast([None if x is None else zlib.compress(x, 1) for x in (new, old)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bitmaps = [None if x is None else np.frombuffer(zlib.decompress(x), np.uint8) for x in shared.value]
         waiting: dict[str, list[bytes]] = defaultdict(list)
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -119,16 +122,18 @@ def _pass(texts: DataFrame, new: np.ndarray, old: np.ndarray | None, least: int)
                     waiting[lang] += part.replace(b"\n", b" . ").split()
                     waiting[lang].append(_END)
                     if len(waiting[lang]) >= CHUNK:
-                        yield from _count(lang, waiting.pop(lang), *shared.value)
+                        yield from _count(lang, waiting.pop(lang), *bitmaps)
             if sum(map(len, waiting.values())) >= CHUNK:
                 lang = max(waiting, key=lambda k: len(waiting[k]))
-                yield from _count(lang, waiting.pop(lang), *shared.value)
+                yield from _count(lang, waiting.pop(lang), *bitmaps)
         for lang, words in waiting.items():
-            yield from _count(lang, words, *shared.value)
+            yield from _count(lang, words, *bitmaps)
 
     counted = texts.mapInArrow(run, _COUNTED).groupBy("lang", "phrase").agg(
         F.first("words").alias("words"), F.sum("n").alias("n"), F.first("bit").alias("bit"), F.first("proposed").alias("proposed"))
-    return counted.where((F.col("n") >= least) | (F.col("words") == 0))
+    result = stored(counted.where((F.col("n") >= least) | (F.col("words") == 0)), "phrases")
+    shared.destroy()
+    return result
 
 
 def _bitmap(bits: DataFrame) -> np.ndarray:
@@ -146,7 +151,7 @@ def _mine(texts: DataFrame, proposed: np.ndarray, least: int) -> tuple[DataFrame
     """All phrases that occur ``least`` times in ``texts (lang, text)``, from a first proposal, and the last one."""
     found, old = None, None
     while True:
-        now = stored(_pass(texts, proposed, old, least), "phrases")
+        now = _pass(texts, proposed, old, least)
         found = now if found is None else found.unionByName(now)
         missed = _bitmap(now.where(~F.col("proposed") & (F.col("words") < LONGEST)).select("bit"))
         if not missed.any():
