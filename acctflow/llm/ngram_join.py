@@ -30,6 +30,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from acctflow.llm.bits import BitSet
 from acctflow.llm.components import connected_components, spanning_forest
 from acctflow.llm.tables import small_text_batches, stored
 
@@ -70,21 +71,26 @@ def _lists(parts: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*parts, np.empty(0, np.int64)])))
 
 
-def _sets(texts: DataFrame, size: int, whole: bool) -> DataFrame:
+def _sets(texts: DataFrame, size: int, only: BitSet | None = None) -> DataFrame:
     """``(id, n, same, grams)`` per row of ``texts (id, text)``.
 
-    ``same`` is equal for equal sets.  ``grams`` has the first fragment, or all if ``whole``.
+    ``same`` is equal for equal sets.  ``grams`` has the first fragment; or all
+    n-grams, of those rows alone whose hashed id may be in ``only``.
     """
+    shared = texts.sparkSession.sparkContext.broadcast(only)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _WordHashes()
         for batch in batches:
+            if shared.value is not None:
+                batch = batch.filter(pa.array(shared.value.has(batch.column(2).to_numpy().view(np.uint64))))
             sets = [_grams(t.as_py(), size, hashes) for t in batch.column(1)]
             same = np.fromiter((xxhash.xxh3_64_intdigest(s) for s in sets), np.uint64, len(sets)).view(np.int64)
-            parts = sets if whole else [s[:np.searchsorted(s, _FIRST)] for s in sets]
+            parts = sets if shared.value is not None else [s[:np.searchsorted(s, _FIRST)] for s in sets]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.array([*map(len, sets)], np.int64)), pa.array(same), _lists(parts)],
                                              names=["id", "n", "same", "grams"])
 
-    return small_text_batches(texts).mapInArrow(run, f"id {texts.schema['id'].dataType.simpleString()}, n long, same long, grams array<long>")
+    return small_text_batches(texts).select("id", "text", F.xxhash64("id")).mapInArrow(run, f"id {texts.schema['id'].dataType.simpleString()}, n long, same long, grams array<long>")
 
 
 def _with_partners(sets: DataFrame, percent: int) -> DataFrame:
@@ -182,9 +188,10 @@ def similar_texts(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str
     that has one, and link no others.  Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    prints = stored(_sets(texts, size, whole=False), "ngram_sets")
+    prints = stored(_sets(texts, size), "ngram_sets")
     likely = stored(_with_partners(prints, percent), "ngram_likely")
-    sets = stored(_sets(texts.join(likely.select("id"), "id", "left_semi"), size, whole=True).dropDuplicates(["id", "same"]), "ngram_likely_sets")
+    sets = _sets(texts, size, only=BitSet.of(likely.select(F.xxhash64("id")))).join(likely.select("id", "same"), ["id", "same"], "left_semi")
+    sets = stored(sets.dropDuplicates(["id", "same"]), "ngram_likely_sets")
     chosen = stored(_with_partners(sets, percent), "ngram_chosen")
     roots = connected_components(_links(sets.join(chosen.select("same", "id"), ["same", "id"], "left_semi").select("id", "n", "grams"), percent, tile))
     first = prints.where("n > 0").groupBy("same").agg(F.min("id").alias("node"))

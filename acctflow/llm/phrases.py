@@ -9,13 +9,13 @@ be frequent, longer ones may have been missed, so another pass counts what it
 opens up, until no pass finds such a phrase.
 
 The proposal is a bitmap of fixed size that phrases hash into.  Two phrases on
-one bit cost a few needless counts, never a wrong one: phrases are counted as
-whole texts, by aggregations that combine before each shuffle.
+one bit cost a few needless counts, never a wrong one.  Phrases are counted
+under two 64-bit numbers, that of their first words and that of their last one;
+only frequent phrases are turned back into text.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
@@ -24,24 +24,23 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from acctflow.llm.bits import BitSet
 from acctflow.llm.tables import small_text_batches, stored
 
 LONGEST = 5
-# The bitmap of proposed phrases has 2 ** BITS bits (16 MB).
-BITS = 27
-# The share of pieces in the sample, and how far below its expected count a phrase is still proposed.
-SHARE, MARGIN = 1 / 8, 1 / 4
+# The share of pieces in the sample, and the part of its expected count at which a phrase is proposed.
+SHARE, MARGIN = 1 / 8, 1 / 2
 # Words whose phrases a task counts together before it hands them on.
-CHUNK = 1 << 20
+CHUNK = 1 << 19
 # Bytes of text taken up at once; longer texts are cut where a piece ends.
 _SLICE = 8 << 20
 _END = b"."
 _MARKS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", b"\n" * 10 + b" ")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_COUNTED = "lang string, phrase string, words int, n long, bit long, proposed boolean"
+_FIELDS = {"before": pa.int64(), "last": pa.int64(), "n": pa.int64(), "lang": pa.string(), "word": pa.string()}
 
 
 def _slices(text: str | None) -> Iterator[bytes]:
@@ -55,108 +54,127 @@ def _slices(text: str | None) -> Iterator[bytes]:
         at = end
 
 
-def _has(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    at = hashes >> np.uint64(64 - BITS)
-    return (bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+def _joined(before: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The number of a phrase, from those of its first words and of its last word."""
+    found = (before ^ before >> np.uint64(29)) * _STEP + last
+    return found ^ found >> np.uint64(32)
 
 
-def _count(lang: str, words: list[bytes], new: np.ndarray, old: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """Counts of the phrases in ``words`` that the bitmap ``new`` calls for and ``old`` did not.
+def _rows(**columns) -> pa.RecordBatch:
+    size = len(next(iter(columns.values())))
+    return pa.RecordBatch.from_arrays([pa.array(columns[c], kind) if c in columns else pa.nulls(size, kind) for c, kind in _FIELDS.items()],
+                                      names=list(_FIELDS))
 
-    ``words`` holds ``_END`` where a piece ends.  Phrases get numbers from the
-    number of their first words and their last word, so equal numbers mean equal words.
+
+def _same_words(ids: np.ndarray, at: np.ndarray, size: int, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of the phrases of ``size`` words that start at ``at``, the index of the first of each kind, and how many there are."""
+    first, kind, n = np.unique(numbers, return_index=True, return_inverse=True, return_counts=True)[1:]
+    if any((ids[at + k] != ids[at[first] + k][kind]).any() for k in range(size)):  # two phrases with one number
+        first, n = np.unique(np.stack([ids[at + k] for k in range(size)]), axis=1, return_index=True, return_counts=True)[1:]
+    return first, n
+
+
+def _count(lang: str, words: list[bytes], new: BitSet, old: BitSet | None, named: set[int]) -> Iterator[pa.RecordBatch]:
+    """Counts of the phrases in ``words`` that ``new`` calls for and ``old`` did not, and the texts of newly proposed words.
+
+    ``words`` holds ``_END`` where a piece ends.  ``named`` has the words whose texts this task has given.
     """
     number = defaultdict(count().__next__)
     number[_END]
     ids = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
     seed = xxhash.xxh32_intdigest(lang)
-    word_hash = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in number), np.uint64, len(number))[ids]
-
-    def batch(size: int, phrases: list[bytes], n: np.ndarray, hashes: np.ndarray, proposed: np.ndarray) -> pa.RecordBatch:
-        rows = len(phrases)
-        return pa.RecordBatch.from_arrays(
-            [pa.array([lang] * rows), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(np.full(rows, size, np.int32)),
-             pa.array(n), pa.array((hashes >> np.uint64(64 - BITS)).astype(np.int64)), pa.array(proposed)],
-            names=["lang", "phrase", "words", "n", "bit", "proposed"])
-
-    inside = ids != 0
-    hashes, group = word_hash, ids
-    known = inside & _has(new, hashes)
-    before = None if old is None else inside & _has(old, hashes)
+    vocabulary = list(number)
+    word_numbers = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in vocabulary), np.uint64, len(vocabulary))
+    proposed = new.has(word_numbers)
+    proposed[0] = False
+    counted = np.zeros(len(vocabulary), bool) if old is None else old.has(word_numbers)
+    counted[0] = False
+    names = [i for i in np.flatnonzero(proposed & ~counted).tolist() if int(word_numbers[i]) not in named]
+    named.update(word_numbers[names].tolist())
+    yield _rows(n=np.zeros(len(names), np.int64), last=word_numbers[names].view(np.int64), lang=[lang] * len(names),
+                word=[vocabulary[i].decode() for i in names])
     if old is None:
-        first = np.unique(ids, return_index=True)[1][0 if inside.all() else 1:]
-        n = np.bincount(ids, minlength=len(number))[ids[first]]
-        yield batch(1, [words[i] for i in first.tolist()], n, hashes[first], known[first])
-        yield batch(0, [b""], np.array([inside.sum()]), np.zeros(1, np.uint64), np.ones(1, bool))
+        n = np.bincount(ids, minlength=len(vocabulary))[1:]
+        yield _rows(before=np.zeros(len(n), np.int64), last=word_numbers[1:].view(np.int64), n=n)
+        yield _rows(n=[int(n.sum())], lang=[lang])
+    known, before = proposed[ids], counted[ids]
+    numbers, word_numbers = word_numbers[ids], word_numbers[ids]
     for size in range(2, LONGEST + 1):
-        if len(ids) < size:
+        known, before = known[:-1] & known[1:], before[:-1] & before[1:]
+        at = np.flatnonzero(known)
+        if not len(at):
             return
-        hashes = hashes[:-1] * _STEP + word_hash[size - 1:]
-        open_ = known[:-1] & known[1:]
-        at = np.flatnonzero(open_)
-        first, group_at, n = np.unique(group[at] * len(number) + ids[at + size - 1], return_index=True, return_inverse=True, return_counts=True)[1:]
-        group = np.zeros(len(open_), np.int64)
-        group[at] = group_at
-        known = open_ & _has(new, hashes)
-        first = at[first]
-        if before is not None:
-            counted = before[:-1] & before[1:]
-            before = counted & _has(old, hashes)
-            fresh = ~counted[first]
-            first, n = first[fresh], n[fresh]
-        if len(first):
-            yield batch(size, [b" ".join(words[i:i + size]) for i in first.tolist()], n, hashes[first], known[first])
-
-
-def _pass(texts: DataFrame, new: np.ndarray, old: np.ndarray | None, least: int) -> DataFrame:
-    """The phrases that occur ``least`` times, of those that ``new`` calls for and ``old`` did not; word totals as phrase ''."""
-    # Most bits are unset, so the packed bitmaps are as small as the proposal.
-    shared = texts.sparkSession.sparkContext.broadcast([None if x is None else zlib.compress(x, 1) for x in (new, old)])
+        first_words, last = numbers[at], word_numbers[at + size - 1]
+        numbers[at] = now = _joined(first_words, last)
+        fresh = np.flatnonzero(~before[at])
+        if len(fresh):
+            first, n = _same_words(ids, at[fresh], size, now[fresh])
+            place = fresh[first]
+            yield _rows(before=first_words[place].view(np.int64), last=last[place].view(np.int64), n=n)
+        known[at] = new.has(now)
+        if old is not None:
+            before[at] &= old.has(now)
+
+
+def _pass(texts: DataFrame, new: BitSet, old: BitSet | None, least: int) -> DataFrame:
+    """One pass over ``texts``: phrases that occur ``least`` times, texts of words, and word totals, as rows of ``_FIELDS``."""
+    shared = texts.sparkSession.sparkContext.broadcast((new, old))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bitmaps = [None if x is None else np.frombuffer(zlib.decompress(x), np.uint8) for x in shared.value]
         waiting: dict[str, list[bytes]] = defaultdict(list)
+        named: set[int] = set()
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 for part in _slices(text.as_py()):
                     waiting[lang] += part.replace(b"\n", b" . ").split()
                     waiting[lang].append(_END)
-                    if len(waiting[lang]) >= CHUNK:
-                        yield from _count(lang, waiting.pop(lang), *bitmaps)
-            if sum(map(len, waiting.values())) >= CHUNK:
-                lang = max(waiting, key=lambda k: len(waiting[k]))
-                yield from _count(lang, waiting.pop(lang), *bitmaps)
+                    if sum(map(len, waiting.values())) >= CHUNK:
+                        most = max(waiting, key=lambda k: len(waiting[k]))
+                        yield from _count(most, waiting.pop(most), *shared.value, named)
         for lang, words in waiting.items():
-            yield from _count(lang, words, *bitmaps)
+            yield from _count(lang, words, *shared.value, named)
 
-    counted = texts.mapInArrow(run, _COUNTED).groupBy("lang", "phrase").agg(
-        F.first("words").alias("words"), F.sum("n").alias("n"), F.first("bit").alias("bit"), F.first("proposed").alias("proposed"))
-    result = stored(counted.where((F.col("n") >= least) | (F.col("words") == 0)), "phrases")
+    counted = texts.mapInArrow(run, "before long, last long, n long, lang string, word string")
+    counted = counted.groupBy("before", "last", "lang", "word").agg(F.sum("n").alias("n"))
+    result = stored(counted.where((F.col("n") >= least) | F.col("lang").isNotNull()), "phrases")
     shared.destroy()
     return result
 
 
-def _bitmap(bits: DataFrame) -> np.ndarray:
-    """A bitmap with the given ``bit`` numbers set."""
-    parts = bits.groupBy(F.bitmap_bucket_number(F.col("bit") + 1).alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(F.col("bit") + 1)).alias("bits")).collect()
-    bitmap = np.zeros(1 << (BITS - 3), np.uint8)
-    for part in parts:
-        at = (part.part - 1) * len(part.bits)
-        bitmap[at:at + len(part.bits)] = np.frombuffer(part.bits, np.uint8)
-    return bitmap
+def _phrase_number() -> Column:
+    """The number of a counted phrase; a single word has that of its last word."""
+    @F.arrow_udf("bigint")
+    def run(before: pa.Array, last: pa.Array) -> pa.Array:
+        before, last = (np.asarray(x, np.int64).view(np.uint64) for x in (before, last))
+        return pa.array(np.where(before == 0, last, _joined(before, last)).view(np.int64))
 
+    return run("before", "last")
 
-def _mine(texts: DataFrame, proposed: np.ndarray, least: int) -> tuple[DataFrame, np.ndarray]:
+
+def _mine(texts: DataFrame, proposed: BitSet, least: int) -> tuple[DataFrame, BitSet]:
     """All phrases that occur ``least`` times in ``texts (lang, text)``, from a first proposal, and the last one."""
     found, old = None, None
     while True:
         now = _pass(texts, proposed, old, least)
         found = now if found is None else found.unionByName(now)
-        missed = _bitmap(now.where(~F.col("proposed") & (F.col("words") < LONGEST)).select("bit"))
-        if not missed.any():
+        frequent = BitSet.of(now.where("before is not null").select(_phrase_number()))
+        if frequent <= proposed:
             return found, proposed
-        proposed, old = proposed | missed, proposed
+        proposed, old = proposed | frequent, proposed
+
+
+def _with_texts(found: DataFrame) -> DataFrame:
+    """``(lang, phrase, words, n)`` of the result of :func:`_mine`."""
+    names = found.where("word is not null").select("last", "lang", "word").distinct()
+    counts = found.where("before is not null").select("before", "last", "n", _phrase_number().alias("number"))
+    words = counts.where("before = 0").join(names, "last").select("number", "lang", F.col("word").alias("phrase"), F.lit(1).alias("words"), "n")
+    every, level = found.where("last is null").select("lang", F.lit("").alias("phrase"), F.lit(0).alias("words"), "n"), words
+    for size in range(2, LONGEST + 1):
+        every = every.unionByName(level.drop("number"))
+        first = level.select(F.col("number").alias("before"), F.col("phrase").alias("first"))
+        level = stored(counts.join(first, "before").join(names, "last").select(
+            "number", "lang", F.concat_ws(" ", "first", "word").alias("phrase"), F.lit(size).alias("words"), "n"), "phrase_texts")
+    return stored(every.unionByName(level.drop("number")), "phrase_texts")
 
 
 def _sample(texts: DataFrame, share: float) -> DataFrame:
@@ -184,8 +202,7 @@ def frequent_phrases(docs: DataFrame, least: int, share: float = SHARE, text_col
     texts = small_text_batches(docs).select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
     sample = stored(_sample(texts, share), "phrase_sample")
     enough = max(2, round(least * share * MARGIN))
-    proposed = _mine(sample, np.zeros(1 << (BITS - 3), np.uint8), enough)[1]
-    return _mine(texts, proposed, least)[0].select("lang", "phrase", "words", "n")
+    return _with_texts(_mine(texts, _mine(sample, BitSet(), enough)[1], least)[0])
 
 
 def collocations(docs: DataFrame, least: int = 100, top: int = 2000, share: float = SHARE,
