@@ -252,19 +252,17 @@ def chunk_snapshot(spark: SparkSession, root: str, run_date: dt.date | str = RUN
 
 def outbox_batches(spark: SparkSession, root: str, run_date: dt.date | str = RUN_DATE,
                    out_dir: str | None = None) -> DataFrame:
-    """Create, update and link bodies of the daily sync, at most 100 items each; written as a table."""
-    run_date = as_date(run_date)
-    crm = _crm(spark, root)
-    conformed = _daily_conformed(spark, root, run_date)
-    keys = crm.accounts.select(KEY)
-    created = merge.create_accounts(conformed, crm.accounts)
-    updated = conformed.join(keys, KEY, "left_semi")
-    # Only accounts that pass the schema checks are created, so only they get links.
-    linked = merge.create_accounts(validate.accepted(validate.check(conformed)), crm.accounts)
-    new_links = links.link_accounts(linked, crm.companies, crm.contacts)
-    items = batching.sync_items(created, updated, new_links)
-    out = _out(spark, out_dir, "outbox_batches")
-    return persist(batching.outbox(items, run_date.isoformat()).drop("run_tag"), out)
+    """Create, update and link bodies of the daily sync, at most 100 items each.
+
+    Rows that break the account schema are not sent but written as ``rejects``.
+    """
+    crm, out = _crm(spark, root), _out(spark, out_dir, "outbox_batches")
+    staged = sync.stage(spark, snapshot.daily_snapshot(_facts(spark, root), run_date), crm.accounts, out)
+    rows = validate.accepted(staged)
+    created, updated = (rows.where(F.col("op") == op) for op in (merge.CREATE, merge.UPDATE))
+    created = created.withColumn("account_id", merge.new_account_id(KEY))
+    items = batching.sync_items(created, updated, links.link_accounts(created, crm.companies, crm.contacts))
+    return persist(batching.outbox(items, as_date(run_date).isoformat()).drop("run_tag"), f"{out}/outbox")
 
 
 def deliver_batches(spark: SparkSession, root: str, sender=delivery.dry_run_sender,

@@ -8,12 +8,12 @@ folder it is given:
 * ``accounts`` the next accounts table, partitioned by ``op`` (create / update / keep)
 * ``links``    links of the accounts created in this run, minus links already stored
 * ``outbox``   create, update and link request bodies of at most 100 items
-* ``progress`` one marker per finished run date (daily jobs)
 
-Daily jobs partition every table by ``run_date`` (accounts get one folder per
-day), so several days share one folder.  A job never writes over the folder
-it reads; a failed run is repeated by running it again, and a rerun for the
-same day on its own output changes nothing.
+Daily jobs partition every table by ``run_date`` and write each attempt into a
+folder of its own, which a log names once all its tables are there
+(:mod:`acctflow.plans.run_log`).  So a run that stops changes nothing that
+finished days return; it is repeated by running it again.  A rerun for the same
+day on its own output changes nothing.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 from acctflow.functions.dates import as_date
 from acctflow.operators import batching, links as links_ops, merge, validate
 from acctflow.operators.snapshot import daily_snapshot_range, history_snapshot
+from acctflow.plans.run_log import RunLog
 from acctflow.sources.schemas import (
     ACCOUNT_COLUMNS,
     ACCOUNT_LINKS,
@@ -39,7 +40,7 @@ from acctflow.sources.schemas import (
     REJECTS,
     VALUE_COLUMNS,
 )
-from acctflow.sources.sinks import persist, read_if_exists, read_written, write_table
+from acctflow.sources.sinks import persist, read_written, write_table
 from acctflow.sources.tables import CrmTables, FactTables
 
 
@@ -173,18 +174,6 @@ def _days(first: dt.date, last: dt.date) -> list[dt.date]:
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
 
 
-def _write_days(df: DataFrame, path: str, days: list[dt.date]) -> DataFrame:
-    """Write ``df`` and read it back; of a table that exists, exactly ``days`` are replaced.
-
-    A day may have rows from an earlier attempt and none now, so days that are there are emptied first.
-    """
-    before = read_if_exists(df.sparkSession, path)
-    if before is not None and "run_date" in before.columns:
-        for row in before.where(F.col("run_date").isin(days)).select("run_date").distinct().collect():
-            write_table(df.limit(0).drop("run_date"), f"{path}/run_date={row.run_date.isoformat()}")
-    return persist(df, path, ["run_date"], dynamic=True)
-
-
 def route_days(facts: FactTables, accounts: DataFrame, days: list[dt.date]) -> DataFrame:
     """Checked snapshot rows of several run dates with ``op``, as applying the days in order routes them.
 
@@ -230,17 +219,18 @@ def catch_up_plan(facts: FactTables, accounts: DataFrame, first_run: dt.date | s
 
 
 def stage_days(spark: SparkSession, facts: FactTables, crm: CrmTables, days: list[dt.date],
-               state_dir: str) -> DataFrame:
+               out_dir: str) -> DataFrame:
     """Route several run dates in one pass (:func:`route_days`); write staged rows, rejects, links and outbox.
 
     Returns the staged rows read back.
     """
+    by_day = ["run_date"]
     ok = F.size(validate.VIOLATION) == 0
     routed = route_days(facts, crm.accounts, days)
-    staged = _write_days(routed, f"{state_dir}/staged", days).where(F.col("run_date").isin(days))
+    staged = persist(routed, f"{out_dir}/staged", by_day)
     reject_rows = (staged.select("run_date", KEY, F.explode(validate.VIOLATION).alias("v"))
                    .select(KEY, "v.column_name", "v.rule", "v.value", "run_date"))
-    _write_days(reject_rows, f"{state_dir}/rejects", days)
+    write_table(reject_rows, f"{out_dir}/rejects", by_day)
     accepted = staged.where(ok)
     created = accepted.where(F.col("op") == merge.CREATE).select(
         "run_date", merge.new_account_id(KEY).alias("account_id"), KEY)
@@ -248,15 +238,14 @@ def stage_days(spark: SparkSession, facts: FactTables, crm: CrmTables, days: lis
     day_of = created.select(F.col("account_id").alias("_acc"), "run_date")
     new = (links_ops.new_links(fresh, crm.links).join(day_of, F.col("account_id") == F.col("_acc"))
            .select(*links_ops.LINK_COLUMNS, "run_date"))
-    links_written = _write_days(new, f"{state_dir}/links", days).where(F.col("run_date").isin(days))
+    links_written = persist(new, f"{out_dir}/links", by_day)
     tag = F.col("run_date").cast("string").alias("run_tag")
     creates = accepted.where(F.col("op") == merge.CREATE).select(
         merge.new_account_id(KEY).alias("account_id"), *PROPERTY_COLUMNS, tag)
     updates = accepted.where(F.col("op") == merge.UPDATE).select(*PROPERTY_COLUMNS, tag)
     items = batching.sync_items(creates, updates, links_written.select(*links_ops.LINK_COLUMNS, tag))
-    _write_days(batching.outbox(items, stable_input=True).withColumn("run_date", F.to_date("run_tag"))
-                .drop("run_tag"),
-                f"{state_dir}/outbox", days)
+    write_table(batching.outbox(items, stable_input=True).withColumn("run_date", F.to_date("run_tag")).drop("run_tag"),
+                f"{out_dir}/outbox", by_day)
     return staged
 
 
@@ -294,49 +283,36 @@ def accounts_by_day(accounts: DataFrame, accepted: DataFrame, days: list[dt.date
     )
 
 
-def _finished_days(spark: SparkSession, state_dir: str) -> dict[dt.date, dt.datetime]:
-    """When each run date recorded below ``state_dir`` was last finished."""
-    progress = read_if_exists(spark, f"{state_dir}/progress")
-    if progress is None:
-        return {}
-    rows = progress.groupBy(F.col("run_date").cast("date").alias("run_date")).agg(F.max("finished_at").alias("finished_at"))
-    return {r.run_date: r.finished_at for r in rows.collect()}
-
-
 def sync_days(spark: SparkSession, facts: FactTables, crm: CrmTables, first_run: dt.date | str,
               last_run: dt.date | str, state_dir: str, days_per_step: int = 16) -> DataFrame:
     """Apply the daily sync for each run date in order, from the first one that is not finished.
 
-    A day is finished if it is recorded below ``state_dir/progress`` and the
-    day before it was not done anew since.  Each day builds on the accounts of
-    the one before, so every day after a gap is done again.  If the day before
-    ``first_run`` is recorded there too, the range goes on from its accounts,
-    else from ``crm.accounts``.
+    A day is finished if the log in ``state_dir`` names it and the day before it
+    was not done anew since.  Each day builds on the accounts of the one
+    before, so every day after a gap is done again.  If the day before
+    ``first_run`` is in the log too, the range goes on from its accounts, else
+    from ``crm.accounts``.
 
     Pending days are processed in steps of ``days_per_step``.  Each step writes
-    the staged rows, rejects, links and outbox of its days in one pass
-    (partitioned by ``run_date``), then the accounts after each of its days
-    (``state_dir/accounts/run_date=<day>``) in one more, then a marker per day.
-    A stop loses at most the step in which it falls.  Returns the accounts
-    after the last day.
+    the staged rows, rejects, links and outbox of its days in one pass, the
+    accounts after each of its days in one more, and then logs its days.  A stop
+    loses at most the step in which it falls, and until then every day returns
+    what it did before.  Returns the accounts after the last day.
     """
     first, last = as_date(first_run), as_date(last_run)
-    done = _finished_days(spark, state_dir)
+    log = RunLog(spark, state_dir)
+    done = log.finished()
     before = first - dt.timedelta(days=1)
     pending = _days(first, last)
-    while pending and pending[0] in done and (before not in done or done[pending[0]] >= done[before]):
+    while pending and pending[0] in done and (before not in done or done[pending[0]].at >= done[before].at):
         before = pending.pop(0)
-    accounts = crm.accounts
-    if before in done:
-        accounts = SyncRun(spark, state_dir, before).accounts
+    accounts = SyncRun(spark, done[before].folder, before).accounts if before in done else crm.accounts
     for i in range(0, len(pending), max(1, days_per_step)):
-        step = pending[i:i + max(1, days_per_step)]
-        staged = stage_days(spark, facts, crm.with_accounts(accounts), step, state_dir)
-        _write_days(accounts_by_day(accounts, validate.accepted(staged), step), f"{state_dir}/accounts", step)
-        markers = spark.range(1).select(F.explode(F.sequence(F.lit(step[0]), F.lit(step[-1]))).alias("run_date"),
-                                        F.current_timestamp().alias("finished_at"))
-        persist(markers, f"{state_dir}/progress", ["run_date"], dynamic=True)
-        accounts = SyncRun(spark, state_dir, step[-1]).accounts
+        step, folder = pending[i:i + max(1, days_per_step)], log.new_folder()
+        staged = stage_days(spark, facts, crm.with_accounts(accounts), step, folder)
+        write_table(accounts_by_day(accounts, validate.accepted(staged), step), f"{folder}/accounts", ["run_date"])
+        log.finish(step, folder)
+        accounts = SyncRun(spark, folder, step[-1]).accounts
     return accounts
 
 
@@ -345,7 +321,7 @@ def daily_sync(spark: SparkSession, facts: FactTables, crm: CrmTables, run_date:
     """Upsert yesterday's snapshot into accounts and link only the accounts it creates."""
     day = as_date(run_date)
     sync_days(spark, facts, crm, day, day, out_dir)
-    return SyncRun(spark, out_dir, day)
+    return SyncRun(spark, RunLog(spark, out_dir).finished()[day].folder, day)
 
 
 def replay_daily_syncs(spark: SparkSession, facts: FactTables, crm: CrmTables, first_run: dt.date | str,

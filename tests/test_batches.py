@@ -58,7 +58,9 @@ def test_outbox_laws(spark, sf001, work_dir):
         assert 1 <= r.n_rows <= 100 and len(inputs) == r.n_rows
         items.setdefault(r.op, []).extend(json.dumps(i, sort_keys=True) for i in inputs)
     f, crm = FactTables.load(spark, sf001), CrmTables.load(spark, sf001)
-    conformed = validate.conform(snapshot.daily_snapshot(f, jobs.RUN_DATE))
+    checked = validate.check(validate.conform(snapshot.daily_snapshot(f, jobs.RUN_DATE)))
+    conformed, rejected = validate.accepted(checked), {r.tenant_id for r in validate.rejects(checked).collect()}
+    assert rejected and {r.tenant_id for r in spark.read.parquet(f"{work_dir}/rejects").collect()} == rejected
     created = merge.create_accounts(conformed, crm.accounts)
     expected = sorted(json.dumps(json.loads(r.item), sort_keys=True) for r in batching.create_items(created).collect())
     assert sorted(items["create"]) == expected

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import DataFrameWriter
+
 from acctflow.operators import links
 from acctflow.plans import jobs, sync
+from acctflow.plans.run_log import RunLog
 from acctflow.sources.tables import CrmTables, FactTables
 
 
@@ -31,11 +34,10 @@ def test_replay_resumes_after_a_stop(spark, sf001, work_dir):
     resumed = sync.replay_daily_syncs(spark, f, crm, first, last, f"{work_dir}/resumed")
     unbroken = sync.replay_daily_syncs(spark, f, crm, first, last, f"{work_dir}/unbroken")
     assert _rows(resumed) == _rows(unbroken)
-    per_day = spark.read.parquet(f"{work_dir}/resumed/progress").select("run_date").distinct().count()
-    assert per_day == (last - first).days + 1
-    a = _rows(spark.read.parquet(f"{work_dir}/resumed/links"))
-    b = _rows(spark.read.parquet(f"{work_dir}/unbroken/links"))
-    assert a == b
+    logs = [RunLog(spark, f"{work_dir}/{name}") for name in ("resumed", "unbroken")]
+    assert len(logs[0].finished()) == (last - first).days + 1
+    a, b = (_rows(log.table("links")) for log in logs)
+    assert a and a == b
 
 
 def test_write_new_links_then_nothing_left(spark, sf001, work_dir):
@@ -67,13 +69,30 @@ def test_a_replay_fills_gaps_and_goes_on_from_the_day_before(spark, sf0001, work
     assert _rows(filled) == _rows(sync.replay_daily_syncs(spark, f, crm, day(1), day(5), f"{work_dir}/whole"))
 
 
-def test_a_retry_leaves_no_links_of_the_attempt_before(spark, sf001, work_dir):
-    f, crm = FactTables.load(spark, sf001), CrmTables.load(spark, sf001)
-    first = sync.stage_days(spark, f, crm, [jobs.RUN_DATE], work_dir)
-    assert sync.SyncRun(spark, work_dir, jobs.RUN_DATE).links.count() > 0
-    created = first.where("op = 'create'").selectExpr("tenant_id AS account_id", "*").drop("op", "run_date")
-    created = created.select(*crm.accounts.columns)
-    now = crm.accounts.unionByName(spark.createDataFrame(created.collect(), created.schema))
-    sync.daily_sync(spark, f, crm.with_accounts(now), jobs.RUN_DATE, work_dir)
-    run = sync.SyncRun(spark, work_dir, jobs.RUN_DATE)
-    assert run.links.count() == 0 and run.outbox.where("op <> 'update'").count() == 0
+def test_a_stopped_replay_changes_no_finished_day(spark, sf0001, work_dir, monkeypatch):
+    """Stops the replay of a gap at each of its writes in turn, the log's included."""
+    f, crm = FactTables.load(spark, sf0001), CrmTables.load(spark, sf0001)
+    day = lambda k: dt.date(2024, 3, k)
+    before = _rows(sync.daily_sync(spark, f, crm, day(3), work_dir).accounts)
+    write, stopped = DataFrameWriter.parquet, 0
+    for allowed in range(20):
+        left = [allowed]
+
+        def parquet(self, *args, **kwargs):
+            if not left[0]:
+                raise RuntimeError("stopped")
+            left[0] -= 1
+            return write(self, *args, **kwargs)
+
+        monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+        try:
+            sync.replay_daily_syncs(spark, f, crm, day(2), day(3), work_dir)
+            break
+        except RuntimeError:
+            stopped += 1
+        finally:
+            monkeypatch.setattr(DataFrameWriter, "parquet", write)
+        assert before and _rows(sync.daily_sync(spark, f, crm, day(3), work_dir).accounts) == before
+    assert stopped > 5
+    whole = sync.replay_daily_syncs(spark, f, crm, day(2), day(3), f"{work_dir}/whole")
+    assert _rows(sync.daily_sync(spark, f, crm, day(3), work_dir).accounts) == _rows(whole)
