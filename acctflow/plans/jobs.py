@@ -19,7 +19,9 @@ from acctflow.functions.dates import as_date
 from acctflow.functions.keys import DEFAULT_TENANT_PATTERN
 from acctflow.operators import (batching, delivery, insights, links, merge, request_log, revenue, snapshot, tenants,
                                 validate)
+from acctflow.operators.engagement import rolling_users
 from acctflow.plans import deliver, sql_source, sync
+from acctflow.plans.engagement import update_sketches
 from acctflow.session import new_work_dir
 from acctflow.sources.schemas import KEY
 from acctflow.sources.sinks import persist, write_table
@@ -29,6 +31,7 @@ from acctflow.sources.tables import CrmTables, FactTables, read_table
 RUN_DATE = dt.date(2024, 3, 10)
 RANGE_FIRST, RANGE_LAST = dt.date(2024, 3, 1), dt.date(2024, 3, 31)
 CUTOFF = dt.date(2024, 3, 31)
+RUN_TIMES = [dt.datetime(2024, 6, day, 12, tzinfo=dt.timezone.utc) for day in range(1, 31)]
 SINCE = dt.datetime(2024, 6, 24, tzinfo=dt.timezone.utc)
 
 
@@ -414,6 +417,11 @@ def incremental_sync(spark: SparkSession, root: str, since: dt.datetime = SINCE,
     return sync.incremental_sync(spark, _facts(spark, root), _crm(spark, root), since, out).accounts
 
 
+def scheduled_sync(spark: SparkSession, root: str, run_times: list[dt.datetime] | None = None, out_dir: str | None = None) -> DataFrame:
+    """The accounts after syncs at ``run_times``, each of which takes up all facts loaded since the one before."""
+    return sync.scheduled_sync(spark, _facts(spark, root), _crm(spark, root), run_times or RUN_TIMES, _out(spark, out_dir, "scheduled_sync"))
+
+
 def deliver_daily_sync(spark: SparkSession, root: str, sender: delivery.Sender, run_date: dt.date | str = RUN_DATE,
                        out_dir: str | None = None) -> DataFrame:
     """Send the daily snapshot's creates, updates and links to the CRM; the items that succeeded."""
@@ -468,6 +476,17 @@ def mrr_movements(spark: SparkSession, root: str) -> DataFrame:
     return revenue.mrr_movements(read_table(spark, root, "facts_subscription_monthly"))
 
 
+def subscription_survival(spark: SparkSession, root: str) -> DataFrame:
+    """Share of paying tenants still paying after each further month, by the plan they started on."""
+    return revenue.subscription_survival(read_table(spark, root, "facts_subscription_monthly"), read_table(spark, root, "facts_pql"))
+
+
+def rolling_active_users(spark: SparkSession, root: str, days: int = 28, out_dir: str | None = None) -> DataFrame:
+    """Active users of each tenant in the ``days`` days up to each day; sketches in ``out_dir`` take up newly loaded activity."""
+    sketches = update_sketches(spark, read_table(spark, root, "facts_activity"), _out(spark, out_dir, "rolling_active_users"))
+    return rolling_users(sketches, days)
+
+
 def mrr_by_plan_status(spark: SparkSession, root: str) -> DataFrame:
     """Current MRR by plan and subscription status over the history snapshot."""
     return insights.mrr_by_plan_status(snapshot.history_snapshot(_facts(spark, root)))

@@ -157,19 +157,65 @@ def incremental_sync(spark: SparkSession, facts: FactTables, crm: CrmTables, sin
     next run starts; rows loaded at that very time are read again, which
     changes nothing.
     """
-    loads = [t.where(F.col("loaded_at") >= F.lit(since)).select(KEY, "loaded_at") for t in (facts.pql, facts.activity)]
-    arrived = loads[0].unionByName(loads[1]).groupBy(KEY).agg(F.max("loaded_at").alias("loaded_at"))
-    arrived = persist(arrived, f"{out_dir}/arrived")
-    changed = replace(facts, pql=facts.pql.join(arrived, KEY, "left_semi"))
-    staged = stage(spark, history_snapshot(changed), crm.accounts, out_dir)
+    arrived = persist(_arrived(facts, since), f"{out_dir}/arrived")
+    run = _merge_changed(spark, facts, crm, arrived, out_dir)
+    write_table(arrived.agg(F.coalesce(F.max("loaded_at"), F.lit(since)).alias("since")), f"{out_dir}/next_since")
+    return run
+
+
+def _arrived(facts: FactTables, since: dt.datetime | None) -> DataFrame:
+    """Tenants with usage or activity loaded at or after ``since``, each with its latest load time."""
+    loads = [t.select(KEY, "loaded_at") for t in (facts.pql, facts.activity)]
+    rows = loads[0].unionByName(loads[1])
+    return (rows if since is None else rows.where(F.col("loaded_at") >= F.lit(since))).groupBy(KEY).agg(F.max("loaded_at").alias("loaded_at"))
+
+
+def _merge_changed(spark: SparkSession, facts: FactTables, crm: CrmTables, changed: DataFrame, out_dir: str) -> SyncRun:
+    """Merge the history snapshot of the tenants in ``changed`` and link the accounts that creates."""
+    of_changed = {name: getattr(facts, name).join(changed, KEY, "left_semi") for name in ("pql", "activity", "subscriptions", "quotas")}
+    staged = stage(spark, history_snapshot(replace(facts, **of_changed)), crm.accounts, out_dir)
     write_table(merge.merge_accounts(crm.accounts, validate.accepted(staged)), f"{out_dir}/accounts", partition_by=["op"])
     run = SyncRun(spark, out_dir)
     fresh = links_ops.link_accounts(run.created, crm.companies, crm.contacts)
     write_table(links_ops.new_links(fresh, crm.links).select(*links_ops.LINK_COLUMNS), f"{out_dir}/links")
-    write_table(arrived.agg(F.coalesce(F.max("loaded_at"), F.lit(since)).alias("since")), f"{out_dir}/next_since")
     return run
 
 
+def scheduled_sync(spark: SparkSession, facts: FactTables, crm: CrmTables, run_times: list[dt.datetime],
+                   state_dir: str) -> DataFrame:
+    """Run the sync at each of ``run_times``, every run taking up the facts loaded since the run before.
+
+    A run sees the usage and activity rows loaded before its time and merges the
+    tenants that have one loaded since the run before, so each row is new to
+    exactly one run, however late it comes.  The first run starts from
+    ``crm.accounts``, each later one from the accounts of the one before.  The log
+    in ``state_dir`` tells how far the runs came: times up to its latest are
+    done, also if they come from an earlier call.  A run that stops changes nothing and is repeated.
+
+    Returns the accounts after the last run, with ``last_run``, the time of the
+    last run that merged the tenant.
+    """
+    log = RunLog(spark, state_dir)
+    done = log.finished()
+    before = max(done, default=None)
+    never = F.lit(None).cast("timestamp").alias("last_run")
+    accounts = crm.accounts.select(*ACCOUNT_COLUMNS, never) if before is None else read_written(spark, f"{done[before].folder}/state")
+    for now in sorted(t.astimezone().replace(tzinfo=None) if t.tzinfo else t for t in run_times):
+        if before is not None and now <= before:
+            continue
+        seen = replace(facts, **{name: getattr(facts, name).where(F.col("loaded_at") < F.lit(now)) for name in ("pql", "activity")})
+        folder = log.new_folder()
+        changed = persist(_arrived(seen, before), f"{folder}/arrived")
+        run = _merge_changed(spark, seen, crm.with_accounts(accounts), changed, folder)
+        merged = run.staged.where(F.size(validate.VIOLATION) == 0).select(KEY, F.lit(now).alias("now"))
+        after = (run.accounts.join(accounts.select("account_id", "last_run"), "account_id", "left").join(merged, KEY, "left")
+                 .select(*ACCOUNT_COLUMNS, F.coalesce("now", "last_run").alias("last_run")))
+        accounts = persist(after, f"{folder}/state")
+        log.finish([now], folder)
+        before = now
+    return accounts
+
+
 def _days(first: dt.date, last: dt.date) -> list[dt.date]:
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
 
