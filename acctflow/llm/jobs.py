@@ -63,7 +63,7 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every document's probability of good quality, learnt from labels outside the held-out fifth."""
     docs = read(spark, root, "documents").select("doc_id", "text")
     labels = read(spark, root, "labels").select("doc_id", "quality").where(_fold() != 0)
-    scored = quality_classifier.score(docs, quality_classifier.train(docs.join(labels, "doc_id")))
+    scored = quality_classifier.score(docs, quality_classifier.train(docs, labels))
     return scored.select("doc_id", (_fold() == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 

@@ -36,7 +36,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acctflow.llm.elias_fano import EliasFano
-from acctflow.llm.tables import stored
+from acctflow.llm.tables import small_text_batches, stored
 
 # Name of the end of a text. Listed words follow it.
 END = 0
@@ -48,8 +48,9 @@ LISTED = 1 << 19
 DISCOUNT = 0.75
 # Steps of a probability's negative decimal logarithm; a byte reaches 10 ** -15.8.
 STEPS = 16
-# Word pairs in one shard of the trie, roughly.
+# Word pairs in one shard of the trie, roughly, and tokens in one chunk of texts.
 SHARD = 2_000_000
+CHUNK = 500_000
 
 
 def _words(text: str | None) -> list[bytes]:
@@ -134,7 +135,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, id_col: str, text_col: str,
     """Texts as chunks of word numbers: names of listed words, and after these places in the chunk's own list ``rare``."""
     listed = docs.sparkSession.sparkContext.broadcast(vocabulary.words)
     ranks: list[_Ranks] = []
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
+    rows = small_text_batches(docs).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
     kind = rows.schema["id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,35 +143,44 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, id_col: str, text_col: str,
             ranks.append(_Ranks(zip(listed.value, range(len(listed.value)))))
         first = len(ranks[0])
         chunk = TaskContext.get().partitionId() << 32
+        one = lambda values, kind: pa.array([values], pa.list_(kind))
+
+        def flush(batch: pa.RecordBatch) -> pa.RecordBatch:
+            ends = pa.array([0, len(lengths)], pa.int32())
+            return pa.RecordBatch.from_arrays([
+                pa.array([chunk]), pa.ListArray.from_arrays(ends, batch.column(0)), pa.ListArray.from_arrays(ends, batch.column(2)),
+                one(lengths, pa.int32()), pa.array([_planes(np.concatenate(parts))]), one(list(rare), pa.binary())],
+                names=["chunk", "id", "train", "lengths", "ids", "rare"])
+
         for batch in batches:
-            parts, lengths, rare = [], [], {}
-            for text in batch.column(1):
+            parts, lengths, rare, first_row, tokens_held = [], [], {}, 0, 0
+            for row, text in enumerate(batch.column(1)):
                 tokens = _words(text.as_py())
                 rank = np.fromiter(map(ranks[0].__getitem__, tokens), np.uint32, len(tokens))
                 for i in np.flatnonzero(rank == first).tolist():
                     rank[i] = first + rare.setdefault(tokens[i], len(rare))
                 parts += [rank + np.uint32(1), np.array([END], np.uint32)]
                 lengths.append(len(tokens) + 1)
-            if lengths:
-                one = lambda values, kind: pa.array([values], pa.list_(kind))
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([chunk]), pa.ListArray.from_arrays(pa.array([0, len(lengths)], pa.int32()), batch.column(0)),
-                    pa.ListArray.from_arrays(pa.array([0, len(lengths)], pa.int32()), batch.column(2)),
-                    one(lengths, pa.int32()), pa.array([_planes(np.concatenate(parts))]), one(list(rare), pa.binary())],
-                    names=["chunk", "id", "train", "lengths", "ids", "rare"])
-                chunk += 1
+                tokens_held += len(tokens)
+                if tokens_held >= CHUNK or row == batch.num_rows - 1:
+                    yield flush(batch.slice(first_row, row + 1 - first_row))
+                    parts, lengths, rare, first_row, tokens_held = [], [], {}, row + 1, 0
+                    chunk += 1
 
     return stored(rows.mapInArrow(run, f"chunk long, id array<{kind}>, train array<boolean>, lengths array<int>, ids binary, rare array<binary>"),
                   "encoded_texts")
 
 
 class _Pairs:
-    """The distinct pairs of a chunk, each token with the one before it, in the order of their shards."""
+    """The distinct pairs of a chunk, each token with the one before it, in the order of their shards.
+
+    ``counts`` has how often each occurs among the tokens that ``counted`` marks.
+    """
 
-    def __init__(self, ids: np.ndarray, rare: list[bytes], listed: int, shards: int, keep: np.ndarray | slice = slice(None)):
+    def __init__(self, ids: np.ndarray, rare: list[bytes], listed: int, shards: int, counted: np.ndarray | None = None):
         ids = ids.astype(np.uint64)
-        pairs = (np.append(np.uint64(END), ids[:-1]) << np.uint64(32) | ids)[keep]
-        pairs, which, counts = np.unique(pairs, return_inverse=True, return_counts=True)
+        pairs, which = np.unique(np.append(np.uint64(END), ids[:-1]) << np.uint64(32) | ids, return_inverse=True)
+        counts = np.bincount(which, counted, len(pairs))
         names = np.append(np.arange(listed + 1, dtype=np.uint64), np.array([xxhash.xxh64_intdigest(w) | HASHED for w in rare], np.uint64))
         before, word = (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
         mixed = names[before] * np.uint64(0x9E3779B97F4A7C15) + np.where(before > listed, np.uint64(0), names[word] + np.uint64(1))
@@ -249,75 +259,72 @@ class Trie:
         return cls(EliasFano(*parts[:5]), EliasFano(*parts[5:10]), *parts[10:])
 
 
-def build_trie(encoded: DataFrame, vocabulary: Vocabulary, shards: int) -> DataFrame:
-    """``(shard, trie)`` from the chunks' training texts."""
+def ask_trie(encoded: DataFrame, vocabulary: Vocabulary, shards: int) -> DataFrame:
+    """Build the trie's shards from the chunks' training texts and look up every chunk's pairs in them.
+
+    Both need each chunk's distinct pairs, which therefore travel once: to the
+    task of their shard, which builds its trie and answers from it.  Returns
+    ``(chunk, asked, codes, left)``: what the shard ``asked`` has for the pairs of a chunk, ``left`` for rare
+    contexts only.  One row per shard also has how many words follow each of its
+    listed contexts, as ``context`` and ``followers``.
+    """
     listed = len(vocabulary.words)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids, rare, train, lengths in zip(*batch.columns):
-                keep = np.repeat(train.values.to_numpy(zero_copy_only=False), lengths.values.to_numpy())
-                pairs = _Pairs(_numbers(ids.as_py(), np.uint32), rare.as_py(), listed, shards, keep)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs.shards), *map(pairs.cut, (*pairs.names, pairs.counts.astype(np.uint32)))],
-                                                 names=["shard", "before", "after", "counts"])
+            for chunk, ids, rare, train, lengths in zip(*batch.columns):
+                counted = np.repeat(train.values.to_numpy(zero_copy_only=False), lengths.values.to_numpy())
+                pairs = _Pairs(_numbers(ids.as_py(), np.uint32), rare.as_py(), listed, shards, counted)
+                yield pa.RecordBatch.from_arrays([pa.array([chunk.as_py()] * len(pairs.shards), pa.int64()), pa.array(pairs.shards),
+                                                  *map(pairs.cut, (*pairs.names, pairs.counts.astype(np.uint32)))],
+                                                 names=["chunk", "shard", "before", "after", "counts"])
 
     name_counts = encoded.sparkSession.sparkContext.broadcast(vocabulary.name_counts())
 
-    def build(table: pa.Table) -> pa.Table:
-        parts = [np.concatenate([_numbers(x.as_py(), kind) for x in table[name]])
-                 for name, kind in (("before", np.uint64), ("after", np.uint64), ("counts", np.uint32))]
-        return pa.table({"shard": table["shard"][:1], "trie": pa.array([Trie.build(*parts, name_counts.value).to_bytes()], pa.binary())})
+    def answer(asked: pa.Table) -> pa.Table:
+        numbers = lambda name, kind: [_numbers(x.as_py(), kind) for x in asked[name]]
+        before, after = numbers("before", np.uint64), numbers("after", np.uint64)
+        counts = np.concatenate(numbers("counts", np.uint32))
+        trie = Trie.build(*(np.concatenate(x)[counts > 0] for x in (before, after)), counts[counts > 0], name_counts.value)
+        codes, left = [], []
+        with tempfile.TemporaryDirectory() as folder:
+            path = os.path.join(folder, "trie")
+            with open(path, "wb") as file:
+                file.write(trie.to_bytes())
+            trie = Trie.of(np.memmap(path, np.uint8, "r"))
+            for first, second in zip(before, after):
+                code, over = trie.find(first, second)
+                codes.append(code.tobytes())
+                left.append(over[first >= np.uint64(HASHED)].tobytes())
+            known = int(np.searchsorted(trie.names, np.uint64(HASHED)))
+            followers = np.diff(trie.pointers[np.arange(known + 1)]) if known else np.zeros(0, np.int64)
+            context = np.array(trie.names[:known][followers > 0])
+        once = lambda numbers: pa.array([_planes(numbers)] + [None] * (asked.num_rows - 1), pa.binary())
+        return pa.table({"chunk": asked["chunk"], "asked": asked["shard"], "codes": pa.array(codes, pa.binary()), "left": pa.array(left, pa.binary()),
+                         "context": once(context.astype(np.int32)), "followers": once(followers[followers > 0].astype(np.int32))})
 
-    parts = encoded.select("ids", "rare", "train", "lengths").mapInArrow(count, "shard long, before binary, after binary, counts binary")
-    return stored(parts.groupBy("shard").applyInArrow(build, "shard long, trie binary"), "ngram_trie")
+    questions = encoded.select("chunk", "ids", "rare", "train", "lengths").mapInArrow(
+        ask, "chunk long, shard long, before binary, after binary, counts binary")
+    return stored(questions.groupBy("shard").applyInArrow(
+        answer, "chunk long, asked long, codes binary, left binary, context binary, followers binary"), "ngram_answers")
 
 
-def left_over(trie: DataFrame, name_counts: np.ndarray) -> np.ndarray:
+def left_over(answers: DataFrame, name_counts: np.ndarray) -> np.ndarray:
     """Per listed context the probability that the discount leaves to words by their own frequency; 1 for unseen contexts."""
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for data in batch.column(0):
-                found = Trie.of(np.frombuffer(data.as_buffer(), np.uint8))
-                listed = int(np.searchsorted(found.names, np.uint64(HASHED)))
-                n = np.diff(found.pointers[np.arange(listed + 1)]) if listed else np.zeros(0, np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(found.names[:listed][n > 0].astype(np.int64)), pa.array(n[n > 0])], names=["context", "n"])
+            for row in zip(*batch.columns):
+                yield pa.RecordBatch.from_arrays([pa.array(_numbers(x.as_py(), np.int32)) for x in row], names=["context", "n"])
 
     # One row per listed word at most.
-    rows = trie.select("trie").mapInArrow(spread, "context long, n long").groupBy("context").agg(F.sum("n").alias("n")).toArrow()
+    rows = answers.where("context is not null").select("context", "followers").mapInArrow(spread, "context int, n int")
+    rows = rows.groupBy("context").agg(F.sum("n").alias("n")).toArrow()
     left = np.ones(len(name_counts))
     context = rows["context"].to_numpy()
     left[context] = DISCOUNT * rows["n"].to_numpy() / name_counts[context]
     return left
 
 
-def _ask(encoded: DataFrame, trie: DataFrame, listed: int, shards: int) -> DataFrame:
-    """``(chunk, asked, codes, left)``: what the shard ``asked`` has for the distinct pairs of each chunk, ``left`` for rare contexts only."""
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk, ids, rare in zip(*batch.columns):
-                pairs = _Pairs(_numbers(ids.as_py(), np.uint32), rare.as_py(), listed, shards)
-                yield pa.RecordBatch.from_arrays([pa.array([chunk.as_py()] * len(pairs.shards), pa.int64()), pa.array(pairs.shards),
-                                                  *map(pairs.cut, pairs.names)], names=["chunk", "shard", "before", "after"])
-
-    def answer(asked: pa.Table, tries: pa.Table) -> pa.Table:
-        codes, left = [], []
-        with tempfile.TemporaryDirectory() as folder:
-            path = os.path.join(folder, "trie")
-            with open(path, "wb") as file:
-                none = np.zeros(0, np.uint64)
-                file.write(tries["trie"][0].as_py() if tries.num_rows else Trie.build(none, none, none, np.zeros(1)).to_bytes())
-            found = Trie.of(np.memmap(path, np.uint8, "r"))
-            for pair in zip(asked["before"], asked["after"]):
-                before, after = (_numbers(x.as_py(), np.uint64) for x in pair)
-                code, over = found.find(before, after)
-                codes.append(code.tobytes())
-                left.append(over[before >= np.uint64(HASHED)].tobytes())
-        return pa.table({"chunk": asked["chunk"], "asked": asked["shard"], "codes": pa.array(codes, pa.binary()), "left": pa.array(left, pa.binary())})
-
-    questions = encoded.select("chunk", "ids", "rare").mapInArrow(ask, "chunk long, shard long, before binary, after binary")
-    return questions.groupBy("shard").cogroup(trie.groupBy("shard")).applyInArrow(answer, "chunk long, asked long, codes binary, left binary")
-
-
 def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text", listed: int = LISTED) -> DataFrame:
     """Scores of all ``docs`` by a model learnt from the rows where ``train`` holds.
 
@@ -331,8 +338,8 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     vocabulary = Vocabulary.of(count_words(docs.where(train), text_col), listed)
     encoded = encode(docs, vocabulary, id_col, text_col, train)
     shards, names = max(1, vocabulary.tokens // SHARD), len(vocabulary.words)
-    trie, name_counts = build_trie(encoded, vocabulary, shards), vocabulary.name_counts()
-    shared = encoded.sparkSession.sparkContext.broadcast((left_over(trie, name_counts), name_counts))
+    answers, name_counts = ask_trie(encoded, vocabulary, shards), vocabulary.name_counts()
+    shared = encoded.sparkSession.sparkContext.broadcast((left_over(answers, name_counts), name_counts))
     smooth = vocabulary.tokens + 0.5 * (vocabulary.types + 1)
     kind = encoded.schema["id"].dataType.elementType.simpleString()
 
@@ -357,7 +364,7 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
 
     rare = encoded.select("chunk", F.posexplode("rare").alias("at", "word")).join(vocabulary.others, "word", "left")
     rare = rare.groupBy("chunk").agg(F.array_sort(F.collect_list(F.struct("at", F.coalesce("count", F.lit(0)).alias("count"))))["count"].alias("counts"))
-    answers = _ask(encoded, trie, names, shards).unionByName(rare.withColumn("asked", F.lit(-1).cast("long")), allowMissingColumns=True)
+    answers = answers.drop("context", "followers").unionByName(rare.withColumn("asked", F.lit(-1).cast("long")), allowMissingColumns=True)
     scores = encoded.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
         total, f"id {kind}, trained_on boolean, n_tokens long, n_known long, base_score double, score double")
     return scores.select(F.col("id").alias(id_col), "trained_on", "n_tokens", "n_known", F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),

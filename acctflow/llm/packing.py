@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import cache
 from zlib import crc32
 
 import numpy as np
@@ -61,24 +62,28 @@ class WordIds(dict):
         return found
 
 
+@cache
+def word_ids(path: str) -> WordIds:
+    """The words known to this process, for the vocabulary at ``path``: later tasks go on from what earlier ones learnt."""
+    return WordIds(path)
+
+
 def pieces(docs: DataFrame, vocabulary: str, length: int, end_id: int, keep_ids: bool,
            id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per piece of a document: ``id, lot, start, length, ids_crc32, doc_tokens`` and, if wanted, ``ids``.
 
     ``lot`` is a random number from 0 to 1, the same for all pieces of a document.
     """
-    words: list[WordIds] = []
     kind = "array<struct<start:bigint,length:bigint,ids_crc32:bigint,doc_tokens:bigint" + ",ids:array<int>" * keep_ids + ">>"
     names = ["start", "length", "ids_crc32", "doc_tokens", *["ids"] * keep_ids]
 
     @F.arrow_udf(kind)
     def run(texts: pa.Array) -> pa.Array:
-        if not words:
-            words.append(WordIds(vocabulary))
+        words = word_ids(vocabulary)
         rows, ids, counts = [], bytearray(), [0]
         end = np.array([end_id], "<u4").tobytes()
         for text in texts:
-            data = b"".join(map(words[0].__getitem__, (text.as_py() or "").encode("utf-8", "replace").split())) + end
+            data = b"".join(map(words.__getitem__, (text.as_py() or "").encode("utf-8", "replace").split())) + end
             for at in range(0, len(data), 4 * length):
                 part = data[at:at + 4 * length]
                 rows.append((at // 4, len(part) // 4, crc32(part), len(data) // 4))
@@ -138,6 +143,11 @@ def pack(docs: DataFrame, vocabulary: str | None = None, length: int = 4096, end
     def place(table: pa.Table) -> pa.Table:
         where, offset = first_fit_decreasing(table["length"].to_numpy(), length)
         base = table["lot"][0].as_py() << 32
+        if keep_ids:  # of the ids as they lie in the sequence
+            ids = table["ids"].combine_chunks()
+            data, ends = np.ascontiguousarray(ids.values.to_numpy(), "<i4"), ids.offsets.to_numpy().tolist()
+            sums = pa.array([crc32(data[a:b]) for a, b in zip(ends, ends[1:])], pa.int64())
+            table = table.set_column(table.column_names.index("ids_crc32"), "ids_crc32", sums)
         return (table.drop_columns("lot").append_column("sequence_id", pa.array(where + base))
                 .append_column("offset", pa.array(offset)))
 
@@ -148,9 +158,5 @@ def pack(docs: DataFrame, vocabulary: str | None = None, length: int = 4096, end
 
 
 def digests(packed: DataFrame) -> DataFrame:
-    """The result of :func:`pack` without ``ids``, with each piece's length and checksum taken from the ids it was packed with."""
-    @F.arrow_udf("bigint")
-    def checksum(ids: pa.Array) -> pa.Array:
-        return pa.array([crc32(np.ascontiguousarray(x.values.to_numpy(), "<i4")) for x in ids], pa.int64())
-
-    return packed.withColumns({"length": F.size("ids").cast("long"), "ids_crc32": checksum("ids")}).drop("ids")
+    """The result of :func:`pack` without ``ids``, with each piece's length taken from them, as its checksum was."""
+    return packed.withColumn("length", F.size("ids").cast("long")).drop("ids")

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acctflow.llm.tables import small_text_batches
+from acctflow.llm.tables import small_text_batches, stored
 
 BUCKETS = 1 << 18
 SIZES = (3, 4)
@@ -114,12 +114,20 @@ class _WordWeights(dict):
         return found
 
 
-def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
           sample: int = SAMPLE) -> Embedder:
-    """An :class:`Embedder` fitted on at most ``sample`` rows with a label and an id, whole texts each."""
-    rows = (labelled.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
-            .select(F.xxhash64(id_col).alias("at"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
-            .orderBy("at", "text").limit(sample).collect())
+    """An :class:`Embedder` fitted on the whole texts of at most ``sample`` rows of ``labels (id, label)``.
+
+    The sample is chosen among the labels alone, by a hash of their id.  So only
+    its ids travel to the texts, and only its texts to the driver.  Rows without
+    an id or with another label than 0 and 1 are left out.
+    """
+    chosen = (labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
+              .select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+              .dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(sample))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = texts.join(F.broadcast(stored(chosen, "labelled_sample")), "id").collect()
+    rows.sort(key=lambda r: (crc32(str(r.id).encode()), str(r.id), r.text or ""))
     return Embedder().fit([r.text for r in rows], [r.label for r in rows])
 
 

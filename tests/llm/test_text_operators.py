@@ -210,7 +210,7 @@ def test_classifier_tells_held_out_texts_apart(spark):
     rng = random.Random(6)
     rows = [(k, prose(rng, 40) if k % 2 else prose(rng, 40).replace(" ", "## "), k % 2) for k in range(200)]
     docs = spark.createDataFrame(rows + [(200, None, None), (201, "", 1)], "doc_id long, text string, quality int")
-    scored = quality_classifier.score(docs, quality_classifier.train(docs.where("doc_id < 150 or quality is null"))).collect()
+    scored = quality_classifier.score(docs, quality_classifier.train(docs, docs.where("doc_id < 150 or quality is null"))).collect()
     assert all(0 <= r.score <= 1 for r in scored)
     assert all((r.score > 0.5) == bool(r.quality) for r in scored if 150 <= r.doc_id < 200)
 
@@ -221,7 +221,7 @@ def test_classifier_reads_texts_without_blanks_to_their_end(spark):
     # Made-up lines that begin alike and differ only after some forty characters.
     rows = [(k, "天地玄黄" * 10 + line("日月盈昃辰宿" if k % 2 else "寒来暑往秋收"), k % 2) for k in range(120)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
-    scored = quality_classifier.score(docs, quality_classifier.train(docs.where("doc_id < 80"))).where("doc_id >= 80").collect()
+    scored = quality_classifier.score(docs, quality_classifier.train(docs, docs.where("doc_id < 80"))).where("doc_id >= 80").collect()
     assert all((r.score > 0.5) == bool(r.quality) for r in scored)
 
 
@@ -304,7 +304,7 @@ def test_empty_tables_give_empty_results(spark, docs, work_dir):
     bench = spark.createDataFrame([], "item_id long, text string")
     results = [simhash.near_duplicates(none), simhash.keep_one(none), decontaminate.find_leaks(none, bench), decontaminate.drop_leaks(none, bench),
                pii.redact(none), ngram_lm.score_texts(none, F.lit(True)), quality_rules.keep_good(none), packing.pack(none), licenses.find_licences(none),
-               quality_classifier.score(none, quality_classifier.train(none.withColumn("quality", F.lit(1)))),
+               quality_classifier.score(none, quality_classifier.train(none, none.withColumn("quality", F.lit(1)))),
                url_rules.judge_urls(none.withColumn("url", F.col("text")), bench.selectExpr("item_id", "true"), {}, id_col="doc_id")]
     assert [r.count() for r in results] == [0] * len(results)
     assert decontaminate.drop_leaks(docs, bench).count() == docs.count()
