@@ -80,7 +80,7 @@ class Edits:
 
 def _equal(a: Edits, b: Edits) -> bool:
     """Whether two lists with equal hashes are equal; they mostly are the same node."""
-    while a is not b:
+    while a is not b and a.up:
         if a.letter != b.letter:
             return False
         a, b = a.up[0], b.up[0]

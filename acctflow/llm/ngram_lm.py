@@ -285,20 +285,26 @@ def ask_trie(encoded: DataFrame, vocabulary: Vocabulary, shards: int) -> DataFra
         numbers = lambda name, kind: [_numbers(x.as_py(), kind) for x in asked[name]]
         before, after = numbers("before", np.uint64), numbers("after", np.uint64)
         counts = np.concatenate(numbers("counts", np.uint32))
-        trie = Trie.build(*(np.concatenate(x)[counts > 0] for x in (before, after)), counts[counts > 0], name_counts.value)
-        codes, left = [], []
+        # Asked in the order of the trie, and a part at a time, the answers lie close together.
+        ends = np.cumsum([0, *map(len, before)])
+        before, after = np.concatenate(before), np.concatenate(after)
+        order = np.argsort(before)
+        code, over = np.zeros(len(order), np.uint8), np.zeros(len(order), np.float32)
+        trie = Trie.build(before[counts > 0], after[counts > 0], counts[counts > 0], name_counts.value)
         with tempfile.TemporaryDirectory() as folder:
             path = os.path.join(folder, "trie")
             with open(path, "wb") as file:
                 file.write(trie.to_bytes())
             trie = Trie.of(np.memmap(path, np.uint8, "r"))
-            for first, second in zip(before, after):
-                code, over = trie.find(first, second)
-                codes.append(code.tobytes())
-                left.append(over[first >= np.uint64(HASHED)].tobytes())
+            for at in range(0, len(order), CHUNK):
+                part = order[at:at + CHUNK]
+                code[part], over[part] = trie.find(before[part], after[part])
             known = int(np.searchsorted(trie.names, np.uint64(HASHED)))
             followers = np.diff(trie.pointers[np.arange(known + 1)]) if known else np.zeros(0, np.int64)
             context = np.array(trie.names[:known][followers > 0])
+        rare = before >= np.uint64(HASHED)
+        codes = [code[a:b].tobytes() for a, b in zip(ends, ends[1:])]
+        left = [over[a:b][rare[a:b]].tobytes() for a, b in zip(ends, ends[1:])]
         once = lambda numbers: pa.array([_planes(numbers)] + [None] * (asked.num_rows - 1), pa.binary())
         return pa.table({"chunk": asked["chunk"], "asked": asked["shard"], "codes": pa.array(codes, pa.binary()), "left": pa.array(left, pa.binary()),
                          "context": once(context.astype(np.int32)), "followers": once(followers[followers > 0].astype(np.int32))})

@@ -34,7 +34,7 @@ LONGEST = 5
 # The share of pieces in the sample, and the part of its expected count at which a phrase is proposed.
 SHARE, MARGIN = 1 / 8, 1 / 2
 # Words whose phrases a task counts together before it hands them on.
-CHUNK = 1 << 19
+CHUNK = 1 << 18
 # Bytes of text taken up at once; longer texts are cut where a piece ends.
 _SLICE = 8 << 20
 _END = b"."
