@@ -10,8 +10,7 @@ opens up, until no pass finds such a phrase.
 
 The proposal is a bitmap of fixed size that phrases hash into.  Two phrases on
 one bit cost a few needless counts, never a wrong one.  Phrases are counted
-under two 64-bit numbers, that of their first words and that of their last one;
-only frequent phrases are turned back into text.
+under a 64-bit number; only those proposed also travel as text, once per task.
 """
 
 from __future__ import annotations
@@ -24,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from acctflow.llm.bits import BitSet
@@ -40,7 +39,7 @@ _SLICE = 8 << 20
 _END = b"."
 _MARKS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", b"\n" * 10 + b" ")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_FIELDS = {"before": pa.int64(), "last": pa.int64(), "n": pa.int64(), "lang": pa.string(), "word": pa.string()}
+_FIELDS = {"number": pa.int64(), "n": pa.int64(), "lang": pa.string(), "phrase": pa.string()}
 
 
 def _slices(text: str | None) -> Iterator[bytes]:
@@ -75,49 +74,48 @@ def _same_words(ids: np.ndarray, at: np.ndarray, size: int, numbers: np.ndarray)
 
 
 def _count(lang: str, words: list[bytes], new: BitSet, old: BitSet | None, named: set[int]) -> Iterator[pa.RecordBatch]:
-    """Counts of the phrases in ``words`` that ``new`` calls for and ``old`` did not, and the texts of newly proposed words.
+    """Counts of the phrases in ``words`` that ``new`` calls for and ``old`` did not, and the texts of newly proposed ones.
 
-    ``words`` holds ``_END`` where a piece ends.  ``named`` has the words whose texts this task has given.
+    ``words`` holds ``_END`` where a piece ends.  ``named`` has the phrases whose texts this task has given.
     """
     number = defaultdict(count().__next__)
     number[_END]
     ids = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
     seed = xxhash.xxh32_intdigest(lang)
-    vocabulary = list(number)
-    word_numbers = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in vocabulary), np.uint64, len(vocabulary))
-    proposed = new.has(word_numbers)
-    proposed[0] = False
-    counted = np.zeros(len(vocabulary), bool) if old is None else old.has(word_numbers)
-    counted[0] = False
-    names = [i for i in np.flatnonzero(proposed & ~counted).tolist() if int(word_numbers[i]) not in named]
-    named.update(word_numbers[names].tolist())
-    yield _rows(n=np.zeros(len(names), np.int64), last=word_numbers[names].view(np.int64), lang=[lang] * len(names),
-                word=[vocabulary[i].decode() for i in names])
+    word_numbers = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in number), np.uint64, len(number))
     if old is None:
-        n = np.bincount(ids, minlength=len(vocabulary))[1:]
-        yield _rows(before=np.zeros(len(n), np.int64), last=word_numbers[1:].view(np.int64), n=n)
-        yield _rows(n=[int(n.sum())], lang=[lang])
-    known, before = proposed[ids], counted[ids]
-    numbers, word_numbers = word_numbers[ids], word_numbers[ids]
-    for size in range(2, LONGEST + 1):
-        known, before = known[:-1] & known[1:], before[:-1] & before[1:]
+        n = np.bincount(ids, minlength=len(number))[1:]
+        yield _rows(number=word_numbers[1:].view(np.int64), n=n)
+        yield _rows(n=[int(n.sum())], lang=[lang], phrase=[""])
+    numbers = word_numbers = word_numbers[ids]
+    known, before = ids != 0, np.full(len(ids), old is not None) & (ids != 0)
+    for size in range(1, LONGEST + 1):
+        if size > 1:
+            known, before = known[:-1] & known[1:], before[:-1] & before[1:]
         at = np.flatnonzero(known)
         if not len(at):
             return
-        first_words, last = numbers[at], word_numbers[at + size - 1]
-        numbers[at] = now = _joined(first_words, last)
+        now = numbers[at] if size == 1 else _joined(numbers[at], word_numbers[at + size - 1])
         fresh = np.flatnonzero(~before[at])
-        if len(fresh):
+        if size == 1:
+            numbers = numbers.copy()
+        elif len(fresh):
             first, n = _same_words(ids, at[fresh], size, now[fresh])
-            place = fresh[first]
-            yield _rows(before=first_words[place].view(np.int64), last=last[place].view(np.int64), n=n)
+            yield _rows(number=now[fresh[first]].view(np.int64), n=n)
+        numbers[at] = now
         known[at] = new.has(now)
         if old is not None:
             before[at] &= old.has(now)
+        chosen = np.flatnonzero(known[at] & ~before[at])
+        names = dict(zip(now[chosen].tolist(), at[chosen].tolist()))
+        names = {k: i for k, i in names.items() if k not in named}
+        named.update(names)
+        yield _rows(number=np.fromiter(names, np.uint64, len(names)).view(np.int64), n=np.zeros(len(names), np.int64), lang=[lang] * len(names),
+                    phrase=[b" ".join(words[i:i + size]).decode() for i in names.values()])
 
 
 def _pass(texts: DataFrame, new: BitSet, old: BitSet | None, least: int) -> DataFrame:
-    """One pass over ``texts``: phrases that occur ``least`` times, texts of words, and word totals, as rows of ``_FIELDS``."""
+    """One pass over ``texts``: phrases that occur ``least`` times, texts of proposed ones, and word totals, as rows of ``_FIELDS``."""
     shared = texts.sparkSession.sparkContext.broadcast((new, old))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,30 +132,20 @@ def _pass(texts: DataFrame, new: BitSet, old: BitSet | None, least: int) -> Data
         for lang, words in waiting.items():
             yield from _count(lang, words, *shared.value, named)
 
-    counted = texts.mapInArrow(run, "before long, last long, n long, lang string, word string")
-    counted = counted.groupBy("before", "last", "lang", "word").agg(F.sum("n").alias("n"))
+    counted = texts.mapInArrow(run, "number long, n long, lang string, phrase string")
+    counted = counted.groupBy("number", "lang", "phrase").agg(F.sum("n").alias("n"))
     result = stored(counted.where((F.col("n") >= least) | F.col("lang").isNotNull()), "phrases")
     shared.destroy()
     return result
 
 
-def _phrase_number() -> Column:
-    """The number of a counted phrase; a single word has that of its last word."""
-    @F.arrow_udf("bigint")
-    def run(before: pa.Array, last: pa.Array) -> pa.Array:
-        before, last = (np.asarray(x, np.int64).view(np.uint64) for x in (before, last))
-        return pa.array(np.where(before == 0, last, _joined(before, last)).view(np.int64))
-
-    return run("before", "last")
-
-
 def _mine(texts: DataFrame, proposed: BitSet, least: int) -> tuple[DataFrame, BitSet]:
     """All phrases that occur ``least`` times in ``texts (lang, text)``, from a first proposal, and the last one."""
     found, old = None, None
     while True:
         now = _pass(texts, proposed, old, least)
         found = now if found is None else found.unionByName(now)
-        frequent = BitSet.of(now.where("before is not null").select(_phrase_number()))
+        frequent = BitSet.of(now.where("lang is null").select("number"))
         if frequent <= proposed:
             return found, proposed
         proposed, old = proposed | frequent, proposed
@@ -165,16 +153,10 @@ def _mine(texts: DataFrame, proposed: BitSet, least: int) -> tuple[DataFrame, Bi
 
 def _with_texts(found: DataFrame) -> DataFrame:
     """``(lang, phrase, words, n)`` of the result of :func:`_mine`."""
-    names = found.where("word is not null").select("last", "lang", "word").distinct()
-    counts = found.where("before is not null").select("before", "last", "n", _phrase_number().alias("number"))
-    words = counts.where("before = 0").join(names, "last").select("number", "lang", F.col("word").alias("phrase"), F.lit(1).alias("words"), "n")
-    every, level = found.where("last is null").select("lang", F.lit("").alias("phrase"), F.lit(0).alias("words"), "n"), words
-    for size in range(2, LONGEST + 1):
-        every = every.unionByName(level.drop("number"))
-        first = level.select(F.col("number").alias("before"), F.col("phrase").alias("first"))
-        level = stored(counts.join(first, "before").join(names, "last").select(
-            "number", "lang", F.concat_ws(" ", "first", "word").alias("phrase"), F.lit(size).alias("words"), "n"), "phrase_texts")
-    return stored(every.unionByName(level.drop("number")), "phrase_texts")
+    totals = found.where("phrase = ''").select("lang", "phrase", F.lit(0).alias("words"), "n")
+    names = found.where("phrase <> ''").select("number", "lang", "phrase").distinct()
+    counts = found.where("lang is null").select("number", "n")
+    return stored(counts.join(names, "number").select("lang", "phrase", F.size(F.split("phrase", " ")).alias("words"), "n").unionByName(totals), "phrase_texts")
 
 
 def _sample(texts: DataFrame, share: float) -> DataFrame:
