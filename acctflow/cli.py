@@ -9,12 +9,15 @@ Run any job by name, for example from a scheduler::
 ``--output`` writes the job's result as parquet; without it the row count is
 printed.  An option that the job does not take is an error.  A job
 with a run date runs for today's (UTC) unless ``--run-date`` names another.
+Jobs that send to the CRM need ``--sender module:function``, the function that
+makes a request (see :mod:`acctflow.operators.delivery`); workers must be able to import it.
 """
 
 from __future__ import annotations
 
 import argparse
 import datetime as dt
+import importlib
 import inspect
 import sys
 
@@ -29,7 +32,7 @@ def available_jobs() -> dict:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters.values())
             runnable = [p.name for p in params[:2]] == ["spark", "root"] and all(
-                p.default is not inspect.Parameter.empty for p in params[2:])
+                p.default is not inspect.Parameter.empty or p.name == "sender" for p in params[2:])
             if fn.__module__ == module.__name__ and runnable:
                 out[name] = fn
     return out
@@ -45,6 +48,7 @@ def main(argv: list[str] | None = None, spark=None) -> int:
     parser.add_argument("--last")
     parser.add_argument("--cutoff")
     parser.add_argument("--out-dir", dest="out_dir", help="where jobs that write tables put them")
+    parser.add_argument("--sender", help="module:function that sends one request batch")
     parser.add_argument("--output", help="write the job's result here as parquet")
     args = parser.parse_args(argv)
     job = known[args.job]
@@ -52,6 +56,11 @@ def main(argv: list[str] | None = None, spark=None) -> int:
     kwargs = {k: v for k, v in vars(args).items() if k not in ("job", "root", "output") and v is not None}
     if unknown := sorted(k for k in kwargs if k not in accepted):
         parser.error(f"{args.job} does not take --{unknown[0].replace('_', '-')}")
+    if "sender" in kwargs or "sender" in accepted and accepted["sender"].default is inspect.Parameter.empty:
+        module, _, function = kwargs.get("sender", "").partition(":")
+        if not (module and function):
+            parser.error(f"{args.job} needs --sender module:function")
+        kwargs["sender"] = getattr(importlib.import_module(module), function)
     if "run_date" in accepted:
         kwargs.setdefault("run_date", dt.datetime.now(dt.timezone.utc).date())
     spark = spark or build_session(app_name=f"acctflow-{args.job}")

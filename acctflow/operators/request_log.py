@@ -46,6 +46,27 @@ def confirmed_accounts(requests: DataFrame, responses: DataFrame) -> DataFrame:
             .select("op", "batch_id", "sent_at", "item_no", KEY, F.col("_named.id").alias("account_id"), "item"))
 
 
+def record_ids(responses: DataFrame) -> DataFrame:
+    """``(tenant_id, account_id)`` of all accounts that replies to create batches name.
+
+    An accepted batch lists the accounts it created.  A refused one lists those
+    that exist already, in the same form under ``context.existingObjects``.
+    """
+    named = F.when(F.col("ok"), _array("body", "results")).otherwise(_array("body", "context.existingObjects"))
+    entries = responses.where(F.col("op") == CREATE).select(F.explode(named).alias("entry"))
+    pairs = entries.select(F.try_variant_get("entry", "$.properties.tenant_id", "string").alias(KEY),
+                           F.try_variant_get("entry", "$.id", "string").alias("account_id"))
+    return pairs.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.min("account_id").alias("account_id")).where("account_id is not null")
+
+
+def accepted_links(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """``(account_id, object_type, object_id)`` of each link in an accepted batch; one per account and object type."""
+    items = accepted_items(requests, responses).where(F.col("op").startswith("link_"))
+    return (items.select(F.try_variant_get("item", "$._from.id", "string").alias("account_id"), F.substring("op", 6, 100).alias("object_type"),
+                         F.try_variant_get("item", "$.to.id", "bigint").alias("object_id"))
+            .groupBy("account_id", "object_type").agg(F.max("object_id").alias("object_id")))
+
+
 def _value(column: str) -> Column:
     """A property of an item in its column's type; NULL if absent or of another kind."""
     path = f"$.properties.{column}"

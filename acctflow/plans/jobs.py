@@ -20,7 +20,7 @@ from acctflow.functions.keys import DEFAULT_TENANT_PATTERN
 from acctflow.operators import (batching, delivery, insights, links, merge, request_log, revenue, snapshot, tenants,
                                 validate)
 from acctflow.operators.engagement import rolling_users
-from acctflow.plans import deliver, sql_source, sync
+from acctflow.plans import deliver, deliver_backfill as backfill_delivery, sql_source, sync
 from acctflow.plans.engagement import update_sketches
 from acctflow.session import new_work_dir
 from acctflow.sources.schemas import KEY
@@ -429,6 +429,12 @@ def deliver_daily_sync(spark: SparkSession, root: str, sender: delivery.Sender,
     return deliver.deliver_sync(spark, snapshot.daily_snapshot(_facts(spark, root), run_date), _crm(spark, root), sender, out)
 
 
+def deliver_backfill(spark: SparkSession, root: str, sender: delivery.Sender, out_dir: str | None = None) -> DataFrame:
+    """Create and link every tenant of the history snapshot in the CRM; continues a delivery that stopped in ``out_dir``."""
+    out = _out(spark, out_dir, "deliver_backfill")
+    return backfill_delivery.deliver_backfill(spark, snapshot.history_snapshot(_facts(spark, root)), _crm(spark, root), sender, out)
+
+
 def backfill_load(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Backfill entry point: the accounts created (and linked) for the history snapshot."""
     out = _out(spark, out_dir, "backfill_load")
