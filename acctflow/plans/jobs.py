@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from acctflow.functions.dates import as_date
 from acctflow.functions.keys import DEFAULT_TENANT_PATTERN
-from acctflow.operators import (batching, delivery, insights, links, merge, request_log, revenue, snapshot, tenants,
+from acctflow.operators import (batching, delivery, insights, lapse, links, merge, request_log, revenue, snapshot, tenants,
                                 validate)
 from acctflow.operators.engagement import rolling_users
 from acctflow.plans import deliver, deliver_backfill as backfill_delivery, sql_source, sync
@@ -31,6 +31,7 @@ from acctflow.sources.tables import CrmTables, FactTables, read_table
 RUN_DATE = dt.date(2024, 3, 10)
 RANGE_FIRST, RANGE_LAST = dt.date(2024, 3, 1), dt.date(2024, 3, 31)
 CUTOFF = dt.date(2024, 3, 31)
+RISK_CUTOFF = dt.date(2024, 6, 2)
 RUN_TIMES = [dt.datetime(2024, 6, day, 12, tzinfo=dt.timezone.utc) for day in range(1, 31)]
 SINCE = dt.datetime(2024, 6, 24, tzinfo=dt.timezone.utc)
 
@@ -493,6 +494,12 @@ def rolling_active_users(spark: SparkSession, root: str, days: int = 28, out_dir
     return rolling_users(sketches, days)
 
 
+def lapse_risk(spark: SparkSession, root: str, cutoff: dt.date | str = RISK_CUTOFF, out_dir: str | None = None) -> DataFrame:
+    """The chance that each tenant in use on ``cutoff`` has no usage in the 28 days after it, learnt from earlier dates."""
+    observed = lapse.observations(read_table(spark, root, "facts_pql"), read_table(spark, root, "facts_activity"), as_date(cutoff))
+    return lapse.lapse_risk(persist(observed, f"{_out(spark, out_dir, 'lapse_risk')}/observations"))
+
+
 def mrr_by_plan_status(spark: SparkSession, root: str) -> DataFrame:
     """Current MRR by plan and subscription status over the history snapshot."""
     return insights.mrr_by_plan_status(snapshot.history_snapshot(_facts(spark, root)))
