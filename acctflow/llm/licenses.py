@@ -1,7 +1,7 @@
 """Find licence statements in texts, sentence by sentence.
 
-Each sentence is put into a normal form and looked up in a table of known
-licence sentences.  What a text says is then a sequence of identifiers, and a
+The words of each sentence are followed through a tree of known licence
+sentences, in lower case and without articles.  What a text says is then a sequence of identifiers, and a
 licence is found where that sequence contains one of the ordered rules below.
 Rules of several sentences hold for licences whose short notices look alike:
 the longest rule that fits decides.
@@ -10,6 +10,7 @@ the longest rule that fits decides.
 from __future__ import annotations
 
 import re
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,18 +25,21 @@ NAMES = {
     "MIT": ["mit license", "mit licence"],
     "GPL-3.0": ["gnu general public license version 3", "gnu general public license v3", "gnu gpl version 3", "gpl v3", "gplv3"],
     "GPL-2.0": ["gnu general public license version 2", "gnu general public license v2", "gnu gpl version 2", "gpl v2", "gplv2"],
+    "LGPL-2.1": ["gnu lesser general public license version 2 1", "lgpl v2 1", "lgplv2 1"],
     "LGPL-3.0": ["gnu lesser general public license version 3", "lgpl v3", "lgplv3"],
     "AGPL-3.0": ["gnu affero general public license version 3", "agpl v3", "agplv3"],
     "MPL-2.0": ["mozilla public license version 2 0", "mozilla public license 2 0", "mpl 2 0"],
     "BSD-3-Clause": ["bsd 3 clause license", "3 clause bsd license", "new bsd license"],
     "BSD-2-Clause": ["bsd 2 clause license", "2 clause bsd license", "simplified bsd license"],
+    "BSL-1.0": ["boost software license version 1 0", "boost software license 1 0"],
+    "ISC": ["isc license", "isc licence"],
     "CC0-1.0": ["cc0 1 0", "cc0"],
     **{f"CC-{kind.upper()}-4.0": [f"cc {kind.replace('-', ' ')} 4 0"] for kind in
        ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd")},
 }
 _OPENINGS = [a + b for a in ("", "this work is ", "this file is ", "this software is ", "this program is ", "this project is ", "code is ")
-             for b in ("licensed under ", "released under ", "distributed under ", "available under ")]
-# Sentences of full licence texts, in normal form.
+             for b in ("licensed under ", "released under ", "distributed under ", "available under ") for b in (b, f"{b}terms of ")]
+# Sentences of full licence texts. A star stands for one or more words.
 SENTENCES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
     "documentation files the software to deal in the software without restriction including without limitation the "
@@ -51,10 +55,10 @@ SENTENCES = {
     "disclaimer": "bsd-source",
     "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following "
     "disclaimer in the documentation and or other materials provided with the distribution": "bsd-binary",
-    "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
-    "products derived from this software without specific prior written permission": "bsd-names",
-    "neither the name of the university nor the names of its contributors may be used to endorse or promote products "
-    "derived from this software without specific prior written permission": "bsd-names",
+    "neither the name of * nor the names of its contributors may be used to endorse or promote products derived from this "
+    "software without specific prior written permission": "bsd-names",
+    "the name of the author may not be used to endorse or promote products derived from this software without specific prior "
+    "written permission": "bsd-names",
     "licensed under the apache license version 2 0 the license": "notice:Apache-2.0",
     "you may not use this file except in compliance with the license": "apache-use",
     "you may obtain a copy of the license at": "apache-copy",
@@ -83,7 +87,7 @@ for _site in ("http www apache org", "https www apache org", "http apache org",
 for _site in ("http mozilla org", "https mozilla org", "http www mozilla org", "https www mozilla org"):
     SENTENCES[f"if a copy of the mpl was not distributed with this file you can obtain one at {_site} mpl 2 0"] = "mpl-copy"
 for _licence, _name, _version, _date in (
-        ("GPL-2.0", "general", 2, "june 1991"), ("GPL-3.0", "general", 3, "29 june 2007"),
+        ("GPL-2.0", "general", 2, "june 1991"), ("GPL-3.0", "general", 3, "29 june 2007"), ("LGPL-2.1", "lesser general", "2 1", "february 1999"),
         ("LGPL-3.0", "lesser general", 3, "29 june 2007"), ("AGPL-3.0", "affero general", 3, "19 november 2007")):
     _name = f"gnu {_name} public license"
     SENTENCES[f"{_name} version {_version} {_date}"] = f"title:{_licence}"
@@ -114,7 +118,7 @@ _MPL = ("notice:MPL-2.0", "mpl-copy")
 for _texts, _licence in (
         ([_APACHE, (*_APACHE[:2], "apache-copy-warranty", "apache-limits"), ("title:Apache-2.0", "end-of-terms", *_APACHE)], "Apache-2.0"),
         ([_MPL, ("title:MPL-2.0", *_MPL, "mpl-secondary")], "MPL-2.0"),
-        *(([(f"title:{x}", "end-of-terms", f"notice:{x}")], x) for x in ("GPL-2.0", "GPL-3.0", "AGPL-3.0")),
+        *(([(f"title:{x}", "end-of-terms", f"notice:{x}")], x) for x in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "AGPL-3.0")),
         ([("title:LGPL-3.0", "lgpl-proxy")], "LGPL-3.0"), ([("title:CC0-1.0", "cc0-party")], "CC0-1.0"),
         *(([(f"title:{x}", f"accept:{x}", "cc-contact"), (f"title:{x}", f"title:{x}", f"accept:{x}", "cc-contact"),
             (f"accept:{x}", "cc-contact")], x) for x in NAMES if x.startswith("CC-"))):
@@ -122,48 +126,81 @@ for _texts, _licence in (
 # A full stop ends a sentence. A colon, a semicolon or a line break may.
 _END = re.compile(r"[.!?:;](?=\s|$)|\n")
 _WORDS = re.compile(r"[^\W_]+")
+_ARTICLES = {"the", "a", "an"}
+_TAG = "spdx-tag"
+# What follows the tag: licence names joined by operators. A name after WITH is an exception, not a licence.
+_NAME = r"[A-Za-z][A-Za-z0-9.+-]*"
+_EXPRESSION = re.compile(rf"[ \t(]*{_NAME}[ \t)]*(?:\b(?:AND|OR|WITH)\b[ \t(]*{_NAME}[ \t)]*)*")
+_LICENCE = re.compile(rf"(?<!WITH )(?!(?:AND|OR|WITH)\b)(?<![A-Za-z0-9.+-]){_NAME}")
+_VERSIONS = re.compile(r"(-only|-or-later|\+)$")
 
 
-def normal_form(sentence: str) -> str:
-    """Words in lower case with single blanks, without the article before a licence's name or a list number in front."""
-    words = _WORDS.findall(sentence.lower())
-    if len(words) > 2 and len(words[0]) == 1 and words[0].isdigit():
-        words = words[1:]
-    return " ".join(words).replace(" under the ", " under ")
+def _tree() -> dict:
+    """Known sentences as nested dictionaries from word to word; the empty word leads to a sentence's identifier."""
+    notices = {f"{start}{name}": f"notice:{licence}" for licence, names in NAMES.items() for name in names
+               for start in ("", "license ", *_OPENINGS) if start or name.endswith(("license", "licence"))}
+    short = {f"{start} {' '.join(_WORDS.findall(x.lower()))}": f"notice:{x}" for x in NAMES for start in ("licensed under", "license", "licence")}
+    root: dict = {}
+    for sentence, known in {**notices, **short, **SENTENCES, "spdx license identifier": _TAG}.items():
+        node = root
+        for word in sentence.split():
+            if word not in _ARTICLES:
+                node = node.setdefault(word, {})
+            if word == "*":
+                node["*"] = node
+        node[""] = known
+    return root
 
 
-def _known_sentences() -> dict[str, str]:
-    notices = {f"{start}{name}": f"notice:{licence}" for licence, names in NAMES.items() for name in names
-               for start in ("", *_OPENINGS) if start or name.endswith(("license", "licence"))}
-    tags = {f"spdx license identifier {' '.join(_WORDS.findall(x.lower()))}": f"notice:{x}" for x in NAMES}
-    return {**{k.replace(" under the ", " under "): v for k, v in SENTENCES.items()}, **notices, **tags,
-            **{f"licensed under {' '.join(_WORDS.findall(x.lower()))}": f"notice:{x}" for x in NAMES}}
+TREE = _tree()
+
+
+def _follow(places: list[tuple[int, dict]], word: str) -> list[tuple[int, dict]]:
+    """Where ``word`` leads from each of ``places`` (start of the sentence, node); of equal nodes the earliest start stays."""
+    reached = {}
+    for start, node in places:
+        for to in (node.get(word), node.get("*")):
+            if to is not None:
+                reached.setdefault(id(to), (start, to))
+    return list(reached.values())
 
 
-KNOWN = _known_sentences()
-_LONGEST = max(map(len, KNOWN)) + 200
+def _tagged(text: str, at: int) -> list[tuple[str, int, int]]:
+    """The licences of the SPDX expression at ``at``; ``GPL-2.0-only`` and ``GPL-2.0-or-later`` count as ``GPL-2.0``."""
+    expression = _EXPRESSION.match(text, at)
+    names = _LICENCE.finditer(text, at, expression.end()) if expression else ()
+    return [(f"notice:{_VERSIONS.sub('', m[0].rstrip('.'))}", m.start(), m.end()) for m in names]
 
 
 def sentence_ids(text: str) -> list[tuple[str, int, int]]:
     """``(identifier, start, end)`` of each known sentence of ``text``, in order.
 
     A line break may end a sentence or only wrap it, and a colon or semicolon may
-    stand inside one, so a sentence is looked up from the start of each of these
-    parts to the end of each, up to the length of the longest known one.
+    stand inside one, so a sentence may start at each of these parts and end with
+    each later one, however the text is wrapped or indented.  A number may stand in front.
     """
-    found, lines, at = [], [], 0
-    for end in [*_END.finditer(text), None]:
+    found, places, at = [], [], 0
+    for end in chain(_END.finditer(text), [None]):
         stop = end.start() if end else len(text)
-        lines.append((at, stop))
-        for k, (start, _) in enumerate(lines):
-            if stop - start <= _LONGEST and (known := KNOWN.get(normal_form(text[start:stop]))):
-                found.append((known, start + len(text[start:stop]) - len(text[start:stop].lstrip()), stop))
-                lines = []
+        first = True
+        for match in _WORDS.finditer(text, at, stop):
+            word = match[0].lower()
+            if first:
+                places.append((match.start(), TREE))
+            if word not in _ARTICLES:
+                places = _follow(places, word)
+            if first and len(word) == 1 and word.isdigit():
+                places.append((match.start(), TREE))
+            first = False
+            if not places:
                 break
         at = end.end() if end else stop
-        if end and (end.group() in ".!?" or end.group() == text[at:at + 1] == "\n"):
-            lines = []
-        lines = lines[-40:]
+        known = next(((node[""], start) for start, node in places if "" in node), None)
+        if known:
+            found += _tagged(text, at) if known[0] == _TAG else [(*known, stop)]
+            places = []
+        elif end and (end.group() in ".!?" and not text[at:at + 2].strip()[:1].islower() or end.group() == text[at:at + 1] == "\n"):
+            places = []
     return found
 
 
