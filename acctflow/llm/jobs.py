@@ -78,9 +78,8 @@ def license_statements(spark: SparkSession, root: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """Allow or block every page url, by listed rules or by token rules mined from pages labelled poor or toxic."""
-    labels = read(spark, root, "labels").select("doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("unwanted"))
-    judged = url_rules.judge_urls(read(spark, root, "pages").select("page_id", "url"), labels, URL_RULES)
+    """Allow or block every page url, by listed rules or by token rules mined from the urls that those decide."""
+    judged = url_rules.judge_urls(read(spark, root, "pages").select("page_id", "url"), URL_RULES)
     return judged.select("page_id", *[f"judged.{c}" for c in ("host", "path", "rule", "verdict")])
 
 

@@ -293,10 +293,10 @@ def test_url_rules(spark):
             None: ("", "", None, "allow"), "x://a.org?u=http://b.net/": ("a.org", "", None, "allow"), "http://bets.org/win/9": ("bets.org", "/win/9", None, "block")}
     rows = [(k, u, "x") for k, u in enumerate(urls)] + [(100 + k, f"http://{'bets' if k % 2 else 'news'}.org/{'win' if k % 4 else 'all'}/{k}", "x") for k in range(200)]
     labels = spark.createDataFrame([(100 + k, bool(k % 2)) for k in range(200)], "id long, unwanted boolean")
-    judged = url_rules.judge_urls(spark.createDataFrame(rows, "page_id long, url string, host string"), labels, rules)
+    judged = url_rules.judge_urls(spark.createDataFrame(rows, "page_id long, url string, host string"), rules, labels)
     got = {r.url: tuple(r.judged[c] for c in ("host", "path", "rule", "verdict")) for r in judged.where("page_id < 100").collect()}
     assert got == urls
-    assert url_rules.judge_urls(judged.select("page_id", "url"), labels.limit(0), rules).count() == len(rows)
+    assert url_rules.judge_urls(judged.select("page_id", "url"), rules, labels.limit(0)).count() == len(rows)
 
 
 def test_empty_tables_give_empty_results(spark, docs, work_dir):
@@ -305,7 +305,7 @@ def test_empty_tables_give_empty_results(spark, docs, work_dir):
     results = [simhash.near_duplicates(none), simhash.keep_one(none), decontaminate.find_leaks(none, bench), decontaminate.drop_leaks(none, bench),
                pii.redact(none), ngram_lm.score_texts(none, F.lit(True)), quality_rules.keep_good(none), packing.pack(none), licenses.find_licences(none),
                quality_classifier.score(none, quality_classifier.train(none, none.withColumn("quality", F.lit(1)))),
-               url_rules.judge_urls(none.withColumn("url", F.col("text")), bench.selectExpr("item_id", "true"), {}, id_col="doc_id")]
+               url_rules.judge_urls(none.withColumn("url", F.col("text")), {}, bench.selectExpr("item_id", "true"), id_col="doc_id")]
     assert [r.count() for r in results] == [0] * len(results)
     assert decontaminate.drop_leaks(docs, bench).count() == docs.count()
     warc.write_archive(none, f"{work_dir}/w", "doc_id", "text", "text")
