@@ -64,3 +64,13 @@ def test_day_rewrites_replace_only_their_own_days(spark, work_dir):
     assert got == [(1, "first"), (2, "first"), (3, "retry")]
     empty = persist(days([], "none").where(F.lit(False)), f"{work_dir}/empty")
     assert empty.count() == 0 and empty.columns == ["run_date", "v"]
+
+
+def test_shared_storage_may_be_a_mounted_folder(spark, monkeypatch):
+    from acctflow.session import new_work_dir
+    from acctflow.sources.sinks import persist
+
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://host:7077")
+    folder = new_work_dir(spark, "mounted")
+    assert "://" not in folder or folder.startswith("file:")
+    assert persist(spark.range(3), folder).count() == 3
