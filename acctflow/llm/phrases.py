@@ -1,16 +1,15 @@
 """Collocations: phrases whose words come together far more often than chance.
 
-Frequent phrases are found by sampling.  A sample of all texts' pieces is
-mined first, level by level, and proposes phrases that may be frequent.  One
-pass over all texts then counts exactly the proposed phrases and their
-negative border: every phrase that was not proposed although both its first
-and its last words without one were.  If a phrase of the border turns out to
-be frequent, longer ones may have been missed, so another pass counts what it
-opens up, until no pass finds such a phrase.
-
-The proposal is a bitmap of fixed size that phrases hash into.  Two phrases on
-one bit cost a few needless counts, never a wrong one.  Phrases are counted
-under a 64-bit number; only those proposed also travel as text, once per task.
+Frequent phrases are found by sampling.  A sample of all texts' pieces proposes
+phrases that may be frequent.  One pass over all texts then looks for phrases
+that the sample missed.  It takes the negative border: every phrase that was not
+proposed although both its first and its last words without one were.  Any
+frequent phrase that was not proposed is on the border or holds a frequent one
+that is.  So a second pass, which counts exactly, needs only the proposed
+phrases, the missed ones and those that hold a missed one.
+
+Proposed and missed phrases are bitmaps of fixed size that phrases hash into.
+Two phrases on one bit cost a few needless counts, never a wrong one.
 """
 
 from __future__ import annotations
@@ -34,12 +33,13 @@ LONGEST = 5
 SHARE, MARGIN = 1 / 8, 1 / 2
 # Words whose phrases a task counts together before it hands them on.
 CHUNK = 1 << 18
+# Characters of text whose phrases share a shard.
+_SHARD = 8 << 20
 # Bytes of text taken up at once; longer texts are cut where a piece ends.
 _SLICE = 8 << 20
 _END = b"."
 _MARKS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", b"\n" * 10 + b" ")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_FIELDS = {"number": pa.int64(), "n": pa.int64(), "lang": pa.string(), "phrase": pa.string()}
 
 
 def _slices(text: str | None) -> Iterator[bytes]:
@@ -59,12 +59,6 @@ def _joined(before: np.ndarray, last: np.ndarray) -> np.ndarray:
     return found ^ found >> np.uint64(32)
 
 
-def _rows(**columns) -> pa.RecordBatch:
-    size = len(next(iter(columns.values())))
-    return pa.RecordBatch.from_arrays([pa.array(columns[c], kind) if c in columns else pa.nulls(size, kind) for c, kind in _FIELDS.items()],
-                                      names=list(_FIELDS))
-
-
 def _same_words(ids: np.ndarray, at: np.ndarray, size: int, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Of the phrases of ``size`` words that start at ``at``, the index of the first of each kind, and how many there are."""
     first, kind, n = np.unique(numbers, return_index=True, return_inverse=True, return_counts=True)[1:]
@@ -73,92 +67,106 @@ def _same_words(ids: np.ndarray, at: np.ndarray, size: int, numbers: np.ndarray)
     return first, n
 
 
-def _count(lang: str, words: list[bytes], new: BitSet, old: BitSet | None, named: set[int]) -> Iterator[pa.RecordBatch]:
-    """Counts of the phrases in ``words`` that ``new`` calls for and ``old`` did not, and the texts of newly proposed ones.
-
-    ``words`` holds ``_END`` where a piece ends.  ``named`` has the phrases whose texts this task has given.
-    """
-    number = defaultdict(count().__next__)
-    number[_END]
-    ids = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
+def _numbered(lang: str, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Per word its index among the distinct ones, 0 for ``_END``, and its 64-bit number."""
+    index = defaultdict(count().__next__)
+    index[_END]
+    ids = np.fromiter(map(index.__getitem__, words), np.int64, len(words))
     seed = xxhash.xxh32_intdigest(lang)
-    word_numbers = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in number), np.uint64, len(number))
-    if old is None:
-        n = np.bincount(ids, minlength=len(number))[1:]
-        yield _rows(number=word_numbers[1:].view(np.int64), n=n)
-        yield _rows(n=[int(n.sum())], lang=[lang], phrase=[""])
-    numbers = word_numbers = word_numbers[ids]
-    known, before = ids != 0, np.full(len(ids), old is not None) & (ids != 0)
+    return ids, np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in index), np.uint64, len(index))[ids]
+
+
+def _border(lang: str, words: list[bytes], proposed: BitSet | None) -> np.ndarray:
+    """The numbers of all phrases in ``words``, or of those on the border of ``proposed``, once per occurrence."""
+    ids, last = _numbered(lang, words)
+    known, numbers, found = ids != 0, last.copy(), []
     for size in range(1, LONGEST + 1):
         if size > 1:
-            known, before = known[:-1] & known[1:], before[:-1] & before[1:]
+            known = known[:-1] & known[1:]
         at = np.flatnonzero(known)
-        if not len(at):
-            return
-        now = numbers[at] if size == 1 else _joined(numbers[at], word_numbers[at + size - 1])
-        fresh = np.flatnonzero(~before[at])
-        if size == 1:
-            numbers = numbers.copy()
-        elif len(fresh):
-            first, n = _same_words(ids, at[fresh], size, now[fresh])
-            yield _rows(number=now[fresh[first]].view(np.int64), n=n)
+        now = numbers[at] if size == 1 else _joined(numbers[at], last[at + size - 1])
         numbers[at] = now
-        known[at] = new.has(now)
-        if old is not None:
-            before[at] &= old.has(now)
-        chosen = np.flatnonzero(known[at] & ~before[at])
-        names = dict(zip(now[chosen].tolist(), at[chosen].tolist()))
-        names = {k: i for k, i in names.items() if k not in named}
-        named.update(names)
-        yield _rows(number=np.fromiter(names, np.uint64, len(names)).view(np.int64), n=np.zeros(len(names), np.int64), lang=[lang] * len(names),
-                    phrase=[b" ".join(words[i:i + size]).decode() for i in names.values()])
+        if proposed is not None:
+            known[at] = has = proposed.has(now)
+            now = now[~has]
+        found.append(now)
+    return np.concatenate(found)
 
 
-def _pass(texts: DataFrame, new: BitSet, old: BitSet | None, least: int) -> DataFrame:
-    """One pass over ``texts``: phrases that occur ``least`` times, texts of proposed ones, and word totals, as rows of ``_FIELDS``."""
-    shared = texts.sparkSession.sparkContext.broadcast((new, old))
+def _count(lang: str, words: list[bytes], proposed: BitSet, missed: BitSet) -> Iterator[pa.RecordBatch]:
+    """Counts of the phrases in ``words`` that may be frequent, and of all words under the phrase ``''``.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: dict[str, list[bytes]] = defaultdict(list)
-        named: set[int] = set()
-        for batch in batches:
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                for part in _slices(text.as_py()):
-                    waiting[lang] += part.replace(b"\n", b" . ").split()
-                    waiting[lang].append(_END)
-                    if sum(map(len, waiting.values())) >= CHUNK:
-                        most = max(waiting, key=lambda k: len(waiting[k]))
-                        yield from _count(most, waiting.pop(most), *shared.value, named)
-        for lang, words in waiting.items():
-            yield from _count(lang, words, *shared.value, named)
-
-    counted = texts.mapInArrow(run, "number long, n long, lang string, phrase string")
-    counted = counted.groupBy("number", "lang", "phrase").agg(F.sum("n").alias("n"))
-    result = stored(counted.where((F.col("n") >= least) | F.col("lang").isNotNull()), "phrases")
+    Those are the proposed ones, the missed ones on their border, and all that hold a missed one.
+    """
+    ids, last = _numbered(lang, words)
+    known, numbers, late = ids != 0, last.copy(), np.zeros(len(ids), bool)
+    texts, counts = [""], [np.count_nonzero(known)]
+    for size in range(1, LONGEST + 1):
+        if size > 1:
+            known, late = known[:-1] & known[1:], late[:-1] | late[1:]
+        at = np.flatnonzero(known)
+        now = numbers[at] if size == 1 else _joined(numbers[at], last[at + size - 1])
+        numbers[at] = now
+        has = proposed.has(now)
+        late[at] |= ~has & missed.has(now)
+        known[at] = chosen = has | late[at]
+        at = at[chosen]
+        if not len(at):
+            break
+        first, n = _same_words(ids, at, size, now[chosen])
+        texts += [b" ".join(words[i:i + size]).decode() for i in at[first].tolist()]
+        counts += n.tolist()
+    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(texts), pa.string()), pa.array(texts, pa.string()), pa.array(counts, pa.int64())],
+                                     names=["lang", "phrase", "n"])
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
+    """The words of ``(lang, text)`` rows in chunks of one language, with ``_END`` where a piece ends."""
+    waiting: dict[str, list[bytes]] = defaultdict(list)
+    for batch in batches:
+        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for part in _slices(text.as_py()):
+                waiting[lang] += part.replace(b"\n", b" . ").split()
+                waiting[lang].append(_END)
+                if sum(map(len, waiting.values())) >= CHUNK:
+                    most = max(waiting, key=lambda k: len(waiting[k]))
+                    yield most, waiting.pop(most)
+    yield from waiting.items()
+
+
+def _often(texts: DataFrame, least: int, proposed: BitSet | None, bits: int) -> BitSet:
+    """The phrases of ``texts``, or those on the border of ``proposed``, that occur ``least`` times.
+
+    Phrases are told apart by the first ``bits + 32`` bits of their numbers: the
+    first ``bits`` name a shard, the others travel there as four bytes.  Two
+    phrases that agree in them may pass together.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(proposed)
+    cut = np.uint64(32 - bits)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shards = np.arange(1 << bits)
+        for lang, words in _chunks(batches):
+            found = np.sort(_border(lang, words, shared.value) >> cut)
+            enough = np.zeros(len(found), bool)  # more than ``least`` of a kind say nothing new
+            enough[least:] = found[least:] == found[:max(len(found) - least, 0)]
+            found = found[~enough]
+            ends = np.searchsorted(found, (shards + 1).astype(np.uint64) << np.uint64(32)).astype(np.int32) * 4
+            values = pa.Array.from_buffers(pa.binary(), len(shards), [None, pa.py_buffer(np.append(np.int32(0), ends)), pa.py_buffer(found.astype("<u4"))])
+            yield pa.RecordBatch.from_arrays([pa.array(shards, pa.int64()), values], names=["shard", "found"])
+
+    def choose(table: pa.Table) -> pa.Table:
+        found = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), "<u4") for x in table["found"]]))
+        found = np.unique(found[least - 1:][found[least - 1:] == found[:max(len(found) - least + 1, 0)]]).astype(np.uint64)
+        numbers = (found | np.uint64(table["shard"][0].as_py() << 32)) << cut
+        return pa.table({"number": numbers.view(np.int64)})
+
+    dealt = texts.mapInArrow(deal, "shard long, found binary")
+    result = BitSet.of(dealt.groupBy("shard").applyInArrow(choose, "number long"))
     shared.destroy()
     return result
 
 
-def _mine(texts: DataFrame, proposed: BitSet, least: int) -> tuple[DataFrame, BitSet]:
-    """All phrases that occur ``least`` times in ``texts (lang, text)``, from a first proposal, and the last one."""
-    found, old = None, None
-    while True:
-        now = _pass(texts, proposed, old, least)
-        found = now if found is None else found.unionByName(now)
-        frequent = BitSet.of(now.where("lang is null").select("number"))
-        if frequent <= proposed:
-            return found, proposed
-        proposed, old = proposed | frequent, proposed
-
-
-def _with_texts(found: DataFrame) -> DataFrame:
-    """``(lang, phrase, words, n)`` of the result of :func:`_mine`."""
-    totals = found.where("phrase = ''").select("lang", "phrase", F.lit(0).alias("words"), "n")
-    names = found.where("phrase <> ''").select("number", "lang", "phrase").distinct()
-    counts = found.where("lang is null").select("number", "n")
-    return stored(counts.join(names, "number").select("lang", "phrase", F.size(F.split("phrase", " ")).alias("words"), "n").unionByName(totals), "phrase_texts")
-
-
 def _sample(texts: DataFrame, share: float) -> DataFrame:
     """``texts`` with each piece kept by chance."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,8 +191,20 @@ def frequent_phrases(docs: DataFrame, least: int, share: float = SHARE, text_col
     """
     texts = small_text_batches(docs).select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
     sample = stored(_sample(texts, share), "phrase_sample")
-    enough = max(2, round(least * share * MARGIN))
-    return _with_texts(_mine(texts, _mine(sample, BitSet(), enough)[1], least)[0])
+    size = (sample.agg(F.sum(F.length("text"))).head()[0] or 0) / share
+    bits = min(int(size / _SHARD).bit_length(), 16)
+    proposed = _often(sample, max(2, round(least * share * MARGIN)), None, bits)
+    shared = texts.sparkSession.sparkContext.broadcast((proposed, _often(texts, least, proposed, bits)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, words in _chunks(batches):
+            yield from _count(lang, words, *shared.value)
+
+    counted = texts.mapInArrow(run, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
+    result = stored(counted.where((F.col("n") >= least) | (F.col("phrase") == "")).select("lang", "phrase", words.alias("words"), "n"), "phrases")
+    shared.destroy()
+    return result
 
 
 def collocations(docs: DataFrame, least: int = 100, top: int = 2000, share: float = SHARE,

@@ -53,3 +53,16 @@ def test_collocations_equal_plain_counting_whatever_the_sample(spark, rows, shar
 
 def test_no_texts_give_no_phrases(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_texts_are_read_three_times_whatever_the_sample_misses(spark, rows):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    docs = spark.createDataFrame(rows, "lang string, text string").mapInArrow(seen, "lang string, text string")
+    assert phrases.frequent_phrases(docs, 8, 0.001).count()
+    assert read.value == 3 * len(rows)
