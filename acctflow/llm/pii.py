@@ -4,9 +4,10 @@ Strict patterns with checks (digit counts, number ranges, the card check digit)
 give the sure spans.  Beside them two generous patterns propose candidates of
 any shape that may be personal data; their spans may overlap each other and the
 sure ones.  Gradient-boosted trees score each candidate by its format and the
-words before it.  They learn from a bounded sample of documents which candidate
-shapes the strict patterns confirm, and a threshold per kind, calibrated on
-held-out documents, selects those precise enough to redact as well.
+words before it.  They learn from all texts which candidate shapes the strict
+patterns confirm, and a threshold per kind, calibrated on held-out texts,
+selects those precise enough to redact as well.  Candidates of one format count
+as one weighted row, so the fit stays small however many texts there are.
 
 Everything runs as built-in column expressions.  The fitted trees are turned
 into one such expression too, so scoring needs neither a join nor Python.
@@ -38,8 +39,6 @@ WIDE = {
     "email": r"[^\s@<>()\[\],;]{1,64}@[^\s@<>()\[\],;]{3,255}",
     "phone": r"[0-9+(][0-9 ().+/-]{6,26}[0-9]",
 }
-# Documents the trees are fitted and calibrated on, at most, chosen by a hash of their text.
-SAMPLE = 4000
 # Of the candidates a threshold selects on held-out documents, so many must be confirmed.
 PRECISION = 0.98
 _CUE = r"(?i)(phone|tel|call|mobile?|fax|card|visa|mail|contact|kontakt|correo|courriel)\W*$"
@@ -155,33 +154,43 @@ class Selector:
         return F.filter(matches, lambda m: _as_column(model, [c.cast("double") for c in _features(m).values()]) >= threshold)
 
 
-def fit(docs: DataFrame, text_col: str = "text", sample: int = SAMPLE) -> Selector:
-    """Fit and calibrate on at most ``sample`` whole documents.
+def _candidates(docs: DataFrame, text_col: str) -> DataFrame:
+    """How often each format of a candidate occurs in the distinct texts of ``docs``: ``kind, held_out, label``, the features and ``n``."""
+    texts = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text")).where(F.col("text").rlike("[@0-9]"))
+    found = _with_matches(_with_matches(texts.withColumn("at", F.xxhash64("text")), "text", PATTERNS, "sure_"), "text", WIDE, "wide_")
+    names = list(_features(F.struct(F.lit("").alias("hit"), F.lit("").alias("before"))))
+
+    def row(place: Column, label: float, kind: Column, features: list[Column]) -> Column:
+        return F.struct(place.alias("place"), F.lit(label).alias("label"), kind.cast("int").alias("kind"),
+                        *[c.cast("double").alias(n) for n, c in zip(names, features)])
+
+    sure = [F.transform(F.filter(f"sure_{k}", _checked(k)), lambda m: row(_place(m), 1.0, F.lit(None), [F.lit(None)] * len(names))) for k in KINDS]
+    wide = [F.transform(f"wide_{k}", lambda m: row(_place(m), 0.0, F.lit(KINDS.index(k)), list(_features(m).values()))) for k in WIDE]
+    # A place has at most one generous candidate: only those of e-mail addresses hold an @.
+    places = found.select("at", F.inline(F.concat(*sure, *wide))).groupBy("at", "place").agg(*[F.max(c).alias(c) for c in ("label", "kind", *names)])
+    held_out = (F.pmod("at", F.lit(3)) == 0).alias("held_out")
+    return places.where("kind is not null").groupBy("kind", held_out, "label", *names).agg(F.count("*").cast("double").alias("n"))
+
+
+def fit(docs: DataFrame, text_col: str = "text") -> Selector:
+    """Fit on two thirds of all distinct texts and calibrate on the others.
 
     A kind without both confirmed and rejected candidates there, or without a
     threshold that is precise enough, selects nothing beyond the sure spans.
     """
-    texts = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    texts = texts.where(F.col("text").rlike("[@0-9]")).withColumn("at", F.xxhash64("text")).orderBy("at").limit(sample)
-    found = _with_matches(_with_matches(texts, "text", PATTERNS, "sure_"), "text", WIDE, "wide_")
-    found = found.dropDuplicates(["at"])
-    sure = F.concat(*[F.transform(F.filter(f"sure_{k}", _checked(k)), _place) for k in KINDS])
-    confirmed = found.select("at", F.explode(F.array_distinct(sure)).alias("place"), F.lit(1.0).alias("label"))
-    rows = reduce(DataFrame.union, [found.select(F.lit(k).alias("kind"), "at", F.explode(f"wide_{k}").alias("m")) for k in WIDE])
-    rows = rows.withColumn("place", _place(F.col("m"))).join(confirmed, ["at", "place"], "left")
-    rows = stored(rows.select("kind", (F.pmod("at", F.lit(3)) == 0).alias("held_out"), F.coalesce("label", F.lit(0.0)).alias("label"),
-                              *[c.cast("double").alias(n) for n, c in _features(F.col("m")).items()]), "pii_candidates")
-    names = [c for c in rows.columns if c not in ("kind", "held_out", "label")]
+    rows = stored(_candidates(docs, text_col), "pii_candidates")
+    names = [c for c in rows.columns if c not in ("kind", "held_out", "label", "n")]
     rows = VectorAssembler(inputCols=names, outputCol="features").transform(rows)
-    counts = {(r.kind, r.held_out, r.label): r["count"] for r in rows.groupBy("kind", "held_out", "label").count().collect()}
+    known = {tuple(r) for r in rows.select("kind", "held_out", "label").distinct().collect()}
     models = {}
     for kind in WIDE:
-        if not all(counts.get((kind, False, x)) for x in (0.0, 1.0)):
+        number = KINDS.index(kind)
+        if not {(number, False, 0.0), (number, False, 1.0)} <= known:
             continue
-        own = rows.where(F.col("kind") == kind)
-        model = GBTClassifier(maxIter=8, maxDepth=3, seed=3).fit(own.where("not held_out"))
+        own = rows.where(F.col("kind") == number)
+        model = GBTClassifier(maxIter=8, maxDepth=3, seed=3, weightCol="n").fit(own.where("not held_out"))
         score = F.floor(_as_column(model, [F.col(n) for n in names]) * 100) / 100
-        steps = own.where("held_out").groupBy(score.alias("score")).agg(F.sum("label").alias("right"), F.count("*").alias("all"))
+        steps = own.where("held_out").groupBy(score.alias("score")).agg(F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("all"))
         right = total = 0
         for step in steps.orderBy(F.desc("score")).collect():  # at most 101 rows
             right, total = right + step.right, total + step["all"]

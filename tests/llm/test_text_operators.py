@@ -110,6 +110,13 @@ def strict_spans(text: str | None) -> list[tuple[int, int, int]]:
     return sorted((m.start(), k, m.end()) for k, (p, ok) in enumerate(rules) for m in re.finditer(p, text or "") if ok(m))
 
 
+def test_personal_data_is_learnt_from_all_texts(spark):
+    # Made-up order and phone numbers; the few texts with a phone number come last in the order of their hashes.
+    orders = spark.range(12_000).select(F.concat(F.lit("order 12345678 of "), "id").alias("text")).where(F.xxhash64("text") < 0)
+    calls = spark.range(600).select(F.concat(F.lit("call +49 30 1234567 or "), "id").alias("text")).where(F.xxhash64("text") >= 0)
+    assert "phone" in pii.fit(orders.union(calls)).models
+
+
 def test_personal_data_equals_plain_patterns(spark):
     # All addresses and numbers here are invented for the test.
     rng = random.Random(3)
