@@ -51,6 +51,8 @@ STEPS = 16
 # Word pairs in one shard of the trie, roughly, and tokens in one chunk of texts.
 SHARD = 2_000_000
 CHUNK = 500_000
+# Word pairs of a shard whose trie is built and asked at once.
+PART = 250_000
 
 
 def _words(text: str | None) -> list[bytes]:
@@ -259,6 +261,16 @@ class Trie:
         return cls(EliasFano(*parts[:5]), EliasFano(*parts[5:10]), *parts[10:])
 
 
+def _parts(before: np.ndarray, order: np.ndarray) -> Iterator[np.ndarray]:
+    """``order``, which sorts ``before``, in parts of about ``PART`` places that never divide equal values."""
+    start = 0
+    while start < len(order):
+        last = before[order[min(start + PART, len(order)) - 1]]
+        end = int(np.searchsorted(before, last, "right", sorter=order))
+        yield order[start:end]
+        start = end
+
+
 def ask_trie(encoded: DataFrame, vocabulary: Vocabulary, shards: int) -> DataFrame:
     """Build the trie's shards from the chunks' training texts and look up every chunk's pairs in them.
 
@@ -282,32 +294,33 @@ def ask_trie(encoded: DataFrame, vocabulary: Vocabulary, shards: int) -> DataFra
     name_counts = encoded.sparkSession.sparkContext.broadcast(vocabulary.name_counts())
 
     def answer(asked: pa.Table) -> pa.Table:
-        numbers = lambda name, kind: [_numbers(x.as_py(), kind) for x in asked[name]]
-        before, after = numbers("before", np.uint64), numbers("after", np.uint64)
-        counts = np.concatenate(numbers("counts", np.uint32))
-        # Asked in the order of the trie, and a part at a time, the answers lie close together.
-        ends = np.cumsum([0, *map(len, before)])
-        before, after = np.concatenate(before), np.concatenate(after)
+        numbers = lambda name, kind: np.concatenate([_numbers(x.as_py(), kind) for x in asked[name]])
+        ends = np.cumsum([0, *(len(x.as_buffer()) // 8 for x in asked["before"])])
+        before, after, counts = numbers("before", np.uint64), numbers("after", np.uint64), numbers("counts", np.uint32)
+        # A context needs only its own pairs. Taken in their order, a part at a time, the pairs and their answers
+        # lie close together, and what it takes to build a trie is held for one part only.
         order = np.argsort(before)
         code, over = np.zeros(len(order), np.uint8), np.zeros(len(order), np.float32)
-        trie = Trie.build(before[counts > 0], after[counts > 0], counts[counts > 0], name_counts.value)
-        with tempfile.TemporaryDirectory() as folder:
-            path = os.path.join(folder, "trie")
-            with open(path, "wb") as file:
-                file.write(trie.to_bytes())
-            trie = Trie.of(np.memmap(path, np.uint8, "r"))
-            for at in range(0, len(order), CHUNK):
-                part = order[at:at + CHUNK]
-                code[part], over[part] = trie.find(before[part], after[part])
-            known = int(np.searchsorted(trie.names, np.uint64(HASHED)))
-            followers = np.diff(trie.pointers[np.arange(known + 1)]) if known else np.zeros(0, np.int64)
-            context = np.array(trie.names[:known][followers > 0])
+        contexts, followers = [], []
+        for part in _parts(before, order):
+            x, y, n = before[part], after[part], counts[part]
+            trie = Trie.build(x[n > 0], y[n > 0], n[n > 0], name_counts.value)
+            with tempfile.TemporaryDirectory() as folder:
+                path = os.path.join(folder, "trie")
+                with open(path, "wb") as file:
+                    file.write(trie.to_bytes())
+                trie = Trie.of(np.memmap(path, np.uint8, "r"))
+                code[part], over[part] = trie.find(x, y)
+                known = int(np.searchsorted(trie.names, np.uint64(HASHED)))
+                n = np.diff(trie.pointers[np.arange(known + 1)]) if known else np.zeros(0, np.int64)
+                contexts.append(trie.names[:known][n > 0].astype(np.int32))
+                followers.append(n[n > 0].astype(np.int32))
         rare = before >= np.uint64(HASHED)
         codes = [code[a:b].tobytes() for a, b in zip(ends, ends[1:])]
         left = [over[a:b][rare[a:b]].tobytes() for a, b in zip(ends, ends[1:])]
-        once = lambda numbers: pa.array([_planes(numbers)] + [None] * (asked.num_rows - 1), pa.binary())
+        once = lambda parts: pa.array([_planes(np.concatenate(parts))] + [None] * (asked.num_rows - 1), pa.binary())
         return pa.table({"chunk": asked["chunk"], "asked": asked["shard"], "codes": pa.array(codes, pa.binary()), "left": pa.array(left, pa.binary()),
-                         "context": once(context.astype(np.int32)), "followers": once(followers[followers > 0].astype(np.int32))})
+                         "context": once(contexts), "followers": once(followers)})
 
     questions = encoded.select("chunk", "ids", "rare", "train", "lengths").mapInArrow(
         ask, "chunk long, shard long, before binary, after binary, counts binary")

@@ -147,6 +147,16 @@ def test_elias_fano_reads_and_searches():
         assert (packed.successor(wanted) == np.searchsorted(values, wanted)).all()
 
 
+def test_word_pairs_are_taken_in_parts_that_keep_a_context_whole(monkeypatch):
+    monkeypatch.setattr(ngram_lm, "PART", 100)
+    before = np.append(np.random.default_rng(1).integers(0, 50, 3000), [7] * 500).astype(np.uint64)
+    order = np.argsort(before)
+    parts = list(ngram_lm._parts(before, order))
+    assert (np.concatenate(parts) == order).all() and len(parts) > 10
+    contexts = [set(before[p].tolist()) for p in parts]
+    assert sum(map(len, contexts)) == len(set.union(*contexts)) == 50
+
+
 @pytest.mark.parametrize("listed", [1 << 19, 40])
 def test_language_model_equals_plain_counts(docs, texts, listed, monkeypatch):
     monkeypatch.setattr(ngram_lm, "SHARD", 500)
