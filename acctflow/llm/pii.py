@@ -16,6 +16,7 @@ into one such expression too, so scoring needs neither a join nor Python.
 from __future__ import annotations
 
 from functools import reduce
+from math import isqrt
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -188,7 +189,11 @@ def fit(docs: DataFrame, text_col: str = "text") -> Selector:
         if not {(number, False, 0.0), (number, False, 1.0)} <= known:
             continue
         own = rows.where(F.col("kind") == number)
-        model = GBTClassifier(maxIter=8, maxDepth=3, seed=3, weightCol="n").fit(own.where("not held_out"))
+        learnt = own.where("not held_out")
+        # Spark takes the values to split at from a sample of the rows if they outnumber the square of the bins.
+        # No feature has more than 512 values, so each value is a possible split.
+        bins = max(512, isqrt(learnt.count()) + 1)
+        model = GBTClassifier(maxIter=8, maxDepth=3, maxBins=bins, seed=3, weightCol="n").fit(learnt)
         score = F.floor(_as_column(model, [F.col(n) for n in names]) * 100) / 100
         steps = own.where("held_out").groupBy(score.alias("score")).agg(F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("all"))
         right = total = 0

@@ -117,6 +117,14 @@ def test_personal_data_is_learnt_from_all_texts(spark):
     assert "phone" in pii.fit(orders.union(calls)).models
 
 
+def test_personal_data_splits_at_any_length(spark):
+    # Made-up addresses of 100 lengths; every second one lacks the dot that makes it valid.
+    texts = spark.range(400).select(F.concat(F.lit("mail me@"), F.repeat(F.lit("x"), (F.col("id") % 100 + 3).cast("int")),
+                                             F.when(F.col("id") % 2 == 0, ".org").otherwise(""), F.lit(" or "), "id").alias("text"))
+    model, _ = pii.fit(texts).models["email"]
+    assert model.getMaxBins() > 100
+
+
 def test_personal_data_equals_plain_patterns(spark):
     # All addresses and numbers here are invented for the test.
     rng = random.Random(3)
