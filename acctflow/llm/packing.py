@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from functools import cache
+from struct import pack as pack_ints
 from zlib import crc32
 
 import numpy as np
@@ -23,10 +24,15 @@ from acctflow.llm.tables import small_text_batches, stored
 
 # Pieces in a group, on average.
 GROUP = 4096
-# Words whose ids a task remembers at once.
-_CACHE = 400_000
-# Words of Latin letters with common marks behind them, which the vocabulary's model can take piece by piece.
-_PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?|#$%&*]*)").fullmatch
+# Words after which a process starts a new generation of those it remembers.
+_CACHE = 300_000
+# Slots, a power of two, that mark which words were seen once.
+_SLOTS = 1 << 21
+# Latin letters, and common marks behind them: the vocabulary always reads the two apart.
+_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
+_MARKS = b".,;:!?|#$%&*"
+# The vocabulary ignores case, save beside these: separate accents, some of which join small letters only, and its control words.
+_CASED = b"\xcc", b"\xcd", b"<|"
 
 
 def _byte_letters() -> dict[int, str]:
@@ -40,7 +46,10 @@ class WordIds(dict):
     """The token ids of a word, as bytes of little-endian unsigned 32-bit integers.
 
     White space always ends a token in this vocabulary, so a text's ids are
-    those of its words in turn, and each word needs to be encoded only once.
+    those of its words in turn, and a common word needs to be encoded only once.
+    A word is remembered when it is met again.  Words in use move from each
+    generation into the next; the others are forgotten, so that rare words do
+    not fill the memory.
     """
 
     def __init__(self, path: str):
@@ -48,19 +57,43 @@ class WordIds(dict):
 
         self.tokenizer = Tokenizer.from_file(path)
         self.model, self.letters = self.tokenizer.model, _byte_letters()
+        self.before: dict[bytes, bytes] = {}
+        self.met = bytearray(_SLOTS)
+
+    def of_text(self, text: str | None) -> bytes:
+        """The ids of all words of ``text``."""
+        data = (text or "").encode("utf-8", "replace")
+        if not any(map(data.__contains__, _CASED)):
+            data = data.lower()
+        return b"".join(map(self.__getitem__, data.split()))
 
     def __missing__(self, word: bytes) -> bytes:
+        found = self.before.get(word)
+        if found is None:
+            found, slot = self.encode(word), hash(word) % _SLOTS
+            if not self.met[slot]:
+                self.met[slot] = 1
+                return found
         if len(self) >= _CACHE:
+            self.before, self.met = dict(self), bytearray(_SLOTS)
             self.clear()
-        text = word.decode("utf-8", "replace")
-        if plain := _PLAIN(text):
-            parts = (p.lower().encode().decode("latin1").translate(self.letters) for p in plain.groups() if p)
-            ids = [t.id for p in parts for t in self.model.tokenize(p)]
-        else:
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        self[word] = found = np.array(ids, "<u4").tobytes()
+        self[word] = found
         return found
 
+    def encode(self, word: bytes) -> bytes:
+        """The ids of a word not seen lately; case and marks are taken off first, as the bare word may be known."""
+        bare = word.rstrip(_MARKS)
+        if not _LETTERS(bare.decode("utf-8", "replace")):
+            ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
+        elif (plain := bare.lower()) != word:
+            return self[plain] + (self[word[len(bare):]] if len(bare) < len(word) else b"")
+        else:
+            text = word.decode()
+            if not word.isascii():
+                text = text.lower().encode().decode("latin1").translate(self.letters)
+            ids = [t.id for t in self.model.tokenize(text)]
+        return pack_ints(f"<{len(ids)}I", *ids)
+
 
 @cache
 def word_ids(path: str) -> WordIds:
@@ -83,7 +116,7 @@ def pieces(docs: DataFrame, vocabulary: str, length: int, end_id: int, keep_ids:
         rows, ids, counts = [], bytearray(), [0]
         end = np.array([end_id], "<u4").tobytes()
         for text in texts:
-            data = b"".join(map(words.__getitem__, (text.as_py() or "").encode("utf-8", "replace").split())) + end
+            data = words.of_text(text.as_py()) + end
             for at in range(0, len(data), 4 * length):
                 part = data[at:at + 4 * length]
                 rows.append((at // 4, len(part) // 4, crc32(part), len(data) // 4))
@@ -141,6 +174,7 @@ def pack(docs: DataFrame, vocabulary: str | None = None, length: int = 4096, end
     groups = max(1, -(-cut.count() // group))
 
     def place(table: pa.Table) -> pa.Table:
+        word_ids.cache_clear()  # all texts are encoded by now
         where, offset = first_fit_decreasing(table["length"].to_numpy(), length)
         base = table["lot"][0].as_py() << 32
         return (table.drop_columns("lot").append_column("sequence_id", pa.array(where + base))

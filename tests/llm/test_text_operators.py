@@ -283,6 +283,18 @@ def test_word_by_word_ids_equal_those_of_whole_texts():
         assert np.frombuffer(got, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_rare_words_are_not_remembered(monkeypatch):
+    monkeypatch.setattr(packing, "_CACHE", 50)
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    words, tokenizer = packing.WordIds(vocabulary), Tokenizer.from_file(vocabulary)
+    rare = [a + b + c for a in "bdfgk" for b in "aeiou" for c in "lmnrst"]
+    for text in [" ".join(rare), "The end, THE END. " * 3 + " ".join(rare).title() + " the end,", "H\u0331 T\u0308a Éa, <|EndOfText|> <|endoftext|>"]:
+        assert np.frombuffer(words.of_text(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert len(words) + len(words.before) <= 100
+        if text.startswith("bal"):
+            assert len(words) < 5
+
+
 def test_licence_statements():
     mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated\n"
            "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the\n"
