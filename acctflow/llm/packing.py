@@ -106,34 +106,46 @@ def pieces(docs: DataFrame, vocabulary: str, length: int, end_id: int, keep_ids:
     """One row per piece of a document: ``id, lot, start, length, ids_crc32, doc_tokens`` and, if wanted, ``ids``.
 
     ``lot`` is a random number from 0 to 1, the same for all pieces of a document.
+    ``ids`` are bytes, two for each id of a piece if that is enough, else four:
+    they are written and shuffled before documents are placed.
     """
-    kind = "array<struct<start:bigint,length:bigint,ids_crc32:bigint,doc_tokens:bigint" + ",ids:array<int>" * keep_ids + ">>"
+    kind = "array<struct<start:bigint,length:bigint,ids_crc32:bigint,doc_tokens:bigint" + ",ids:binary" * keep_ids + ">>"
     names = ["start", "length", "ids_crc32", "doc_tokens", *["ids"] * keep_ids]
 
     @F.arrow_udf(kind)
     def run(texts: pa.Array) -> pa.Array:
         words = word_ids(vocabulary)
-        rows, ids, counts = [], bytearray(), [0]
+        rows, ids, counts = [], [], [0]
         end = np.array([end_id], "<u4").tobytes()
         for text in texts:
             data = words.of_text(text.as_py()) + end
             for at in range(0, len(data), 4 * length):
                 part = data[at:at + 4 * length]
                 rows.append((at // 4, len(part) // 4, crc32(part), len(data) // 4))
-            if keep_ids:
-                ids += data
+                if keep_ids:
+                    found = np.frombuffer(part, "<u4")
+                    ids.append(found.astype("<u2").tobytes() if found.max() < 1 << 16 else part)
             counts.append(len(rows))
         rows = np.array(rows, np.int64).reshape(-1, 4)
         columns = [pa.array(rows[:, k]) for k in range(4)]
         if keep_ids:
-            flat = pa.array(np.frombuffer(ids, "<i4"))
-            columns.append(pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(rows[:, 1])), pa.int32()), flat))
+            columns.append(pa.array(ids, pa.binary()))
         return pa.ListArray.from_arrays(pa.array(counts, pa.int32()), pa.StructArray.from_arrays(columns, names=names))
 
     cut = small_text_batches(docs).select(F.col(id_col).alias("id"), F.rand(11).alias("lot"), run(F.col(text_col)).alias("pieces"))
     return cut.select("id", "lot", F.inline("pieces"))
 
 
+def _as_lists(ids: pa.ChunkedArray, lengths: np.ndarray) -> pa.ListArray:
+    """The ids of :func:`pieces` as lists of integers."""
+    ends = np.append(0, np.cumsum(lengths))
+    flat = np.empty(ends[-1], np.int32)
+    for data, start, end in zip(ids, ends.tolist(), ends[1:].tolist()):
+        data = data.as_py()
+        flat[start:end] = np.frombuffer(data, f"<u{len(data) // (end - start)}")
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
+
+
 def first_fit_decreasing(lengths: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:
     """For each length its sequence and its offset there; lengths are at most ``room``."""
     n = len(lengths)
@@ -175,13 +187,17 @@ def pack(docs: DataFrame, vocabulary: str | None = None, length: int = 4096, end
 
     def place(table: pa.Table) -> pa.Table:
         word_ids.cache_clear()  # all texts are encoded by now
-        where, offset = first_fit_decreasing(table["length"].to_numpy(), length)
+        lengths = table["length"].to_numpy()
+        where, offset = first_fit_decreasing(lengths, length)
         base = table["lot"][0].as_py() << 32
+        if keep_ids:
+            table = table.set_column(table.column_names.index("ids"), "ids", _as_lists(table["ids"], lengths))
         return (table.drop_columns("lot").append_column("sequence_id", pa.array(where + base))
                 .append_column("offset", pa.array(offset)))
 
     dealt = cut.withColumn("lot", F.floor(F.col("lot") * groups).cast("long"))
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in dealt.schema if f.name != "lot")
+    fields = ", ".join(f"`{f.name}` {'array<int>' if f.name == 'ids' else f.dataType.simpleString()}"
+                       for f in dealt.schema if f.name != "lot")
     packed = dealt.groupBy("lot").applyInArrow(place, f"{fields}, sequence_id long, offset long")
     return packed.withColumnRenamed("id", id_col)
 

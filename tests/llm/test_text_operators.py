@@ -267,6 +267,15 @@ def test_packing_is_an_exact_round_trip(docs, texts):
         assert [o for o, _ in sorted(parts)] == [0, *ends[:-1]] and ends[-1] <= 512
 
 
+def test_token_ids_travel_in_few_bytes(docs):
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    for end_id, width in ((2, 2), (70_000, 4)):
+        cut = packing.pieces(docs.where("doc_id < 20"), vocabulary, 1 << 20, end_id, True).collect()
+        assert cut and {len(x.ids) / x.length for x in cut} == {width}
+        packed = packing.pack(docs.where("doc_id < 20"), vocabulary, 1 << 20, end_id).collect()
+        assert all(x.ids[-1] == end_id and zlib.crc32(np.array(x.ids, "<u4").tobytes()) == x.ids_crc32 for x in packed)
+
+
 def test_packed_documents_are_digests_of_packed_ids(spark, docs, work_dir, monkeypatch):
     docs.where("doc_id < 20").write.parquet(f"{work_dir}/packed/documents.parquet")
     pack, made = packing.pack, []
