op11_similar_documents: link texts over their rarest n-grams

Symptom: Shuffle grew faster than the texts, and the task comparing the largest family of texts was on its way to 634 MB at 30 GB of input.
Evidence: N-grams were ordered by hash, so common phrases linked unrelated texts into one family, in which all texts of similar length were compared. Whole n-gram lists were also shuffled only to drop repeated rows.
Fix: The first fragment is ordered by how many texts hold an n-gram, so texts are linked over rare ones. Repeated rows are dropped in the shuffle that the comparison needs anyway.
Effect: at 0.6 GB of input CPU 763 -> 474 s, shuffle 1.85 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 2.54 -> 2.04 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 13814 -> 3228 s, shuffle 63.54 -> 21.20 GB, spill 47.88 -> 13.71 GB, read 22.43 -> 20.80 GB, longest task 124 -> 30 s, peak JVM execution memory of a task 1242 -> 1174 MB; with hot keys, at 0.6 GB of input CPU 569 -> 321 s, shuffle 0.90 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.75 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -8,8 +8,11 @@ and the counts are summed.
    it out if they are too many for any partner.  That ends most texts after a
    quarter of their n-grams.  The rest are counted once more, in all fragments
    and only among each other.
-2. Two similar texts share one of their first n-grams in the order.  Texts
-   linked that way form families, in which texts of similar length meet.
+2. Two similar texts share one of their leading n-grams, whatever the order.
+   Here the first fragment is put in order of how many texts hold an n-gram,
+   so that the leading ones are rare and a common phrase does not link texts
+   that have nothing else in common.  Linked texts form families, in which
+   texts of similar length meet.
 3. A family is dealt into tiles of bounded size, and every pair of tiles is a
    row of its own.  There the overlaps of all pairs are summed fragment by
    fragment, as products of small matrices.  Each pair of tiles reports a
@@ -27,7 +30,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from acctflow.llm.bits import BitSet
@@ -141,23 +144,39 @@ def _similar(ids: list, sizes: np.ndarray, sets: list[np.ndarray], left: np.ndar
     yield [ids[i] for i in left[x].tolist()], [ids[i] for i in right[y].tolist()]
 
 
-def _links(sets: DataFrame, percent: int, tile: int) -> DataFrame:
-    """Links ``(u, v)`` that join the ids of ``sets (id, n, grams)`` into the same groups as all similar pairs would."""
-    kept = F.col("n") - F.floor((percent * F.col("n") + 99) / 100) + 1
-    leading = sets.select("id", F.explode(F.slice("grams", F.lit(1), kept.cast("int"))).alias("gram"))
-    first = stored(leading.groupBy("gram").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last"), "ngram_leaders")
-    family = connected_components(leading.join(first, "gram").select(F.col("id").alias("u"), F.col("first").alias("v")).where("u <> v").distinct())
+def _families(sets: DataFrame, percent: int) -> DataFrame:
+    """``(node, root)``: the family of each set of ``sets (same, n, grams)`` but the smallest of a family.  Rows may repeat.
+
+    Sets are linked over their leading n-grams, so many that two similar sets
+    have one in common.  Those are the rarest of the first fragment, and the next
+    in the order if it has too few.
+    """
+    leading = (F.col("n") - F.floor((percent * F.col("n") + 99) / 100) + 1).cast("int")
+    grams = sets.select("same", leading.alias("leading"), F.posexplode("grams").alias("at", "gram")).where((F.col("gram") < _FIRST) | (F.col("at") < F.col("leading")))
+    holders, rarest = Window.partitionBy("gram"), Window.partitionBy("same").orderBy("held_by", "gram")
+    held = grams.select("*", F.count(F.lit(1)).over(holders).alias("held_by"), F.min("same").over(holders).alias("first"))
+    # Repeated rows share a rank.
+    links = held.withColumn("place", F.dense_rank().over(rarest)).where("place <= leading and same <> first")
+    return connected_components(stored(links.select(F.col("same").alias("u"), F.col("first").alias("v")).distinct(), "ngram_leaders"))
+
+
+def _links(sets: DataFrame, chosen: DataFrame, percent: int, tile: int) -> DataFrame:
+    """Links ``(u, v)`` that join the ids of ``chosen (same, n, id)`` into the same groups as all similar pairs would.
+
+    ``sets (same, n, grams)`` has their n-grams; its rows may repeat.
+    """
+    family = _families(sets, percent).withColumnRenamed("node", "same")
 
     # Lengths of similar texts differ by a factor of 100 / percent at most, which is one step here: each text also visits the step above.
     step = F.floor(F.log(F.col("n")) / (math.log(100 / percent) * (1 + 1e-9))).cast("int")
-    placed = sets.select("id", "n").join(family.withColumnRenamed("node", "id"), "id", "left").select(
-        "id", "n", F.coalesce("root", "id").alias("root"), F.posexplode(F.array(step, step + 1)).alias("guest", "step"))
+    placed = chosen.join(family, "same", "left").select(
+        "same", "id", "n", F.coalesce("root", "same").alias("root"), F.posexplode(F.array(step, step + 1)).alias("guest", "step"))
     homes = placed.groupBy("root", "step").agg(F.count(F.lit(1)).alias("rows"), F.sum("n").alias("grams"), F.min("guest").alias("guest"))
     homes = stored(homes.where("rows > 1 and guest = 0").select(
         "root", "step", F.ceil(F.greatest(F.col("rows") / tile, F.col("grams") / TILE_GRAMS)).cast("int").alias("tiles")), "ngram_homes")
     dealt = placed.drop("n", "guest").join(homes, ["root", "step"]).withColumn("own", F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    tiles = (sets.join(dealt, "id")
+    tiles = (sets.select("same", "n", "grams").dropDuplicates(["same"]).join(dealt, "same")
              .groupBy("root", "step", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
              .agg(F.collect_list(F.struct("id", "n", "own", "grams")).alias("rows")).select("a", "b", "rows"))
 
@@ -190,10 +209,10 @@ def similar_texts(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     prints = stored(_sets(texts, size), "ngram_sets")
     likely = stored(_with_partners(prints, percent), "ngram_likely")
-    sets = _sets(texts, size, only=BitSet.of(likely.select(F.xxhash64("id")))).join(likely.select("id", "same"), ["id", "same"], "left_semi")
-    sets = stored(sets.dropDuplicates(["id", "same"]), "ngram_likely_sets")
+    # The few other texts that the bitmap lets pass do no harm: they are counted like the rest.
+    sets = stored(_sets(texts, size, only=BitSet.of(likely.select(F.xxhash64("id")))), "ngram_likely_sets")
     chosen = stored(_with_partners(sets, percent), "ngram_chosen")
-    roots = connected_components(_links(sets.join(chosen.select("same", "id"), ["same", "id"], "left_semi").select("id", "n", "grams"), percent, tile))
+    roots = connected_components(_links(sets.join(chosen.select("same"), "same", "left_semi"), chosen, percent, tile))
     first = prints.where("n > 0").groupBy("same").agg(F.min("id").alias("node"))
     component = first.join(roots, "node", "left").select("same", F.coalesce("root", "node").alias("component_id"))
     return prints.join(component, "same", "left").select(

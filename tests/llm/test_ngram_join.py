@@ -46,6 +46,25 @@ def test_groups_equal_those_of_all_pairs(spark, size, percent, tile):
         k: (len(s), r) for k, (s, r) in enumerate(zip(sets, root))}
 
 
+def test_a_common_phrase_does_not_join_families(spark):
+    """Ten pairs of similar sets; all twenty hold three n-grams that come first in the order of hashes.  One row is repeated."""
+    low = -(1 << 63)
+    rows = []
+    for pair in range(10):
+        own = [low + 1000 * (pair + 1) + k for k in range(12)] + [1000 * (pair + 1) + k for k in range(20)]
+        rows += [(2 * pair + k, 36, [low, low + 1, low + 2, *own, 10 ** 6 + 2 * pair + k]) for k in range(2)]
+    sets = spark.createDataFrame([*rows, rows[3]], "same long, n long, grams array<long>")
+    found = {r.node: r.root for r in ngram_join._families(sets, 85).collect()}
+    assert found == {2 * pair + 1: 2 * pair for pair in range(10)}
+
+
+def test_an_id_of_two_texts_joins_the_groups_of_both(spark):
+    one, two = (" ".join(f"{w}{k}" for k in range(60)) for w in "ab")
+    rows = [(5, one), (5, two), (5, two), (7, one + " more"), (8, two + " more"), (9, None), (9, "")]
+    found = ngram_join.similar_texts(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85).collect()
+    assert sorted(map(tuple, found)) == [(5, 57, 5)] * 3 + [(7, 58, 5), (8, 58, 5), (9, 0, 9), (9, 0, 9)]
+
+
 def test_overlaps_are_the_same_however_the_order_is_cut(monkeypatch):
     rng = np.random.default_rng(2)
     sets = [np.unique(rng.integers(0, 300, rng.integers(1, 120))) for _ in range(40)]
